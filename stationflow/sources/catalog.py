@@ -27,9 +27,17 @@ def scan_station_lines(spark: SparkSession, path: str, fmt: str | None = None) -
     return spark.read.text(path).select("value")
 
 
-def stream_station_lines(spark: SparkSession, path: str, fmt: str | None = None) -> DataFrame:
-    """Catalog lines as a stream of appended files under ``path``."""
-    reader = spark.readStream.schema(schemas.LINES)
-    if _format_of(path, fmt) == "parquet":
-        return reader.parquet(path).select("value")
-    return reader.text(path).select("value")
+def stream_station_lines(
+    spark: SparkSession, folder: str, pattern: str = "*", fmt: str = "text", max_files_per_trigger: int | None = None
+) -> DataFrame:
+    """Catalog lines as a stream of delivery files arriving in ``folder``.
+
+    ``pattern`` selects the files by name; ``fmt`` is ``text`` for CSV
+    deliveries or ``parquet`` for one-line-per-row tables.
+    """
+    reader = spark.readStream.schema(schemas.LINES).option("pathGlobFilter", pattern)
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    if fmt == "parquet":
+        return reader.parquet(folder).select("value")
+    return reader.text(folder).select("value")

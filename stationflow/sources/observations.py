@@ -22,12 +22,19 @@ def scan_observations(spark: SparkSession, source: str, fmt: str = "parquet") ->
     return raw.select(*schemas.RAW_OBSERVATION_COLUMNS)
 
 
-def stream_observations(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """The eight observation columns as a stream of Parquet files appended under ``path``."""
-    reader = spark.readStream.schema(schemas.RAW_OBSERVATIONS)
+def stream_observations(
+    spark: SparkSession, folder: str, pattern: str = "*", max_files_per_trigger: int | None = None
+) -> DataFrame:
+    """The eight observation columns as a stream of Parquet files arriving in ``folder``.
+
+    ``pattern`` selects the delivery files by name (a glob); each new file
+    is read once, in arrival order, and progress is kept by the query's
+    checkpoint. ``max_files_per_trigger`` bounds the size of a micro-batch.
+    """
+    reader = spark.readStream.schema(schemas.RAW_OBSERVATIONS).option("pathGlobFilter", pattern)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(path).select(*schemas.RAW_OBSERVATION_COLUMNS)
+    return reader.parquet(folder).select(*schemas.RAW_OBSERVATION_COLUMNS)
 
 
 def preview_year_observations(raw: DataFrame, year: int = 2010, n: int = 1000, order_by=()) -> DataFrame:

@@ -7,10 +7,12 @@ whole-stage code generation on the executors; none is a Python UDF.
 from stationflow.functions.calendar import days_in_month, is_calendar_date
 from stationflow.functions.formats import (
     coordinate_pair_text,
+    date_text,
     float_text,
     observation_label,
     row_key,
     station_label,
+    zero_padded,
 )
 from stationflow.functions.text import (
     DECIMAL_PATTERN,
@@ -25,6 +27,7 @@ __all__ = [
     "DECIMAL_PATTERN",
     "FLOAT_LITERAL_PATTERN",
     "coordinate_pair_text",
+    "date_text",
     "days_in_month",
     "float_text",
     "is_calendar_date",
@@ -35,4 +38,5 @@ __all__ = [
     "split_fields",
     "station_label",
     "strip_ends",
+    "zero_padded",
 ]

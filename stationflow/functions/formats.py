@@ -37,7 +37,7 @@ def coordinate_pair_text(lat: Column, lon: Column) -> Column:
 
 def row_key(lat: Column, lon: Column, year: Column, month: Column, day: Column) -> Column:
     """Cell-table row key: place, then date (``+023.4568|-042.1012|2015-09-28``)."""
-    return F.format_string(ROW_KEY_FORMAT, lat, lon, year, month, day)
+    return F.concat(coordinate_pair_text(lat, lon), F.lit("|"), date_text(year, month, day))
 
 
 def station_label(name: Column, lat: Column, lon: Column) -> Column:
@@ -55,3 +55,24 @@ def observation_label(
 def float_text(value: Column) -> Column:
     """Shortest decimal text of a FLOAT that reads back as the same float."""
     return value.cast("float").cast("string")
+
+
+def zero_padded(value: Column, width: int) -> Column:
+    """``%0<width>d`` of an integer column, as ``format_string`` prints it.
+
+    Non-negative values take a fast path (``lpad`` of the decimal text when
+    it is shorter than ``width``, the text itself otherwise, since ``%0Nd``
+    never truncates); only negative values go through ``format_string``.
+    """
+    text = value.cast("string")
+    return (
+        F.when(value.isNull(), F.lit(None).cast("string"))
+        .when(value >= 10 ** (width - 1), text)
+        .when(value >= 0, F.lpad(text, width, "0"))
+        .otherwise(F.format_string(f"%0{width}d", value))
+    )
+
+
+def date_text(year: Column, month: Column, day: Column) -> Column:
+    """``yyyy-mm-dd`` of integer date parts, as ``%04d-%02d-%02d`` prints them."""
+    return F.concat(zero_padded(year, 4), F.lit("-"), zero_padded(month, 2), F.lit("-"), zero_padded(day, 2))

@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stationflow.functions import is_calendar_date
+from stationflow.functions import is_calendar_date, zero_padded
 
 INT_MIN, INT_MAX = -(2**31), 2**31 - 1
 CHECKED_COLUMNS = ("station_number", "year", "month", "day", "mean_temp")
@@ -65,7 +65,7 @@ def type_observations(raw: DataFrame, on_error: str = "fail") -> DataFrame:
             ).otherwise(F.lit(True))
         )
     return checked.select(
-        F.format_string("%06d", F.col("station_number")).alias("station_id"),
+        zero_padded(F.col("station_number"), 6).alias("station_id"),
         F.col("year").cast("int").alias("year"),
         F.col("month").cast("int").alias("month"),
         F.col("day").cast("int").alias("day"),

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stationflow.functions import zero_padded
 from stationflow.operators import observations as ops
 from stationflow.plans import tables
 from stationflow.sources.observations import preview_year_observations as preview
@@ -107,5 +108,5 @@ def with_typed_station_id(raw: DataFrame) -> DataFrame:
     """Raw readings with ``invalid_reason`` and, for valid ones, the typed ``station_id``."""
     reason = ops.invalid_reason()
     return raw.withColumn("invalid_reason", reason).withColumn(
-        "station_id", F.when(F.col("invalid_reason").isNull(), F.format_string("%06d", F.col("station_number")))
+        "station_id", F.when(F.col("invalid_reason").isNull(), zero_padded(F.col("station_number"), 6))
     )

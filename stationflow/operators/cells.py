@@ -214,6 +214,11 @@ def row_key_collisions(keyed: DataFrame) -> DataFrame:
     )
 
 
-def approx_distinct_row_keys(keyed: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """HyperLogLog++ estimate of the number of distinct row keys a run writes."""
+def approx_distinct_row_keys(keyed: DataFrame, rsd: float = 0.015) -> DataFrame:
+    """HyperLogLog++ estimate of the number of distinct row keys a run writes.
+
+    The default ``rsd`` gives 2^13 registers per sketch, a standard error
+    near 1.2%, so a 5% error bound holds with a wide margin; the sketch is
+    merged across tasks, so the estimate costs one pass and a tiny shuffle.
+    """
     return keyed.agg(F.approx_count_distinct("row_key", rsd=rsd).alias("keys"))

@@ -55,8 +55,13 @@ def distinct_unknown_stations(unmatched: DataFrame) -> DataFrame:
     return unmatched.agg(F.count_distinct("station_id").alias("stations"))
 
 
-def approx_distinct_unknown_stations(unmatched: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """HyperLogLog++ estimate of :func:`distinct_unknown_stations`; exact 0 on empty input."""
+def approx_distinct_unknown_stations(unmatched: DataFrame, rsd: float = 0.015) -> DataFrame:
+    """HyperLogLog++ estimate of :func:`distinct_unknown_stations`; exact 0 on empty input.
+
+    The default ``rsd`` gives 2^13 registers per sketch, a standard error
+    near 1.2%, so a 5% error bound holds with a wide margin; the sketch is
+    merged across tasks, so the estimate costs one pass and a tiny shuffle.
+    """
     return unmatched.agg(F.approx_count_distinct("station_id", rsd=rsd).alias("stations"))
 
 

@@ -12,7 +12,7 @@ from __future__ import annotations
 from decimal import ROUND_HALF_UP, Decimal
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from stationflow.functions import float_text, is_calendar_date, is_decimal, row_key
@@ -61,6 +61,16 @@ def to_cells(keyed: DataFrame, ts: int) -> DataFrame:
     return cells.withColumn("ts", F.lit(ts).cast("long"))
 
 
+def cells_for_store(keyed: DataFrame, ts: int) -> DataFrame:
+    """:func:`to_cells` laid out for the cell store, with a single shuffle.
+
+    The rows are range-partitioned by ``row_key`` once; the one-observation-
+    per-key aggregate reuses that partitioning instead of hashing again, and
+    the store writes each range as sorted files.
+    """
+    return to_cells(keyed.repartitionByRange(F.col("row_key")), ts)
+
+
 def current_view(versions: DataFrame) -> DataFrame:
     """Newest version of each cell.
 
@@ -91,12 +101,12 @@ def merge_versions(stored: DataFrame, new_cells: DataFrame) -> DataFrame:
 def superseded_versions(versions: DataFrame) -> DataFrame:
     """Stored versions hidden by a newer version of the same cell (what compaction removes).
 
-    The newest ``ts`` per cell comes from a partial aggregate and is joined
-    back on the cell key, rather than a window, so a cell with very many
-    versions is split by adaptive skew handling instead of landing in one task.
+    One shuffle by cell and a window maximum of ``ts``. A window holds one
+    cell's versions, and each run writes a cell at most once, so a window is
+    bounded by the number of runs, never by the table size.
     """
-    newest = versions.groupBy(*CELL_KEY).agg(F.max("ts").alias("_newest"))
-    return versions.join(newest, list(CELL_KEY)).where(F.col("ts") < F.col("_newest")).select(*CELL_COLUMNS)
+    newest = F.max("ts").over(Window.partitionBy(*CELL_KEY))
+    return versions.withColumn("_newest", newest).where(F.col("ts") < F.col("_newest")).select(*CELL_COLUMNS)
 
 
 def coordinate_text(value: float) -> str:

@@ -108,3 +108,34 @@ def temperature_quantiles(df: DataFrame, accuracy: int = 10000) -> DataFrame:
         F.col("_q")[1].cast("double").alias("p50"),
         F.col("_q")[2].cast("double").alias("p95"),
     )
+
+
+def station_summary(df: DataFrame) -> DataFrame:
+    """Per station: readings, extremes and mean of ``mean_temp`` (DOUBLE) and the years covered.
+
+    Grouped on the station id with partial aggregation, so a busy station
+    ships one partial row per task.
+    """
+    temp = F.col("mean_temp").cast("double")
+    return df.groupBy("station_id").agg(
+        F.max("name").alias("name"),
+        F.count(F.lit(1)).alias("observations"),
+        F.min(temp).alias("min_temp"),
+        F.max(temp).alias("max_temp"),
+        F.avg(temp).alias("avg_temp"),
+        F.min("year").alias("first_year"),
+        F.max("year").alias("last_year"),
+    )
+
+
+def monthly_temperatures(df: DataFrame) -> DataFrame:
+    """Per calendar year and month: readings and mean of ``mean_temp`` (DOUBLE).
+
+    Readings whose month is not 1 to 12 are left out; the series is one row
+    per month that has a reading.
+    """
+    temp = F.col("mean_temp").cast("double")
+    valid = df.where((F.col("month") >= 1) & (F.col("month") <= 12))
+    return valid.groupBy("year", "month").agg(
+        F.count(F.lit(1)).alias("observations"), F.avg(temp).alias("avg_temp")
+    )

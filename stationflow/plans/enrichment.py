@@ -125,6 +125,20 @@ SELECT *,
 FROM enriched
 """
 )
+BOX_STATION_SUMMARY_SQL = (
+    "WITH " + ENRICHED_CTES + """
+SELECT station_id, max(name) AS name, count(*) AS observations,
+       min(CAST(mean_temp AS DOUBLE)) AS min_temp, max(CAST(mean_temp AS DOUBLE)) AS max_temp,
+       avg(CAST(mean_temp AS DOUBLE)) AS avg_temp, min(year) AS first_year, max(year) AS last_year
+FROM in_box GROUP BY station_id
+"""
+)
+BOX_MONTHLY_TEMPERATURES_SQL = (
+    "WITH " + ENRICHED_CTES + """
+SELECT year, month, count(*) AS observations, avg(CAST(mean_temp AS DOUBLE)) AS avg_temp
+FROM in_box WHERE month BETWEEN 1 AND 12 GROUP BY year, month
+"""
+)
 
 
 def enrich_observations(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -227,3 +241,17 @@ def observation_cells(spark: SparkSession, tables_dir: str, ts: int = tables.DEF
 def observation_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Enriched readings with station and observation labels."""
     return with_labels(tables.enriched(spark, tables_dir))
+
+
+def box_station_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per station inside the New York box: readings, extremes, mean and years covered.
+
+    Says which stations the box extremes come from and how much each
+    contributes, since one busy station can dominate the box.
+    """
+    return geo.station_summary(geo.filter_box(tables.enriched(spark, tables_dir)))
+
+
+def box_monthly_temperatures(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Monthly series of mean daily temperature inside the New York box."""
+    return geo.monthly_temperatures(geo.filter_box(tables.enriched(spark, tables_dir)))

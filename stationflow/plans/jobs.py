@@ -9,8 +9,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from stationflow import schemas
@@ -96,14 +95,18 @@ def upsert_cells(spark: SparkSession, store: str, keyed: DataFrame, ts: int) ->
     cells of this run win over stored ones.
     """
     cell_store.current_generation(spark, store)
-    run_path = cell_store.append_cells(spark, store, cell_ops.to_cells(keyed, ts), ts)
+    run_path = cell_store.append_cells(spark, store, cell_ops.cells_for_store(keyed, ts), ts, range_partitioned=True)
     return cell_ops.merge_versions(cell_store.read_cell_versions(spark, store), spark.read.parquet(run_path))
 
 
 def compact_cell_store(spark: SparkSession, store: str) -> DataFrame:
-    """Rewrite the store as a new generation holding only the newest version of each cell."""
-    compacted = cell_ops.current_view(cell_store.read_cell_versions(spark, store))
-    cell_store.compact_cells(spark, store, compacted)
+    """Rewrite the store as a new generation holding only the newest version of each cell.
+
+    One range shuffle by ``row_key`` serves both the per-cell aggregate and
+    the sorted file layout of the new generation.
+    """
+    versions = cell_store.read_cell_versions(spark, store).repartitionByRange(F.col("row_key"))
+    cell_store.compact_cells(spark, store, cell_ops.current_view(versions), range_partitioned=True)
     return cell_store.read_cell_versions(spark, store)
 
 
@@ -115,11 +118,14 @@ def run_weather_job(
     1. fail at once if the cell table does not exist;
     2. ingest the catalog: station table and rejected lines;
     3. quarantine untypeable readings (and stop in ``fail`` mode);
-    4. join typed readings to the stored station table once, marking matches;
-       the marked rows are persisted and feed three consumers:
-    5. the flat report (truncate and load), 6. this run's cells, appended
-       under one ``ts``, and 7. the metrics, in a single aggregate.
-
+    4. join typed readings to the stored station table, marking matches;
+    5. truncate and load the flat report, observing the three metrics in
+       the same pass (an ``Observation`` on the marked rows, so the metrics
+       cost no extra scan);
+    6. append this run's cells under one ``ts`` with a single range shuffle.
+
+    The marked rows are not cached: at scale they are as large as the
+    readings, and recomputing them is a narrow scan and broadcast join.
     Rerunning with the same ``ts`` after a stop leaves both sinks as after
     one full run: the report is replaced and the run's cell folder is
     rewritten.
@@ -130,30 +136,31 @@ def run_weather_job(
     typed = quarantine_observations(spark, raw, job.quarantine, on_error)
 
     marked = lookup_join(typed, lookup.withColumn("_known", F.lit(True)), "station_id", "left")
-    marked = marked.withColumn("_known", F.coalesce(F.col("_known"), F.lit(False))).persist(
-        StorageLevel.MEMORY_AND_DISK
+    known = F.coalesce(F.col("_known"), F.lit(False))
+    lat_lo, lat_hi, lon_lo, lon_hi = box_bounds()
+    lat, lon = F.col("lat"), F.col("lon")
+    in_box = (
+        known
+        & (lat > F.lit(lat_lo).cast("float"))
+        & (lat < F.lit(lat_hi).cast("float"))
+        & (lon > F.lit(lon_lo).cast("float"))
+        & (lon < F.lit(lon_hi).cast("float"))
+    )
+    metrics = Observation("weather_job_metrics")
+    observed = marked.observe(
+        metrics,
+        F.count_if(~known).alias("unknown_stations"),
+        F.min(F.when(in_box, F.col("mean_temp"))).cast("double").alias("min_temp"),
+        F.max(F.when(in_box, F.col("mean_temp"))).cast("double").alias("max_temp"),
     )
-    try:
-        enriched = marked.where(F.col("_known")).drop("_known")
-        load_report(to_report(enriched), job.report)
-        cell_store.append_cells(spark, job.cell_store, cell_ops.to_cells(cell_ops.with_row_key(enriched), ts), ts)
-        lat_lo, lat_hi, lon_lo, lon_hi = box_bounds()
-        lat, lon = F.col("lat"), F.col("lon")
-        in_box = (
-            F.col("_known")
-            & (lat > F.lit(lat_lo).cast("float"))
-            & (lat < F.lit(lat_hi).cast("float"))
-            & (lon > F.lit(lon_lo).cast("float"))
-            & (lon < F.lit(lon_hi).cast("float"))
-        )
-        metrics = marked.agg(
-            F.count_if(~F.col("_known")).alias("unknown_stations"),
-            F.min(F.when(in_box, F.col("mean_temp"))).cast("double").alias("min_temp"),
-            F.max(F.when(in_box, F.col("mean_temp"))).cast("double").alias("max_temp"),
-        ).first()
-    finally:
-        marked.unpersist()
-    return spark.createDataFrame([tuple(metrics)], schemas.METRICS)
+    load_report(to_report(observed.where(known).drop("_known")), job.report)
+    values = metrics.get
+
+    enriched = marked.where(known).drop("_known")
+    cells = cell_ops.cells_for_store(cell_ops.with_row_key(enriched), ts)
+    cell_store.append_cells(spark, job.cell_store, cells, ts, range_partitioned=True)
+    row = (values["unknown_stations"], values["min_temp"], values["max_temp"])
+    return spark.createDataFrame([row], schemas.METRICS)
 
 
 def station_catalog_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -58,14 +58,11 @@ def current_generation(spark: SparkSession, store: str) -> str:
     return f"{store}/{_gen_name(gens[-1])}"
 
 
-def _sorted_for_scans(cells: DataFrame) -> DataFrame:
-    return cells.repartitionByRange(F.col("row_key")).sortWithinPartitions("row_key", "family", "qualifier", "ts")
-
-
-def _write(cells: DataFrame, path: str) -> None:
-    _sorted_for_scans(cells.select(*schemas.CELLS.fieldNames()).to(schemas.CELLS)).write.mode("overwrite").parquet(
-        path
-    )
+def _write(cells: DataFrame, path: str, range_partitioned: bool = False) -> None:
+    out = cells.select(*schemas.CELLS.fieldNames()).to(schemas.CELLS)
+    if not range_partitioned:
+        out = out.repartitionByRange(F.col("row_key"))
+    out.sortWithinPartitions("row_key", "family", "qualifier", "ts").write.mode("overwrite").parquet(path)
 
 
 def create_cell_store(spark: SparkSession, store: str, initial: DataFrame) -> str:
@@ -83,19 +80,26 @@ def read_cell_versions(spark: SparkSession, store: str) -> DataFrame:
     return spark.read.schema(schemas.CELLS).option("recursiveFileLookup", "true").parquet(gen)
 
 
-def append_cells(spark: SparkSession, store: str, cells: DataFrame, ts: int) -> str:
-    """Add one run's cells; a rerun with the same ``ts`` replaces that run's folder."""
+def append_cells(
+    spark: SparkSession, store: str, cells: DataFrame, ts: int, range_partitioned: bool = False
+) -> str:
+    """Add one run's cells; a rerun with the same ``ts`` replaces that run's folder.
+
+    ``range_partitioned`` says the cells already come range-partitioned by
+    ``row_key`` (as :func:`stationflow.operators.cells.cells_for_store`
+    makes them), so no second shuffle is needed for the file layout.
+    """
     gen = current_generation(spark, store)
     path = f"{gen}/run={int(ts)}"
-    _write(cells, path)
+    _write(cells, path, range_partitioned)
     return path
 
 
-def compact_cells(spark: SparkSession, store: str, compacted: DataFrame) -> str:
+def compact_cells(spark: SparkSession, store: str, compacted: DataFrame, range_partitioned: bool = False) -> str:
     """Publish ``compacted`` as a new generation; readers switch once it is committed."""
     gens = _generations(spark, store)
     if not gens:
         raise CellStoreMissing(f"no cell table at {store}")
     path = f"{store}/{_gen_name(gens[-1] + 1)}/{_BASE}"
-    _write(compacted, path)
+    _write(compacted, path, range_partitioned)
     return path

@@ -171,7 +171,7 @@ def cell_upsert_stream(
         typed = type_observations(batch, on_error="drop")
         keyed = cell_ops.with_row_key(typed.join(stations, "station_id", "inner"))
         ts = base + int(batch_id)
-        cell_store.append_cells(spark, store, cell_ops.to_cells(keyed, ts), ts)
+        cell_store.append_cells(spark, store, cell_ops.cells_for_store(keyed, ts), ts, range_partitioned=True)
 
     return _start(readings, checkpoint, handle, available_now)
 

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from stationflow import schemas
 from stationflow.functions import observation_label, station_label
+from stationflow.operators.cells import cells_for_store, with_row_key
 
 
 def to_report(enriched: DataFrame) -> DataFrame:
@@ -39,3 +40,14 @@ def with_labels(enriched: DataFrame) -> DataFrame:
             F.col("year"), F.col("month"), F.col("day"), F.col("mean_temp"), F.col("name"), F.col("lat"), F.col("lon")
         ),
     )
+
+
+def fan_out(enriched: DataFrame, ts: int) -> dict[str, DataFrame]:
+    """Both output shapes of the same enriched rows: ``cells`` for the cell store and ``report``.
+
+    Every enriched row feeds both, inside the box or not. The two share one
+    parent plan; each sink's write runs it, and the parent is a narrow scan
+    and broadcast join, so recomputing it is cheaper than caching rows as
+    large as the input.
+    """
+    return {"cells": cells_for_store(with_row_key(enriched), ts), "report": to_report(enriched)}

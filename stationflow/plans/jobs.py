@@ -18,7 +18,7 @@ from stationflow.operators.enrichment import station_lookup
 from stationflow.operators.geo import box_bounds
 from stationflow.operators.joins import lookup_join
 from stationflow.operators.observations import observation_validation, type_observations
-from stationflow.operators.report import to_report
+from stationflow.operators.report import fan_out, to_report
 from stationflow.operators.stations import parse_stations, rejected_station_lines
 from stationflow.plans import tables
 from stationflow.plans.catalog import LINE_STATUS_CTES
@@ -153,11 +153,10 @@ def run_weather_job(
         F.min(F.when(in_box, F.col("mean_temp"))).cast("double").alias("min_temp"),
         F.max(F.when(in_box, F.col("mean_temp"))).cast("double").alias("max_temp"),
     )
-    load_report(to_report(observed.where(known).drop("_known")), job.report)
+    load_report(fan_out(observed.where(known).drop("_known"), ts)["report"], job.report)
     values = metrics.get
 
-    enriched = marked.where(known).drop("_known")
-    cells = cell_ops.cells_for_store(cell_ops.with_row_key(enriched), ts)
+    cells = fan_out(marked.where(known).drop("_known"), ts)["cells"]
     cell_store.append_cells(spark, job.cell_store, cells, ts, range_partitioned=True)
     row = (values["unknown_stations"], values["min_temp"], values["max_temp"])
     return spark.createDataFrame([row], schemas.METRICS)

@@ -33,6 +33,24 @@ def station_lookup_from_lines(lines: DataFrame) -> DataFrame:
     return station_lookup(parse_stations(lines))
 
 
+# Bytes a parsed record can add to its line's text: two floats, a row header and string length words.
+_RECORD_OVERHEAD_BYTES = 64
+
+
+def lookup_size_bound(lines: DataFrame) -> int:
+    """Upper bound on the in-memory size of the lookup built from ``lines``, in one narrow pass.
+
+    A record's id and name are disjoint pieces of its line, and there is at
+    most one record per line, so the catalog's text plus a fixed overhead
+    per line bounds the lookup. Computing it needs no parsing and no
+    shuffle, and the lookup itself is then computed only once, for the join.
+    """
+    total = lines.agg(
+        (F.sum(F.octet_length("value")) + F.count(F.lit(1)) * F.lit(_RECORD_OVERHEAD_BYTES)).alias("bytes")
+    ).first()["bytes"]
+    return int(total or 0)
+
+
 def enrich(obs: DataFrame, lookup: DataFrame, **join_options) -> DataFrame:
     """Typed observations with their station's name, lat and lon; unknown ids are left out."""
     joined = lookup_join(obs, lookup.select("station_id", "name", "lat", "lon"), "station_id", "inner", **join_options)

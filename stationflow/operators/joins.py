@@ -111,14 +111,18 @@ def lookup_join(
     max_broadcast_bytes: int = DEFAULT_MAX_BROADCAST_BYTES,
     hot: Sequence | None = None,
     salt_buckets: int = DEFAULT_SALT_BUCKETS,
+    size_bound: int | None = None,
 ) -> DataFrame:
     """Join ``facts`` to a unique-key ``lookup`` on ``key`` (``inner``, ``left`` or ``left_anti``).
 
-    Broadcasts the lookup when its measured size is within
-    ``max_broadcast_bytes``; otherwise salts the hot keys (given, or found by
-    :func:`hot_keys`) and shuffles both sides.
+    Broadcasts the lookup when its size is within ``max_broadcast_bytes``;
+    otherwise salts the hot keys (given, or found by :func:`hot_keys`) and
+    shuffles both sides. The size is ``size_bound`` when the caller has a
+    proven upper bound (such as the raw input the lookup is derived from),
+    and is measured with :func:`estimated_bytes` otherwise.
     """
-    if estimated_bytes(lookup) <= max_broadcast_bytes:
+    size = size_bound if size_bound is not None else estimated_bytes(lookup)
+    if size <= max_broadcast_bytes:
         return facts.join(F.broadcast(lookup), key, how)
     if hot is None:
         hot = hot_keys(facts, key)

@@ -179,7 +179,9 @@ def silent_stations(spark: SparkSession, tables_dir: str) -> DataFrame:
 def observation_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Readings accounted for as invalid, enriched or unmatched, in one pass."""
     raw = with_typed_station_id(spark.read.parquet(tables.table_path(tables_dir, tables.DAILY_WEATHER)))
-    return ops.observation_reconciliation(raw, tables.lookup(spark, tables_dir))
+    return ops.observation_reconciliation(
+        raw, tables.lookup(spark, tables_dir), size_bound=tables.lookup_bound(spark, tables_dir)
+    )
 
 
 def filter_new_york_box(spark: SparkSession, tables_dir: str) -> DataFrame:

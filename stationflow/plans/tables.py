@@ -10,7 +10,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from stationflow.operators.enrichment import enrich, station_lookup_from_lines, unmatched_observations
+from stationflow.operators.enrichment import (
+    enrich,
+    lookup_size_bound,
+    station_lookup_from_lines,
+    unmatched_observations,
+)
 from stationflow.operators.observations import type_observations
 from stationflow.sources.catalog import scan_station_lines
 from stationflow.sources.observations import scan_observations
@@ -49,9 +54,22 @@ def lookup(spark: SparkSession, tables_dir: str) -> DataFrame:
     return station_lookup_from_lines(lines(spark, tables_dir))
 
 
+def lookup_bound(spark: SparkSession, tables_dir: str) -> int:
+    """Proven size bound of :func:`lookup`, from the catalog lines."""
+    return lookup_size_bound(lines(spark, tables_dir))
+
+
 def enriched(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return enrich(typed_observations(spark, tables_dir), lookup(spark, tables_dir))
+    return enrich(
+        typed_observations(spark, tables_dir),
+        lookup(spark, tables_dir),
+        size_bound=lookup_bound(spark, tables_dir),
+    )
 
 
 def unmatched(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return unmatched_observations(typed_observations(spark, tables_dir), lookup(spark, tables_dir))
+    return unmatched_observations(
+        typed_observations(spark, tables_dir),
+        lookup(spark, tables_dir),
+        size_bound=lookup_bound(spark, tables_dir),
+    )

@@ -26,7 +26,7 @@ from stationflow.plans.enrichment import ENRICHED_CTES
 from stationflow.sources import cell_store, paths
 from stationflow.sources.catalog import scan_station_lines
 from stationflow.sources.observations import scan_observations
-from stationflow.sources.sinks import load_report, replace_table
+from stationflow.sources.sinks import load_report, read_table, replace_table
 
 
 class InvalidObservations(ValueError):
@@ -67,7 +67,7 @@ def ingest_station_catalog(
     lines = scan_station_lines(spark, lines_path, fmt)
     replace_table(station_lookup(parse_stations(lines)), stations_path, schemas.STATIONS)
     replace_table(rejected_station_lines(lines), rejected_path, schemas.REJECTED_LINES)
-    return spark.read.parquet(stations_path)
+    return read_table(spark, stations_path)
 
 
 def quarantine_observations(
@@ -82,7 +82,7 @@ def quarantine_observations(
         raise ValueError(f"on_error must be 'fail' or 'drop', not {on_error!r}")
     replace_table(observation_validation(raw), quarantine_path, schemas.QUARANTINE)
     if on_error == "fail":
-        bad = spark.read.parquet(quarantine_path).limit(1).count()
+        bad = read_table(spark, quarantine_path).limit(1).count()
         if bad:
             raise InvalidObservations(f"readings that cannot be typed; see {quarantine_path}")
     return type_observations(raw, on_error="drop")
@@ -179,14 +179,14 @@ def observation_validation_job(spark: SparkSession, tables_dir: str) -> DataFram
     work = paths.new_run_dir(spark, "observation-validation")
     raw = spark.read.parquet(tables.table_path(tables_dir, tables.DAILY_WEATHER))
     quarantine_observations(spark, raw, f"{work}/quarantine", on_error="drop")
-    return spark.read.parquet(f"{work}/quarantine")
+    return read_table(spark, f"{work}/quarantine")
 
 
 def flat_report_load(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Load every enriched reading into a fresh flat report table; return the table."""
     report_path = f"{paths.new_run_dir(spark, 'flat-report')}/report"
     load_report(to_report(tables.enriched(spark, tables_dir)), report_path)
-    return spark.read.parquet(report_path)
+    return read_table(spark, report_path)
 
 
 # Reference SQL of the jobs' returned tables (DuckDB, views named after the tables).

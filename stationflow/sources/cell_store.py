@@ -2,15 +2,18 @@
 
 Layout under the store folder::
 
-    gen=00000/base/           complete table content at the start of a generation
-    gen=00000/run=<ts>/       cells appended by the run stamped ``ts``
-    gen=00001/base/           compacted content; written whole before it counts
-
-Readers take the newest generation whose ``base`` has been committed
-(Spark's ``_SUCCESS`` marker) and read ``base`` plus every run folder in it,
-so a compaction in progress is never seen half written. Appends are
-idempotent per run time: a rerun with the same ``ts`` replaces its own run
-folder, so a run stopped half way and restarted leaves one full copy.
+    gen=00000/base/v=000000/       complete table content at the start of a generation
+    gen=00000/run=<ts>/v=000000/   cells appended by the run stamped ``ts``
+    gen=00001/base/v=000000/       compacted content; counts once committed
+
+``base`` and every ``run=<ts>`` folder are versioned folders (see
+:mod:`stationflow.sources.versions`). Readers take the newest generation
+whose ``base`` has a committed version, and read that version plus the
+newest committed version of each run folder in the generation. So a
+compaction in progress is never seen half written, and a run stopped half
+way and restarted with the same ``ts`` writes a further version of its run
+folder, which replaces the earlier attempt for readers: the store holds one
+full copy of the run. Nothing is ever deleted.
 
 Compaction and upserts must not run at the same time; the store has a single
 writer, like the nightly job that owns it.
@@ -26,11 +29,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stationflow import schemas
-from stationflow.sources import paths
+from stationflow.sources import paths, versions
 
 _GEN_PREFIX = "gen="
+_RUN_PREFIX = "run="
 _BASE = "base"
-_SUCCESS = "_SUCCESS"
 
 
 class CellStoreMissing(FileNotFoundError):
@@ -41,65 +44,79 @@ def _gen_name(n: int) -> str:
     return f"{_GEN_PREFIX}{n:05d}"
 
 
-def _generations(spark: SparkSession, store: str) -> list[int]:
-    gens = []
-    for name in paths.child_dirs(spark, store):
-        if name.startswith(_GEN_PREFIX) and name[len(_GEN_PREFIX) :].isdigit():
-            if paths.exists(spark, f"{store}/{name}/{_BASE}/{_SUCCESS}"):
-                gens.append(int(name[len(_GEN_PREFIX) :]))
-    return sorted(gens)
+def _generation_numbers(spark: SparkSession, store: str) -> list[int]:
+    names = paths.child_dirs(spark, store)
+    return sorted(
+        int(n[len(_GEN_PREFIX) :]) for n in names if n.startswith(_GEN_PREFIX) and n[len(_GEN_PREFIX) :].isdigit()
+    )
+
+
+def _committed_generations(spark: SparkSession, store: str) -> list[int]:
+    return [
+        n
+        for n in _generation_numbers(spark, store)
+        if versions.latest_version(spark, f"{store}/{_gen_name(n)}/{_BASE}") is not None
+    ]
 
 
 def current_generation(spark: SparkSession, store: str) -> str:
     """Folder of the newest committed generation; raises :class:`CellStoreMissing` if none."""
-    gens = _generations(spark, store)
+    gens = _committed_generations(spark, store)
     if not gens:
         raise CellStoreMissing(f"no cell table at {store}")
     return f"{store}/{_gen_name(gens[-1])}"
 
 
-def _write(cells: DataFrame, path: str, range_partitioned: bool = False) -> None:
+def _layout(cells: DataFrame, range_partitioned: bool) -> DataFrame:
     out = cells.select(*schemas.CELLS.fieldNames()).to(schemas.CELLS)
     if not range_partitioned:
         out = out.repartitionByRange(F.col("row_key"))
-    out.sortWithinPartitions("row_key", "family", "qualifier", "ts").write.mode("overwrite").parquet(path)
+    return out.sortWithinPartitions("row_key", "family", "qualifier", "ts")
 
 
 def create_cell_store(spark: SparkSession, store: str, initial: DataFrame) -> str:
     """Create a store whose first generation holds ``initial`` cell versions."""
-    if _generations(spark, store):
+    if _generation_numbers(spark, store):
         raise FileExistsError(f"a cell table already exists at {store}")
-    path = f"{store}/{_gen_name(0)}/{_BASE}"
-    _write(initial, path)
+    versions.write_version(_layout(initial, False), f"{store}/{_gen_name(0)}/{_BASE}")
     return store
 
 
+def version_folders(spark: SparkSession, store: str) -> list[str]:
+    """The committed data folders a reader of the store takes: the base and the newest version of each run."""
+    gen = current_generation(spark, store)
+    folders = [versions.latest_version(spark, f"{gen}/{_BASE}")]
+    for name in paths.child_dirs(spark, gen):
+        if name.startswith(_RUN_PREFIX):
+            latest = versions.latest_version(spark, f"{gen}/{name}")
+            if latest is not None:
+                folders.append(latest)
+    return folders
+
+
 def read_cell_versions(spark: SparkSession, store: str) -> DataFrame:
     """Every stored version of the current generation."""
-    gen = current_generation(spark, store)
-    return spark.read.schema(schemas.CELLS).option("recursiveFileLookup", "true").parquet(gen)
+    return spark.read.schema(schemas.CELLS).parquet(*version_folders(spark, store))
 
 
 def append_cells(
     spark: SparkSession, store: str, cells: DataFrame, ts: int, range_partitioned: bool = False
 ) -> str:
-    """Add one run's cells; a rerun with the same ``ts`` replaces that run's folder.
+    """Add one run's cells and return the folder written.
 
+    A rerun with the same ``ts`` writes a further version of the run's
+    folder, which readers take instead of the earlier attempt.
     ``range_partitioned`` says the cells already come range-partitioned by
     ``row_key`` (as :func:`stationflow.operators.cells.cells_for_store`
     makes them), so no second shuffle is needed for the file layout.
     """
     gen = current_generation(spark, store)
-    path = f"{gen}/run={int(ts)}"
-    _write(cells, path, range_partitioned)
-    return path
+    return versions.write_version(_layout(cells, range_partitioned), f"{gen}/{_RUN_PREFIX}{int(ts)}")
 
 
 def compact_cells(spark: SparkSession, store: str, compacted: DataFrame, range_partitioned: bool = False) -> str:
     """Publish ``compacted`` as a new generation; readers switch once it is committed."""
-    gens = _generations(spark, store)
-    if not gens:
+    gens = _generation_numbers(spark, store)
+    if not _committed_generations(spark, store):
         raise CellStoreMissing(f"no cell table at {store}")
-    path = f"{store}/{_gen_name(gens[-1] + 1)}/{_BASE}"
-    _write(compacted, path, range_partitioned)
-    return path
+    return versions.write_version(_layout(compacted, range_partitioned), f"{store}/{_gen_name(gens[-1] + 1)}/{_BASE}")

@@ -2,9 +2,10 @@
 
 Readings (and catalog deliveries) arrive as files in a landing folder. Each
 stream keeps its progress in a checkpoint folder and writes every
-micro-batch into its own ``batch_id=<n>`` folder with overwrite, so a batch
-replayed after a stop replaces its earlier attempt: nothing is lost or
-written twice. Late readings are ordinary rows here; no watermark drops
+micro-batch as a new version of its own ``batch_id=<n>`` folder (see
+:mod:`stationflow.sources.versions`); readers take the newest committed
+version of each batch, so a batch replayed after a stop supersedes its
+earlier attempt: nothing is lost or counted twice, and nothing is deleted. Late readings are ordinary rows here; no watermark drops
 them, because every stream either keeps no state or keeps a fixed-size one
 (a global minimum and maximum).
 
@@ -19,6 +20,7 @@ import time
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from stationflow import schemas
@@ -28,7 +30,7 @@ from stationflow.operators.joins import DEFAULT_MAX_BROADCAST_BYTES, estimated_b
 from stationflow.operators.observations import observation_validation, type_observations
 from stationflow.operators.report import to_report
 from stationflow.operators.stations import with_line_status
-from stationflow.sources import cell_store, paths
+from stationflow.sources import cell_store, paths, versions
 
 BATCH_COLUMN = "batch_id"
 
@@ -38,16 +40,28 @@ def batch_path(table: str, batch_id: int) -> str:
 
 
 def write_batch(df: DataFrame, table: str, batch_id: int, schema=None) -> None:
-    """Write one micro-batch's rows as that batch's folder, replacing an earlier attempt."""
-    out = df.to(schema) if schema is not None else df
-    out.write.mode("overwrite").parquet(batch_path(table, batch_id))
+    """Write one micro-batch's rows as a new version of that batch's folder."""
+    versions.write_version(df, batch_path(table, batch_id), schema)
+
+
+def batch_folders(spark: SparkSession, table: str) -> dict[int, str]:
+    """Batch id to the newest committed version folder of that batch."""
+    prefix = f"{BATCH_COLUMN}="
+    found = {}
+    for name in paths.child_dirs(spark, table):
+        if name.startswith(prefix) and name[len(prefix) :].isdigit():
+            latest = versions.latest_version(spark, f"{table}/{name}")
+            if latest is not None:
+                found[int(name[len(prefix) :])] = latest
+    return found
 
 
 def read_batches(spark: SparkSession, table: str, schema) -> DataFrame:
-    """All micro-batch folders of a stream's output table, without the batch column."""
-    if not paths.exists(spark, table):
+    """All rows a stream wrote to ``table``: the newest committed version of every batch."""
+    folders = batch_folders(spark, table)
+    if not folders:
         return spark.createDataFrame([], schema)
-    return spark.read.parquet(table).select(*schema.fieldNames())
+    return spark.read.schema(schema).parquet(*[folders[b] for b in sorted(folders)])
 
 
 def _start(stream: DataFrame, checkpoint: str, handler, available_now: bool, output_mode: str = "append"):
@@ -123,18 +137,26 @@ def extremes_stream(
     )
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        write_batch(batch.withColumn("as_of_batch", F.lit(batch_id).cast("long")), extremes_table, batch_id)
+        write_batch(batch, extremes_table, batch_id, EXTREMES)
 
     return _start(running, checkpoint, handle, available_now, output_mode="complete")
 
 
+EXTREMES = T.StructType([T.StructField("min_temp", T.DoubleType()), T.StructField("max_temp", T.DoubleType())])
+
+
+def extremes_snapshots(spark: SparkSession, extremes_table: str) -> list[tuple[int, DataFrame]]:
+    """Every published snapshot of :func:`extremes_stream`, by batch id (one row each)."""
+    folders = batch_folders(spark, extremes_table)
+    return [(b, spark.read.schema(EXTREMES).parquet(folders[b])) for b in sorted(folders)]
+
+
 def current_extremes(spark: SparkSession, extremes_table: str) -> DataFrame:
     """The latest published snapshot of :func:`extremes_stream` (one row)."""
-    snapshots = spark.read.parquet(extremes_table)
-    latest = snapshots.agg(F.max(BATCH_COLUMN).alias("_latest"))
-    return snapshots.join(F.broadcast(latest), snapshots[BATCH_COLUMN] == latest["_latest"]).select(
-        "min_temp", "max_temp"
-    )
+    snapshots = extremes_snapshots(spark, extremes_table)
+    if not snapshots:
+        return spark.createDataFrame([(None, None)], EXTREMES)
+    return snapshots[-1][1]
 
 
 def _run_ts_base(spark: SparkSession, store: str, checkpoint: str) -> int:
@@ -145,11 +167,11 @@ def _run_ts_base(spark: SparkSession, store: str, checkpoint: str) -> int:
     reuses its time.
     """
     marker = f"{checkpoint}-run-ts"
-    if paths.exists(spark, marker):
-        return int(spark.read.parquet(marker).first()["base_ts"])
+    if versions.latest_version(spark, marker) is not None:
+        return int(versions.read_latest(spark, marker).first()["base_ts"])
     newest = cell_store.read_cell_versions(spark, store).agg(F.max("ts")).first()[0]
     base = max(int(time.time() * 1000), int(newest or 0) + 1)
-    spark.createDataFrame([(base,)], "base_ts long").write.mode("overwrite").parquet(marker)
+    versions.write_version(spark.createDataFrame([(base,)], "base_ts long"), marker)
     return base
 
 

@@ -10,7 +10,7 @@ from stationflow import schemas
 from stationflow.operators import cells as cell_ops
 from stationflow.plans import enrichment, jobs, tables
 from stationflow.sources import cell_store
-from stationflow.sources.sinks import load_report
+from stationflow.sources.sinks import load_report, read_table
 from tests.conftest import data_dir
 
 
@@ -28,15 +28,25 @@ def test_report_load_replaces_earlier_rows(spark, scratch):
     second = spark.createDataFrame([("b", 2, 2, 2, 2.0)], schemas.REPORT)
     load_report(first, path)
     load_report(second, path)
-    back = spark.read.parquet(path)
+    back = read_table(spark, path)
     assert back.schema == schemas.REPORT
     assert [tuple(r) for r in back.collect()] == [("b", 2, 2, 2, 2.0)]
 
 
+def test_a_half_written_version_is_never_read(spark, scratch):
+    path = os.path.join(scratch, "report")
+    load_report(spark.createDataFrame([("a", 1, 1, 1, 1.0)], schemas.REPORT), path)
+    # A made-up leftover of a stopped load: a newer version folder without its commit marker.
+    os.makedirs(os.path.join(path, "v=000001"))
+    assert [r["stationName"] for r in read_table(spark, path).collect()] == ["a"]
+    load_report(spark.createDataFrame([("b", 2, 2, 2, 2.0)], schemas.REPORT), path)
+    assert [r["stationName"] for r in read_table(spark, path).collect()] == ["b"]
+
+
 def test_report_load_creates_empty_table_with_schema(spark, scratch):
     path = os.path.join(scratch, "report")
     load_report(spark.createDataFrame([], schemas.REPORT), path)
-    assert spark.read.parquet(path).schema == schemas.REPORT
+    assert read_table(spark, path).schema == schemas.REPORT
 
 
 def test_cell_versions_newest_wins_and_untouched_keys_survive(spark, scratch):
@@ -105,7 +115,7 @@ def test_invalid_observations_stop_the_job_before_any_sink(spark, scratch):
     with pytest.raises(jobs.InvalidObservations):
         jobs.run_weather_job(spark, job, ts=1, on_error="fail", lines_format="parquet")
     assert not os.path.exists(job.report)
-    assert spark.read.parquet(job.quarantine).count() == invalid
+    assert read_table(spark, job.quarantine).count() == invalid
 
 
 def test_whole_job_metrics_sinks_and_rerun(spark, scratch):
@@ -127,11 +137,11 @@ def test_whole_job_metrics_sinks_and_rerun(spark, scratch):
     assert tuple(metrics) == (unknown, expected["min_temp"], expected["max_temp"])
 
     enriched = enrichment.enrich_observations(spark, tables_dir)
-    assert spark.read.parquet(job.report).count() == enriched.count()
+    assert read_table(spark, job.report).count() == enriched.count()
     keys = cell_ops.with_row_key(enriched).select("row_key").distinct().count()
     assert cell_store.read_cell_versions(spark, store).count() == stored + 2 * keys
 
     again = jobs.run_weather_job(spark, job, ts, on_error="drop", lines_format="parquet").first()
     assert tuple(again) == tuple(metrics)
-    assert spark.read.parquet(job.report).count() == enriched.count()
+    assert read_table(spark, job.report).count() == enriched.count()
     assert cell_store.read_cell_versions(spark, store).count() == stored + 2 * keys

@@ -83,7 +83,8 @@ def test_extremes_stream_is_monotone_and_ends_at_batch_extremes(spark, scratch):
     deliver(spark, raw, landing, 4, os.path.join(scratch, "staging"))
     table, ck = os.path.join(scratch, "extremes"), os.path.join(scratch, "ck")
     pipelines.extremes_stream(readings(spark, landing), lookup, table, ck).awaitTermination()
-    snapshots = [r for r in spark.read.parquet(table).orderBy("batch_id").collect() if r["min_temp"] is not None]
+    snapshots = [df.first() for _, df in pipelines.extremes_snapshots(spark, table)]
+    snapshots = [r for r in snapshots if r["min_temp"] is not None]
     for a, b in zip(snapshots, snapshots[1:]):
         assert b["min_temp"] <= a["min_temp"] and b["max_temp"] >= a["max_temp"]
     expected = temperature_extremes(filter_box(enrich(type_observations(raw, on_error="drop"), lookup))).first()

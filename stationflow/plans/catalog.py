@@ -2,7 +2,7 @@
 
 Each function takes ``(spark, tables_dir)`` and returns a DataFrame. The
 ``*_SQL`` constants state the same results in DuckDB SQL over views named
-after the tables; they are reference queries for tests.
+after the tables; the tests compare each query with it.
 """
 
 from __future__ import annotations

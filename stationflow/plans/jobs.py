@@ -189,7 +189,7 @@ def flat_report_load(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, report_path)
 
 
-# Reference SQL of the jobs' returned tables (DuckDB, views named after the tables).
+# Expected-result SQL of the jobs' returned tables (DuckDB, views named after the tables).
 STATION_CATALOG_INGEST_SQL = "WITH " + LINE_STATUS_CTES + "SELECT * FROM station_lookup"
 
 FLAT_REPORT_LOAD_SQL = (

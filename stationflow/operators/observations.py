@@ -97,3 +97,21 @@ def busiest_stations(obs: DataFrame, k: int = 20) -> DataFrame:
     """The ``k`` station ids with the most readings (a top-k report)."""
     counts = obs.groupBy("station_id").agg(F.count(F.lit(1)).alias("observations"))
     return counts.orderBy(F.col("observations").desc(), F.col("station_id")).limit(k)
+
+
+def station_year_coverage(obs: DataFrame) -> DataFrame:
+    """Per station id and year: readings, distinct real calendar days, and the share of the year covered.
+
+    Only real dates count as days (impossible dates are left out of
+    ``days`` but counted in ``readings``); ``coverage`` is ``days`` over 365
+    or 366. Grouping is on (station, year), with partial aggregation, so a
+    busy station is spread over one group per year.
+    """
+    real = is_calendar_date(F.col("year"), F.col("month"), F.col("day"))
+    day_of_year = F.when(real, F.col("month") * 100 + F.col("day"))
+    leap = ((F.col("year") % 4 == 0) & (F.col("year") % 100 != 0)) | (F.col("year") % 400 == 0)
+    return (
+        obs.groupBy("station_id", "year")
+        .agg(F.count(F.lit(1)).alias("readings"), F.count_distinct(day_of_year).alias("days"))
+        .withColumn("coverage", F.col("days") / F.when(leap, F.lit(366.0)).otherwise(F.lit(365.0)))
+    )

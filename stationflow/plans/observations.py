@@ -65,6 +65,16 @@ GROUP BY station_number, wban_number, year, month, day
 HAVING count(*) >= 2
 """
 
+STATION_YEAR_COVERAGE_SQL = (
+    "WITH " + TYPED_OBSERVATIONS_CTES + """
+SELECT station_id, year, count(*) AS readings,
+       count(DISTINCT CASE WHEN """ + CALENDAR_DATE_SQL_PREDICATE + """ THEN month * 100 + day END) AS days,
+       count(DISTINCT CASE WHEN """ + CALENDAR_DATE_SQL_PREDICATE + """ THEN month * 100 + day END)
+         / CASE WHEN (year % 4 = 0 AND year % 100 <> 0) OR year % 400 = 0 THEN 366.0 ELSE 365.0 END AS coverage
+FROM typed GROUP BY station_id, year
+"""
+)
+
 
 def scan_observations(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The eight observation columns the job reads, unfiltered."""
@@ -110,3 +120,8 @@ def with_typed_station_id(raw: DataFrame) -> DataFrame:
     return raw.withColumn("invalid_reason", reason).withColumn(
         "station_id", F.when(F.col("invalid_reason").isNull(), zero_padded(F.col("station_number"), 6))
     )
+
+
+def station_year_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per station and year: readings, real calendar days reported and the share of the year covered."""
+    return ops.station_year_coverage(tables.typed_observations(spark, tables_dir))

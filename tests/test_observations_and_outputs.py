@@ -138,3 +138,12 @@ def test_impossible_dates(spark):
             ("e", 2001, 2, 30, 1.0), ("f", 2001, 13, 1, 1.0)]
     df = spark.createDataFrame(rows, schemas.OBSERVATIONS)
     assert sorted(r["station_id"] for r in observations.impossible_dates(df).collect()) == ["a", "c", "e", "f"]
+
+
+def test_station_year_coverage_counts_real_days_once(spark):
+    rows = [("a", 2004, 2, 29, 1.0), ("a", 2004, 2, 29, 2.0), ("a", 2004, 4, 31, 1.0), ("a", 2005, 1, 1, 1.0),
+            ("b", 1900, 2, 29, 1.0)]
+    df = spark.createDataFrame(rows, schemas.OBSERVATIONS)
+    got = {(r["station_id"], r["year"]): (r["readings"], r["days"], r["coverage"])
+           for r in observations.station_year_coverage(df).collect()}
+    assert got == {("a", 2004): (3, 1, 1 / 366), ("a", 2005): (1, 1, 1 / 365), ("b", 1900): (1, 0, 0.0)}

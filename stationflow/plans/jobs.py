@@ -127,8 +127,8 @@ def run_weather_job(
     The marked rows are not cached: at scale they are as large as the
     readings, and recomputing them is a narrow scan and broadcast join.
     Rerunning with the same ``ts`` after a stop leaves both sinks as after
-    one full run: the report is replaced and the run's cell folder is
-    rewritten.
+    one full run: the report gets a new version and so does the run's cell
+    folder, and readers see only those.
     """
     cell_store.current_generation(spark, job.cell_store)
     lookup = ingest_station_catalog(spark, job.station_lines, job.stations, job.rejected_lines, lines_format)

@@ -14,7 +14,6 @@ from pyspark.sql import DataFrame, SparkSession
 from stationflow import schemas
 from stationflow.plans import tables
 from stationflow.sources import paths
-from stationflow.sources.sinks import read_table, replace_table
 from stationflow.sources.catalog import stream_station_lines
 from stationflow.sources.observations import stream_observations
 from stationflow.streaming import pipelines
@@ -25,10 +24,8 @@ def _readings(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _lookup(spark: SparkSession, tables_dir: str, work: str) -> DataFrame:
-    """The run's station lookup, written once so every micro-batch sees the same records."""
-    path = f"{work}/stations"
-    replace_table(tables.lookup(spark, tables_dir), path, schemas.STATIONS)
-    return read_table(spark, path)
+    """The station lookup; the stream stores it at its first start, so it stays fixed for the run."""
+    return tables.lookup(spark, tables_dir)
 
 
 def enrichment_stream(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -9,9 +9,9 @@ earlier attempt: nothing is lost or counted twice, and nothing is deleted. Late
 them, because every stream either keeps no state or keeps a fixed-size one
 (a global minimum and maximum).
 
-The station lookup is a batch table fixed for the run and joined to each
-micro-batch; it is broadcast when its measured size allows (see
-:func:`stationflow.operators.joins.lookup_join`).
+The station lookup is a batch table fixed for the run: it is stored beside
+the checkpoint at the first start (:func:`fixed_lookup`) and joined to each
+micro-batch, broadcast when its measured size allows.
 """
 
 from __future__ import annotations
@@ -70,10 +70,19 @@ def _start(stream: DataFrame, checkpoint: str, handler, available_now: bool, out
     return writer.start()
 
 
-def _fixed_lookup(lookup: DataFrame, max_broadcast_bytes: int) -> DataFrame:
-    """The run's lookup, broadcast into every micro-batch only when its measured size allows."""
-    small = estimated_bytes(lookup) <= max_broadcast_bytes
-    return F.broadcast(lookup) if small else lookup
+def fixed_lookup(lookup: DataFrame, checkpoint: str, max_broadcast_bytes: int = DEFAULT_MAX_BROADCAST_BYTES) -> DataFrame:
+    """The stream's lookup, stored beside its checkpoint at the first start and reused after every restart.
+
+    So every micro-batch, before and after a stop, sees the same station
+    records even if the catalog changes meanwhile. The stored table is
+    broadcast into each micro-batch only when its measured size allows.
+    """
+    spark = lookup.sparkSession
+    stored_at = f"{checkpoint}-lookup"
+    if versions.latest_version(spark, stored_at) is None:
+        versions.write_version(lookup, stored_at)
+    stored = versions.read_latest(spark, stored_at)
+    return F.broadcast(stored) if estimated_bytes(stored) <= max_broadcast_bytes else stored
 
 
 def enrichment_stream(
@@ -86,7 +95,7 @@ def enrichment_stream(
     max_broadcast_bytes: int = DEFAULT_MAX_BROADCAST_BYTES,
 ) -> StreamingQuery:
     """Append report rows for arriving readings; quarantine the ones that cannot be typed."""
-    stations = _fixed_lookup(lookup, max_broadcast_bytes)
+    stations = fixed_lookup(lookup, checkpoint, max_broadcast_bytes)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         write_batch(observation_validation(batch), quarantine_table, batch_id, schemas.QUARANTINE)
@@ -106,7 +115,7 @@ def unmatched_stream(
     max_broadcast_bytes: int = DEFAULT_MAX_BROADCAST_BYTES,
 ) -> StreamingQuery:
     """Append arriving typed readings whose station the lookup does not know."""
-    ids = _fixed_lookup(lookup.select("station_id"), max_broadcast_bytes)
+    ids = fixed_lookup(lookup.select("station_id"), checkpoint, max_broadcast_bytes)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         typed = type_observations(batch, on_error="drop")
@@ -129,7 +138,7 @@ def extremes_stream(
     (two values, whatever the input size), so a restart resumes from the
     checkpoint without counting a reading twice.
     """
-    stations = _fixed_lookup(lookup, max_broadcast_bytes)
+    stations = fixed_lookup(lookup, checkpoint, max_broadcast_bytes)
     typed = type_observations(readings, on_error="drop")
     in_box = filter_box(typed.join(stations, "station_id", "inner"))
     running = in_box.agg(
@@ -187,7 +196,7 @@ def cell_upsert_stream(
     """Merge cells of arriving enriched readings into the cell store, one run time per batch."""
     cell_store.current_generation(spark, store)
     base = _run_ts_base(spark, store, checkpoint)
-    stations = _fixed_lookup(lookup, max_broadcast_bytes)
+    stations = fixed_lookup(lookup, checkpoint, max_broadcast_bytes)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         typed = type_observations(batch, on_error="drop")

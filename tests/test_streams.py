@@ -124,3 +124,19 @@ def test_station_lines_stream_with_recurring_headers(spark, scratch):
     query.awaitTermination()
     assert rows(pipelines.read_batches(spark, stations, schemas.STATIONS)) == rows(parse_stations(lines))
     assert rows(pipelines.read_batches(spark, rejected, schemas.REJECTED_LINES)) == rows(rejected_station_lines(lines))
+
+
+def test_stream_keeps_its_first_lookup_across_restarts(spark, scratch):
+    _, raw, lookup = setup(spark, scratch)
+    landing = os.path.join(scratch, "landing")
+    moves = as_delivery_files(raw, os.path.join(scratch, "staging"), landing, 2, ".parquet", lambda d, f: d.write.parquet(f))
+    report, quarantine, ck = (os.path.join(scratch, n) for n in ("report", "quarantine", "ck"))
+    os.rename(*moves[0])
+    pipelines.enrichment_stream(readings(spark, landing), lookup, report, quarantine, ck).awaitTermination()
+    renamed = lookup.withColumn("name", F.lit("a changed catalog"))
+    os.rename(*moves[1])
+    pipelines.enrichment_stream(readings(spark, landing), renamed, report, quarantine, ck).awaitTermination()
+    names = pipelines.read_batches(spark, report, schemas.REPORT).where(F.col("stationName") == "a changed catalog")
+    assert names.count() == 0
+    typed = type_observations(raw, on_error="drop")
+    assert pipelines.read_batches(spark, report, schemas.REPORT).count() == enrich(typed, lookup).count()

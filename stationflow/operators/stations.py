@@ -22,7 +22,7 @@ shuffle; all operators here are narrow except the per-id summaries.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stationflow.functions import is_float_literal, split_fields, strip_ends
@@ -42,35 +42,54 @@ REJECT_REASONS = (BAD_ARITY, SHORT_FIELD, MISSING_COORDINATE, BAD_COORDINATE)
 EMPTY_QUOTED = '""'
 
 
-def _field(fields: Column, i: int) -> Column:
-    # get() is null-safe past the end, unlike [] under ANSI mode.
-    return F.get(fields, i)
+def _with_raw_fields(lines: DataFrame, value: str) -> DataFrame:
+    """Add the field count and the raw id, name, lat and lon fields, split once per line.
+
+    The pieces come out of a one-row generator on purpose: columns a
+    generator produces are computed once, whereas plain projected columns
+    get inlined into every expression that uses them when the status
+    filter is pushed down. Inlined, the split would be repeated some thirty
+    times per line, and the generated code would be large enough that its
+    compilation dominated the small catalog's processing time.
+    """
+    fields = split_fields(F.col(value))
+    pieces = F.struct(
+        F.size(fields).alias("_n"),
+        F.get(fields, ID_FIELD).alias("_id"),
+        F.get(fields, NAME_FIELD).alias("_name"),
+        F.get(fields, LAT_FIELD).alias("_lat"),
+        F.get(fields, LON_FIELD).alias("_lon"),
+    )
+    return lines.select("*", F.inline(F.array(pieces)))
 
 
 def with_line_status(lines: DataFrame, value: str = "value") -> DataFrame:
     """Add ``status`` and the parsed ``station_id, name, lat, lon`` (null unless ok)."""
     line = F.col(value)
-    fields = split_fields(line)
-    raw_id, raw_name = _field(fields, ID_FIELD), _field(fields, NAME_FIELD)
-    raw_lat, raw_lon = _field(fields, LAT_FIELD), _field(fields, LON_FIELD)
+    raw_id, raw_name, raw_lat, raw_lon = F.col("_id"), F.col("_name"), F.col("_lat"), F.col("_lon")
     lat_text, lon_text = strip_ends(raw_lat), strip_ends(raw_lon)
     status = (
         F.when(line.startswith(HEADER_PREFIX), F.lit(HEADER))
-        .when(F.size(fields) != FIELD_COUNT, F.lit(BAD_ARITY))
+        .when(F.col("_n") != FIELD_COUNT, F.lit(BAD_ARITY))
         .when((F.length(raw_id) < 2) | (F.length(raw_name) < 2), F.lit(SHORT_FIELD))
         .when((raw_lat == EMPTY_QUOTED) | (raw_lon == EMPTY_QUOTED), F.lit(MISSING_COORDINATE))
         .when(~is_float_literal(lat_text) | ~is_float_literal(lon_text), F.lit(BAD_COORDINATE))
         .otherwise(F.lit(OK))
     )
     is_ok = F.col("status") == OK
-    return lines.withColumn("status", status).withColumns(
-        {
-            "station_id": F.when(is_ok, strip_ends(raw_id)),
-            "name": F.when(is_ok, strip_ends(raw_name)),
-            # Parsed straight from the decimal text to single precision.
-            "lat": F.when(is_ok, lat_text.try_cast("float")),
-            "lon": F.when(is_ok, lon_text.try_cast("float")),
-        }
+    return (
+        _with_raw_fields(lines, value)
+        .withColumn("status", status)
+        .withColumns(
+            {
+                "station_id": F.when(is_ok, strip_ends(raw_id)),
+                "name": F.when(is_ok, strip_ends(raw_name)),
+                # Parsed straight from the decimal text to single precision.
+                "lat": F.when(is_ok, lat_text.try_cast("float")),
+                "lon": F.when(is_ok, lon_text.try_cast("float")),
+            }
+        )
+        .drop("_n", "_id", "_name", "_lat", "_lon")
     )
 
 

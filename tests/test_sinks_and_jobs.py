@@ -10,6 +10,7 @@ from stationflow import schemas
 from stationflow.operators import cells as cell_ops
 from stationflow.plans import enrichment, jobs, tables
 from stationflow.sources import cell_store
+from stationflow.sources.catalog import scan_station_lines
 from stationflow.sources.sinks import load_report, read_table
 from tests.conftest import data_dir
 
@@ -145,3 +146,25 @@ def test_whole_job_metrics_sinks_and_rerun(spark, scratch):
     assert tuple(again) == tuple(metrics)
     assert read_table(spark, job.report).count() == enriched.count()
     assert cell_store.read_cell_versions(spark, store).count() == stored + 2 * keys
+
+
+def test_text_catalog_reads_the_same_lines_as_the_table(spark, scratch):
+    tables_dir = data_dir("sf0.001")
+    table = tables.lines(spark, tables_dir)
+    text_path = os.path.join(scratch, "catalog")
+    table.coalesce(1).write.text(text_path)
+    from_text = scan_station_lines(spark, text_path)
+    assert sorted(r["value"] for r in from_text.collect()) == sorted(r["value"] for r in table.collect())
+
+    store = os.path.join(scratch, "cells")
+    cell_store.create_cell_store(spark, store, tables.versions(spark, tables_dir))
+    job = jobs.JobPaths(
+        station_lines=text_path,
+        observations=tables.table_path(tables_dir, tables.DAILY_WEATHER),
+        cell_store=store,
+        report=os.path.join(scratch, "report"),
+        work=os.path.join(scratch, "work"),
+    )
+    metrics = jobs.run_weather_job(spark, job, tables.DEFAULT_RUN_TS, on_error="drop").first()
+    expected = enrichment.new_york_temperature_extremes(spark, tables_dir).first()
+    assert (metrics["min_temp"], metrics["max_temp"]) == (expected["min_temp"], expected["max_temp"])

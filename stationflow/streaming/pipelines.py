@@ -10,7 +10,7 @@ them, because every stream either keeps no state or keeps a fixed-size one
 (a global minimum and maximum).
 
 The station lookup is a batch table fixed for the run: it is stored beside
-the checkpoint at the first start (:func:`fixed_lookup`) and joined to each
+the checkpoint at the first start (:class:`FixedLookup`) and joined to each
 micro-batch, broadcast when its measured size allows.
 """
 
@@ -26,7 +26,7 @@ from pyspark.sql.streaming import StreamingQuery
 from stationflow import schemas
 from stationflow.operators import cells as cell_ops
 from stationflow.operators.geo import filter_box
-from stationflow.operators.joins import DEFAULT_MAX_BROADCAST_BYTES, estimated_bytes
+from stationflow.operators.joins import DEFAULT_MAX_BROADCAST_BYTES, estimated_bytes, lookup_join
 from stationflow.operators.observations import observation_validation, type_observations
 from stationflow.operators.report import to_report
 from stationflow.operators.stations import with_line_status
@@ -70,19 +70,33 @@ def _start(stream: DataFrame, checkpoint: str, handler, available_now: bool, out
     return writer.start()
 
 
-def fixed_lookup(lookup: DataFrame, checkpoint: str, max_broadcast_bytes: int = DEFAULT_MAX_BROADCAST_BYTES) -> DataFrame:
+class FixedLookup:
     """The stream's lookup, stored beside its checkpoint at the first start and reused after every restart.
 
     So every micro-batch, before and after a stop, sees the same station
-    records even if the catalog changes meanwhile. The stored table is
-    broadcast into each micro-batch only when its measured size allows.
+    records even if the catalog changes meanwhile. Its size is measured once;
+    each micro-batch joins it with :func:`lookup_join`, which broadcasts it
+    when that size allows and salts hot keys otherwise.
     """
-    spark = lookup.sparkSession
-    stored_at = f"{checkpoint}-lookup"
-    if versions.latest_version(spark, stored_at) is None:
-        versions.write_version(lookup, stored_at)
-    stored = versions.read_latest(spark, stored_at)
-    return F.broadcast(stored) if estimated_bytes(stored) <= max_broadcast_bytes else stored
+
+    def __init__(self, lookup: DataFrame, checkpoint: str, max_broadcast_bytes: int = DEFAULT_MAX_BROADCAST_BYTES):
+        spark = lookup.sparkSession
+        stored_at = f"{checkpoint}-lookup"
+        if versions.latest_version(spark, stored_at) is None:
+            versions.write_version(lookup, stored_at)
+        self.table = versions.read_latest(spark, stored_at)
+        self.size = estimated_bytes(self.table)
+        self.max_broadcast_bytes = max_broadcast_bytes
+
+    def join(self, facts: DataFrame, how: str = "inner", columns=None) -> DataFrame:
+        side = self.table.select(*columns) if columns else self.table
+        if facts.isStreaming:
+            # A stream-static join inside the streaming plan: no sampling action is possible here.
+            small = self.size <= self.max_broadcast_bytes
+            return facts.join(F.broadcast(side) if small else side, "station_id", how)
+        return lookup_join(
+            facts, side, "station_id", how, max_broadcast_bytes=self.max_broadcast_bytes, size_bound=self.size
+        )
 
 
 def enrichment_stream(
@@ -95,12 +109,12 @@ def enrichment_stream(
     max_broadcast_bytes: int = DEFAULT_MAX_BROADCAST_BYTES,
 ) -> StreamingQuery:
     """Append report rows for arriving readings; quarantine the ones that cannot be typed."""
-    stations = fixed_lookup(lookup, checkpoint, max_broadcast_bytes)
+    stations = FixedLookup(lookup, checkpoint, max_broadcast_bytes)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         write_batch(observation_validation(batch), quarantine_table, batch_id, schemas.QUARANTINE)
         typed = type_observations(batch, on_error="drop")
-        enriched = typed.join(stations, "station_id", "inner")
+        enriched = stations.join(typed)
         write_batch(to_report(enriched), report_table, batch_id, schemas.REPORT)
 
     return _start(readings, checkpoint, handle, available_now)
@@ -115,11 +129,12 @@ def unmatched_stream(
     max_broadcast_bytes: int = DEFAULT_MAX_BROADCAST_BYTES,
 ) -> StreamingQuery:
     """Append arriving typed readings whose station the lookup does not know."""
-    ids = fixed_lookup(lookup.select("station_id"), checkpoint, max_broadcast_bytes)
+    stations = FixedLookup(lookup, checkpoint, max_broadcast_bytes)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         typed = type_observations(batch, on_error="drop")
-        write_batch(typed.join(ids, "station_id", "left_anti"), unmatched_table, batch_id, schemas.OBSERVATIONS)
+        unmatched = stations.join(typed, "left_anti", columns=["station_id"])
+        write_batch(unmatched, unmatched_table, batch_id, schemas.OBSERVATIONS)
 
     return _start(readings, checkpoint, handle, available_now)
 
@@ -138,9 +153,9 @@ def extremes_stream(
     (two values, whatever the input size), so a restart resumes from the
     checkpoint without counting a reading twice.
     """
-    stations = fixed_lookup(lookup, checkpoint, max_broadcast_bytes)
+    stations = FixedLookup(lookup, checkpoint, max_broadcast_bytes)
     typed = type_observations(readings, on_error="drop")
-    in_box = filter_box(typed.join(stations, "station_id", "inner"))
+    in_box = filter_box(stations.join(typed))
     running = in_box.agg(
         F.min("mean_temp").cast("double").alias("min_temp"), F.max("mean_temp").cast("double").alias("max_temp")
     )
@@ -196,11 +211,11 @@ def cell_upsert_stream(
     """Merge cells of arriving enriched readings into the cell store, one run time per batch."""
     cell_store.current_generation(spark, store)
     base = _run_ts_base(spark, store, checkpoint)
-    stations = fixed_lookup(lookup, checkpoint, max_broadcast_bytes)
+    stations = FixedLookup(lookup, checkpoint, max_broadcast_bytes)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         typed = type_observations(batch, on_error="drop")
-        keyed = cell_ops.with_row_key(typed.join(stations, "station_id", "inner"))
+        keyed = cell_ops.with_row_key(stations.join(typed))
         ts = base + int(batch_id)
         cell_store.append_cells(spark, store, cell_ops.cells_for_store(keyed, ts), ts, range_partitioned=True)
 

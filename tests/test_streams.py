@@ -140,3 +140,22 @@ def test_stream_keeps_its_first_lookup_across_restarts(spark, scratch):
     assert names.count() == 0
     typed = type_observations(raw, on_error="drop")
     assert pipelines.read_batches(spark, report, schemas.REPORT).count() == enrich(typed, lookup).count()
+
+
+def test_streams_use_the_salted_join_above_the_broadcast_limit(spark, scratch):
+    _, raw, lookup = setup(spark, scratch)
+    landing = os.path.join(scratch, "landing")
+    deliver(spark, raw, landing, 2, os.path.join(scratch, "staging"))
+    unmatched, report = os.path.join(scratch, "unmatched"), os.path.join(scratch, "report")
+    pipelines.unmatched_stream(
+        readings(spark, landing), lookup, unmatched, os.path.join(scratch, "ck1"), max_broadcast_bytes=0
+    ).awaitTermination()
+    pipelines.enrichment_stream(
+        readings(spark, landing), lookup, report, os.path.join(scratch, "q"), os.path.join(scratch, "ck2"),
+        max_broadcast_bytes=0,
+    ).awaitTermination()
+    typed = type_observations(raw, on_error="drop")
+    assert rows(pipelines.read_batches(spark, unmatched, schemas.OBSERVATIONS)) == rows(
+        unmatched_observations(typed, lookup)
+    )
+    assert rows(pipelines.read_batches(spark, report, schemas.REPORT)) == rows(to_report(enrich(typed, lookup)))

@@ -165,7 +165,11 @@ def place_temperature_summary(view: DataFrame) -> DataFrame:
 
 
 def grid_temperature_summary(view: DataFrame) -> DataFrame:
-    """Stored mean temperatures aggregated onto a one-degree latitude/longitude grid."""
+    """Stored mean temperatures aggregated onto a one-degree latitude/longitude grid.
+
+    Keys whose first two parts are not numbers are skipped, and so are keys
+    whose grid cell does not fit an INT (a coordinate far out of range).
+    """
     parts = F.split(F.col("row_key"), r"\|")
     lat_text, lon_text = F.get(parts, 0), F.get(parts, 1)
     cells = (
@@ -173,10 +177,11 @@ def grid_temperature_summary(view: DataFrame) -> DataFrame:
         .where(is_decimal(lat_text) & is_decimal(lon_text))
         .withColumns(
             {
-                "grid_lat": F.floor(lat_text.cast("double")).cast("int"),
-                "grid_lon": F.floor(lon_text.cast("double")).cast("int"),
+                "grid_lat": F.floor(lat_text.cast("double")).try_cast("int"),
+                "grid_lon": F.floor(lon_text.cast("double")).try_cast("int"),
             }
         )
+        .where(F.col("grid_lat").isNotNull() & F.col("grid_lon").isNotNull())
     )
     return _temperature_stats(cells.groupBy("grid_lat", "grid_lon")).withColumnRenamed("n", "cells")
 

@@ -120,3 +120,21 @@ def compact_cells(spark: SparkSession, store: str, compacted: DataFrame, range_p
     if not _committed_generations(spark, store):
         raise CellStoreMissing(f"no cell table at {store}")
     return versions.write_version(_layout(compacted, range_partitioned), f"{store}/{_gen_name(gens[-1] + 1)}/{_BASE}")
+
+
+def stale_folders(spark: SparkSession, store: str) -> list[str]:
+    """Folders of the store that readers no longer take, for an operator's retention job.
+
+    Earlier generations (superseded by a committed compaction) and earlier
+    versions of the current generation's base and run folders. Nothing is
+    deleted here.
+    """
+    gens = _committed_generations(spark, store)
+    if not gens:
+        return []
+    stale = [f"{store}/{_gen_name(n)}" for n in _generation_numbers(spark, store) if n < gens[-1]]
+    gen = f"{store}/{_gen_name(gens[-1])}"
+    for name in paths.child_dirs(spark, gen):
+        if name == _BASE or name.startswith(_RUN_PREFIX):
+            stale.extend(versions.stale_versions(spark, f"{gen}/{name}"))
+    return stale

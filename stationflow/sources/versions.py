@@ -65,3 +65,17 @@ def read_latest(spark: SparkSession, folder: str) -> DataFrame:
     if path is None:
         raise FileNotFoundError(f"no committed table at {folder}")
     return spark.read.parquet(path)
+
+
+def stale_versions(spark: SparkSession, folder: str) -> list[str]:
+    """Version folders readers no longer take: all but the newest committed one.
+
+    Uncommitted folders newer than it (a load in progress, or one that
+    stopped) are not listed, since a load may still be writing them. The
+    list is for an operator's retention job; this module never deletes.
+    """
+    latest = latest_version(spark, folder)
+    if latest is None:
+        return []
+    newest = int(latest.rsplit(VERSION_PREFIX, 1)[1])
+    return [_path(folder, n) for n in _numbers(spark, folder) if n < newest]

@@ -168,3 +168,17 @@ def test_text_catalog_reads_the_same_lines_as_the_table(spark, scratch):
     metrics = jobs.run_weather_job(spark, job, tables.DEFAULT_RUN_TS, on_error="drop").first()
     expected = enrichment.new_york_temperature_extremes(spark, tables_dir).first()
     assert (metrics["min_temp"], metrics["max_temp"]) == (expected["min_temp"], expected["max_temp"])
+
+
+def test_stale_folders_are_listed_not_removed(spark, scratch):
+    store = os.path.join(scratch, "cells")
+    cell_store.create_cell_store(spark, store, cells_df(spark, [("A", "f", "q", "a1", 1)]))
+    run = cells_df(spark, [("A", "f", "q", "a2", 5)])
+    first = cell_store.append_cells(spark, store, run, 5)
+    cell_store.append_cells(spark, store, run, 5)
+    assert cell_store.stale_folders(spark, store) == [first]
+    jobs.compact_cell_store(spark, store)
+    stale = cell_store.stale_folders(spark, store)
+    assert stale == [os.path.join(store, "gen=00000")]
+    assert all(os.path.exists(p) for p in stale)
+    assert view_of(spark, store) == [("A", "f", "q", "a2", 5)]

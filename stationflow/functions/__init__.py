@@ -6,12 +6,16 @@ whole-stage code generation on the executors; none is a Python UDF.
 
 from stationflow.functions.calendar import days_in_month, is_calendar_date
 from stationflow.functions.formats import (
+    PLACE_COLUMN,
     coordinate_pair_text,
     date_text,
     float_text,
     observation_label,
+    observation_label_from_station_label,
     row_key,
+    row_key_from_place,
     station_label,
+    station_label_from_place,
     zero_padded,
 )
 from stationflow.functions.text import (
@@ -24,6 +28,7 @@ from stationflow.functions.text import (
 )
 
 __all__ = [
+    "PLACE_COLUMN",
     "DECIMAL_PATTERN",
     "FLOAT_LITERAL_PATTERN",
     "coordinate_pair_text",
@@ -34,9 +39,12 @@ __all__ = [
     "is_decimal",
     "is_float_literal",
     "observation_label",
+    "observation_label_from_station_label",
     "row_key",
+    "row_key_from_place",
     "split_fields",
     "station_label",
+    "station_label_from_place",
     "strip_ends",
     "zero_padded",
 ]

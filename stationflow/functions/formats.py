@@ -76,3 +76,26 @@ def zero_padded(value: Column, width: int) -> Column:
 def date_text(year: Column, month: Column, day: Column) -> Column:
     """``yyyy-mm-dd`` of integer date parts, as ``%04d-%02d-%02d`` prints them."""
     return F.concat(zero_padded(year, 4), F.lit("-"), zero_padded(month, 2), F.lit("-"), zero_padded(day, 2))
+
+
+# Name of the precomputed ``lat|lon`` text that a station lookup can carry (see ``with_place``).
+PLACE_COLUMN = "place"
+
+
+def row_key_from_place(place: Column, year: Column, month: Column, day: Column) -> Column:
+    """:func:`row_key` from a precomputed ``lat|lon`` text; only the date is formatted per row."""
+    return F.concat(place, F.lit("|"), date_text(year, month, day))
+
+
+def station_label_from_place(name: Column, place: Column) -> Column:
+    """:func:`station_label` from a precomputed ``lat|lon`` text (a missing name prints as ``null``)."""
+    return F.concat(F.coalesce(name, F.lit("null")), F.lit(": "), place)
+
+
+def observation_label_from_station_label(
+    year: Column, month: Column, day: Column, mean_temp: Column, label: Column
+) -> Column:
+    """:func:`observation_label` from an already formatted station label."""
+    return F.concat(
+        date_text(year, month, day), F.lit(": "), F.format_string("%.2f", mean_temp), F.lit(" @ "), label
+    )

@@ -15,7 +15,14 @@ import numpy as np
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from stationflow.functions import float_text, is_calendar_date, is_decimal, row_key
+from stationflow.functions import (
+    PLACE_COLUMN,
+    float_text,
+    is_calendar_date,
+    is_decimal,
+    row_key,
+    row_key_from_place,
+)
 from stationflow.operators.dedupe import one_per_key
 
 CELL_KEY = ("row_key", "family", "qualifier")
@@ -27,10 +34,17 @@ WEATHER_FAMILY, MEAN_TEMP_QUALIFIER = "weather", "mean_temp"
 
 
 def with_row_key(enriched: DataFrame) -> DataFrame:
-    """Add ``row_key``: place, then date, in the cell table's text form."""
-    return enriched.withColumn(
-        "row_key", row_key(F.col("lat"), F.col("lon"), F.col("year"), F.col("month"), F.col("day"))
-    )
+    """Add ``row_key``: place, then date, in the cell table's text form.
+
+    Rows that carry the station's precomputed ``place`` text (from
+    ``enrich(..., place=True)``) reuse it; otherwise both coordinates are
+    formatted per row.
+    """
+    if PLACE_COLUMN in enriched.columns:
+        key = row_key_from_place(F.col(PLACE_COLUMN), F.col("year"), F.col("month"), F.col("day"))
+    else:
+        key = row_key(F.col("lat"), F.col("lon"), F.col("year"), F.col("month"), F.col("day"))
+    return enriched.withColumn("row_key", key)
 
 
 def to_cells(keyed: DataFrame, ts: int) -> DataFrame:

@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from stationflow.functions import PLACE_COLUMN, coordinate_pair_text
 from stationflow.operators.dedupe import one_per_key
 from stationflow.operators.joins import lookup_join
 from stationflow.operators.stations import parse_stations
@@ -51,10 +52,27 @@ def lookup_size_bound(lines: DataFrame) -> int:
     return int(total or 0)
 
 
-def enrich(obs: DataFrame, lookup: DataFrame, **join_options) -> DataFrame:
-    """Typed observations with their station's name, lat and lon; unknown ids are left out."""
-    joined = lookup_join(obs, lookup.select("station_id", "name", "lat", "lon"), "station_id", "inner", **join_options)
-    return joined.select(*ENRICHED_COLUMNS)
+def with_place(lookup: DataFrame) -> DataFrame:
+    """Add each station's ``place``, its ``lat|lon`` text in row-key form, formatted once per station.
+
+    Formatting two floats costs microseconds per call; done on the lookup it
+    happens once per station instead of once per reading, and every reading
+    that takes the station's coordinates takes the text with them.
+    """
+    return lookup.withColumn(PLACE_COLUMN, coordinate_pair_text(F.col("lat"), F.col("lon")))
+
+
+def enrich(obs: DataFrame, lookup: DataFrame, place: bool = False, **join_options) -> DataFrame:
+    """Typed observations with their station's name, lat and lon; unknown ids are left out.
+
+    With ``place``, the rows also carry the station's precomputed ``place``
+    text (see :func:`with_place`), which row keys and labels then reuse.
+    """
+    side = lookup.select("station_id", "name", "lat", "lon")
+    if place:
+        side = with_place(side)
+    joined = lookup_join(obs, side, "station_id", "inner", **join_options)
+    return joined.select(*ENRICHED_COLUMNS, *([PLACE_COLUMN] if place else []))
 
 
 def unmatched_observations(obs: DataFrame, lookup: DataFrame, **join_options) -> DataFrame:

@@ -6,7 +6,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stationflow import schemas
-from stationflow.functions import observation_label, station_label
+from stationflow.functions import (
+    PLACE_COLUMN,
+    observation_label,
+    observation_label_from_station_label,
+    station_label,
+    station_label_from_place,
+)
 from stationflow.operators.cells import cells_for_store, with_row_key
 
 
@@ -28,12 +34,25 @@ def to_report(enriched: DataFrame) -> DataFrame:
 
 
 def with_station_label(stations: DataFrame) -> DataFrame:
-    """Add ``station_label`` = ``name: lat|lon`` with the coordinates in row-key form."""
-    return stations.withColumn("station_label", station_label(F.col("name"), F.col("lat"), F.col("lon")))
+    """Add ``station_label`` = ``name: lat|lon`` with the coordinates in row-key form.
+
+    Reuses a precomputed ``place`` text when the rows carry one.
+    """
+    if PLACE_COLUMN in stations.columns:
+        label = station_label_from_place(F.col("name"), F.col(PLACE_COLUMN))
+    else:
+        label = station_label(F.col("name"), F.col("lat"), F.col("lon"))
+    return stations.withColumn("station_label", label)
 
 
 def with_labels(enriched: DataFrame) -> DataFrame:
     """Add ``station_label`` and ``label`` = ``yyyy-mm-dd: t.tt @ station label``."""
+    if PLACE_COLUMN in enriched.columns:
+        labelled = with_station_label(enriched)
+        label = observation_label_from_station_label(
+            F.col("year"), F.col("month"), F.col("day"), F.col("mean_temp"), F.col("station_label")
+        )
+        return labelled.withColumn("label", label)
     return with_station_label(enriched).withColumn(
         "label",
         observation_label(

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from stationflow.functions import PLACE_COLUMN
 from stationflow.operators import cells as cell_ops
 from stationflow.operators import enrichment as ops
 from stationflow.operators import geo
@@ -222,27 +223,27 @@ def approx_box_temperature_quantiles(spark: SparkSession, tables_dir: str) -> Da
 
 def observation_row_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Enriched readings with their cell-table row key."""
-    return cell_ops.with_row_key(tables.enriched(spark, tables_dir))
+    return cell_ops.with_row_key(tables.enriched(spark, tables_dir, place=True)).drop(PLACE_COLUMN)
 
 
 def row_key_collisions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Row keys shared by several enriched readings."""
-    return cell_ops.row_key_collisions(cell_ops.with_row_key(tables.enriched(spark, tables_dir)))
+    return cell_ops.row_key_collisions(cell_ops.with_row_key(tables.enriched(spark, tables_dir, place=True)))
 
 
 def approx_distinct_row_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Sketch estimate of the distinct row keys a run writes."""
-    return cell_ops.approx_distinct_row_keys(cell_ops.with_row_key(tables.enriched(spark, tables_dir)))
+    return cell_ops.approx_distinct_row_keys(cell_ops.with_row_key(tables.enriched(spark, tables_dir, place=True)))
 
 
 def observation_cells(spark: SparkSession, tables_dir: str, ts: int = tables.DEFAULT_RUN_TS) -> DataFrame:
     """Two cells per distinct row key, stamped with the run time ``ts``."""
-    return cell_ops.to_cells(cell_ops.with_row_key(tables.enriched(spark, tables_dir)), ts)
+    return cell_ops.to_cells(cell_ops.with_row_key(tables.enriched(spark, tables_dir, place=True)), ts)
 
 
 def observation_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Enriched readings with station and observation labels."""
-    return with_labels(tables.enriched(spark, tables_dir))
+    return with_labels(tables.enriched(spark, tables_dir, place=True)).drop(PLACE_COLUMN)
 
 
 def box_station_summary(spark: SparkSession, tables_dir: str) -> DataFrame:

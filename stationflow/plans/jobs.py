@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from stationflow import schemas
 from stationflow.operators import cells as cell_ops
-from stationflow.operators.enrichment import station_lookup
+from stationflow.operators.enrichment import station_lookup, with_place
 from stationflow.operators.geo import box_bounds
 from stationflow.operators.joins import lookup_join
 from stationflow.operators.observations import observation_validation, type_observations
@@ -135,7 +135,7 @@ def run_weather_job(
     raw = scan_observations(spark, job.observations)
     typed = quarantine_observations(spark, raw, job.quarantine, on_error)
 
-    marked = lookup_join(typed, lookup.withColumn("_known", F.lit(True)), "station_id", "left")
+    marked = lookup_join(typed, with_place(lookup).withColumn("_known", F.lit(True)), "station_id", "left")
     known = F.coalesce(F.col("_known"), F.lit(False))
     lat_lo, lat_hi, lon_lo, lon_hi = box_bounds()
     lat, lon = F.col("lat"), F.col("lon")

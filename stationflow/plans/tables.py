@@ -59,10 +59,12 @@ def lookup_bound(spark: SparkSession, tables_dir: str) -> int:
     return lookup_size_bound(lines(spark, tables_dir))
 
 
-def enriched(spark: SparkSession, tables_dir: str) -> DataFrame:
+def enriched(spark: SparkSession, tables_dir: str, place: bool = False) -> DataFrame:
+    """Enriched readings; with ``place`` they also carry the station's precomputed ``lat|lon`` text."""
     return enrich(
         typed_observations(spark, tables_dir),
         lookup(spark, tables_dir),
+        place=place,
         size_bound=lookup_bound(spark, tables_dir),
     )
 

@@ -25,6 +25,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from stationflow import schemas
 from stationflow.operators import cells as cell_ops
+from stationflow.operators.enrichment import with_place
 from stationflow.operators.geo import filter_box
 from stationflow.operators.joins import DEFAULT_MAX_BROADCAST_BYTES, estimated_bytes, lookup_join
 from stationflow.operators.observations import observation_validation, type_observations
@@ -88,8 +89,10 @@ class FixedLookup:
         self.size = estimated_bytes(self.table)
         self.max_broadcast_bytes = max_broadcast_bytes
 
-    def join(self, facts: DataFrame, how: str = "inner", columns=None) -> DataFrame:
+    def join(self, facts: DataFrame, how: str = "inner", columns=None, place: bool = False) -> DataFrame:
         side = self.table.select(*columns) if columns else self.table
+        if place:
+            side = with_place(side)
         if facts.isStreaming:
             # A stream-static join inside the streaming plan: no sampling action is possible here.
             small = self.size <= self.max_broadcast_bytes
@@ -215,7 +218,7 @@ def cell_upsert_stream(
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         typed = type_observations(batch, on_error="drop")
-        keyed = cell_ops.with_row_key(stations.join(typed))
+        keyed = cell_ops.with_row_key(stations.join(typed, place=True))
         ts = base + int(batch_id)
         cell_store.append_cells(spark, store, cell_ops.cells_for_store(keyed, ts), ts, range_partitioned=True)
 

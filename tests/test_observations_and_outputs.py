@@ -147,3 +147,18 @@ def test_station_year_coverage_counts_real_days_once(spark):
     got = {(r["station_id"], r["year"]): (r["readings"], r["days"], r["coverage"])
            for r in observations.station_year_coverage(df).collect()}
     assert got == {("a", 2004): (3, 1, 1 / 366), ("a", 2005): (1, 1, 1 / 365), ("b", 1900): (1, 0, 0.0)}
+
+
+def test_precomputed_place_gives_the_same_keys_and_labels(spark):
+    rows = [
+        ("a", 2015, 9, 28, 23.456, "testStation", 23.456789, -42.101234),
+        ("b", 2004, 2, 29, 5.0, "n", 0.03125, -0.00001),
+        ("c", -5, 123, 7, -0.125, "neg", -0.0, 179.99995),
+        ("d", 1999, 1, 1, 1e-4, "odd", float("nan"), float("inf")),
+        ("e", 10000, 1, 1, 12345678.0, "big", 1e20, -1e-30),
+    ]
+    df = spark.createDataFrame(rows, ENRICHED)
+    with_place = enrichment.with_place(df)
+    plain = sorted(tuple(r) for r in with_labels(cell_ops.with_row_key(df)).select("station_id", "row_key", "station_label", "label").collect())
+    fast = sorted(tuple(r) for r in with_labels(cell_ops.with_row_key(with_place)).select("station_id", "row_key", "station_label", "label").collect())
+    assert fast == plain

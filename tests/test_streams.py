@@ -159,3 +159,16 @@ def test_streams_use_the_salted_join_above_the_broadcast_limit(spark, scratch):
         unmatched_observations(typed, lookup)
     )
     assert rows(pipelines.read_batches(spark, report, schemas.REPORT)) == rows(to_report(enrich(typed, lookup)))
+
+
+def test_extremes_stream_resumes_from_its_state_after_a_restart(spark, scratch):
+    _, raw, lookup = setup(spark, scratch)
+    landing = os.path.join(scratch, "landing")
+    moves = as_delivery_files(raw, os.path.join(scratch, "staging"), landing, 2, ".parquet", lambda d, f: d.write.parquet(f))
+    table, ck = os.path.join(scratch, "extremes"), os.path.join(scratch, "ck")
+    for move in moves:
+        os.rename(*move)
+        pipelines.extremes_stream(readings(spark, landing), lookup, table, ck).awaitTermination()
+    expected = temperature_extremes(filter_box(enrich(type_observations(raw, on_error="drop"), lookup))).first()
+    assert tuple(pipelines.current_extremes(spark, table).first()) == tuple(expected)
+    assert len(pipelines.extremes_snapshots(spark, table)) == 2

@@ -23,7 +23,7 @@ def _readings(spark: SparkSession, tables_dir: str) -> DataFrame:
     return stream_observations(spark, tables_dir, pattern=f"{tables.DAILY_WEATHER}.parquet")
 
 
-def _lookup(spark: SparkSession, tables_dir: str, work: str) -> DataFrame:
+def _lookup(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The station lookup; the stream stores it at its first start, so it stays fixed for the run."""
     return tables.lookup(spark, tables_dir)
 
@@ -33,7 +33,7 @@ def enrichment_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     work = paths.new_run_dir(spark, "enrichment-stream")
     query = pipelines.enrichment_stream(
         _readings(spark, tables_dir),
-        _lookup(spark, tables_dir, work),
+        _lookup(spark, tables_dir),
         f"{work}/report",
         f"{work}/quarantine",
         f"{work}/checkpoint",
@@ -46,7 +46,7 @@ def unmatched_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Readings without a known station, as reported by the stream."""
     work = paths.new_run_dir(spark, "unmatched-stream")
     query = pipelines.unmatched_stream(
-        _readings(spark, tables_dir), _lookup(spark, tables_dir, work), f"{work}/unmatched", f"{work}/checkpoint"
+        _readings(spark, tables_dir), _lookup(spark, tables_dir), f"{work}/unmatched", f"{work}/checkpoint"
     )
     query.awaitTermination()
     return pipelines.read_batches(spark, f"{work}/unmatched", schemas.OBSERVATIONS)
@@ -56,7 +56,7 @@ def extremes_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The New York box extremes after the last batch of the stream."""
     work = paths.new_run_dir(spark, "extremes-stream")
     query = pipelines.extremes_stream(
-        _readings(spark, tables_dir), _lookup(spark, tables_dir, work), f"{work}/extremes", f"{work}/checkpoint"
+        _readings(spark, tables_dir), _lookup(spark, tables_dir), f"{work}/extremes", f"{work}/checkpoint"
     )
     query.awaitTermination()
     return pipelines.current_extremes(spark, f"{work}/extremes")

@@ -24,7 +24,7 @@ def data_dir(name: str) -> str:
 @pytest.fixture(scope="session")
 def spark():
     builder = (
-        SparkSession.builder.master("local[4]")
+        SparkSession.builder.master("local[*]")
         .appName("stationflow-tests")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.ui.enabled", "false")

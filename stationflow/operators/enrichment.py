@@ -34,20 +34,22 @@ def station_lookup_from_lines(lines: DataFrame) -> DataFrame:
     return station_lookup(parse_stations(lines))
 
 
-# Bytes a parsed record can add to its line's text: two floats, a row header and string length words.
-_RECORD_OVERHEAD_BYTES = 64
+# Per-line allowance for a record's fixed-width part in a broadcast hash relation: row header and null bits,
+# two float slots, string offsets, the separately stored key row and the hash map's entry pointers.
+_RECORD_OVERHEAD_BYTES = 160
 
 
 def lookup_size_bound(lines: DataFrame) -> int:
-    """Upper bound on the in-memory size of the lookup built from ``lines``, in one narrow pass.
+    """Upper bound on the broadcast size of the lookup built from ``lines``, in one narrow pass.
 
-    A record's id and name are disjoint pieces of its line, and there is at
-    most one record per line, so the catalog's text plus a fixed overhead
-    per line bounds the lookup. Computing it needs no parsing and no
-    shuffle, and the lookup itself is then computed only once, for the join.
+    There is at most one record per line, and a record's id and name are
+    disjoint pieces of its line. A broadcast hash relation stores the key
+    again beside the row, so each line is counted twice, plus a fixed
+    per-line allowance. Computing it needs no parsing and no shuffle, and
+    the lookup itself is then computed only once, for the join.
     """
     total = lines.agg(
-        (F.sum(F.octet_length("value")) + F.count(F.lit(1)) * F.lit(_RECORD_OVERHEAD_BYTES)).alias("bytes")
+        (F.sum(F.octet_length("value")) * F.lit(2) + F.count(F.lit(1)) * F.lit(_RECORD_OVERHEAD_BYTES)).alias("bytes")
     ).first()["bytes"]
     return int(total or 0)
 

@@ -26,20 +26,21 @@ DEFAULT_SAMPLE_FRACTION = 0.01
 # Buckets a hot key's fact rows are spread over.
 DEFAULT_SALT_BUCKETS = 64
 
-_ROW_OVERHEAD_BYTES = 16
+_ROW_OVERHEAD_BYTES = 64
 _SALT = "_salt"
 
 
 def estimated_bytes(df: DataFrame) -> int:
-    """Upper-bound estimate of a DataFrame's in-memory size, by one aggregate pass.
+    """Upper-bound estimate of a DataFrame's size as a broadcast hash relation, by one aggregate pass.
 
-    Strings count their UTF-8 bytes plus a length word; every other field
-    counts its fixed width (8 bytes at most for the types used here).
+    Strings count their UTF-8 bytes twice (the key is stored again beside
+    the row) plus padding; every other field counts its 8-byte slot; each
+    row adds a fixed allowance for its header and the hash map's entry.
     """
     parts: list[Column] = [F.lit(_ROW_OVERHEAD_BYTES)]
     for field in df.schema.fields:
         if isinstance(field.dataType, (T.StringType, T.BinaryType)):
-            parts.append(F.coalesce(F.octet_length(F.col(field.name)), F.lit(0)) + F.lit(8))
+            parts.append(F.coalesce(F.octet_length(F.col(field.name)), F.lit(0)) * F.lit(2) + F.lit(16))
         else:
             parts.append(F.lit(8))
     row_bytes = parts[0]

@@ -6,11 +6,13 @@ samples; classes that agree on all samples of a band are candidates. The
 samples are also folded into an odd sketch, a bitmap of parities: the number
 of differing bits between two sketches estimates how many samples differ, and
 so the similarity, most precisely where it is high. Pairs that pass are
-confirmed on their full shingle sets.
+confirmed on their full shingle sets. A second parity bitmap, of the shingles
+themselves, rules pairs out for certain: it never differs in more bits than
+the sets differ in shingles.
 
 Pairs are not formed within whole groups. First every class is compared with
-one class of its band only, which joins most groups. Then only classes that
-are still in different groups are compared with each other.
+the most central class of its bands only, which joins most groups. Then only
+classes that are still in different groups are compared with each other.
 """
 
 from __future__ import annotations
@@ -28,6 +30,7 @@ from stationflow.llm.frames import map_batches, stored
 
 BANDS, ROWS = 30, 5  # similarity 0.8 shares no band once in 150,000 pairs
 _SKETCH_BITS = 512
+_PARITY_BITS = 1024
 # Sketches this similar are confirmed: 0.8 less five standard errors of the estimate.
 _SLACK = 0.19
 _CACHED_WORDS = 200_000
@@ -92,6 +95,12 @@ def odd_sketch(samples: np.ndarray) -> np.ndarray:
     return np.packbits(flips.astype(np.uint8)).view(np.int64)
 
 
+def set_parity(shingle_hashes: np.ndarray) -> np.ndarray:
+    """Parity bitmap of the shingles themselves, as 64-bit words."""
+    flips = np.bincount((shingle_hashes >> np.uint64(54)).astype(np.int64), minlength=_PARITY_BITS) & 1
+    return np.packbits(flips.astype(np.uint8)).view(np.int64)
+
+
 def most_differing_bits(similarity: float) -> int:
     """Differing sketch bits expected at ``similarity``: each of the differing samples flips a bit on either side."""
     flips = 2 * BANDS * ROWS * (1 - similarity)
@@ -109,7 +118,7 @@ def _sign(ids, texts, size):
             len(found),
             hashlib.blake2b(found.tobytes(), digest_size=16).digest() if len(found) else None,
             band_keys(samples) if len(found) else [],
-            odd_sketch(samples) if len(found) else [],
+            np.concatenate([odd_sketch(samples), set_parity(found)]) if len(found) else [],
         )
         for column, value in zip(out, row):
             column.append(value)
@@ -121,10 +130,20 @@ def _full_sets(ids, texts, size):
     return ids, [shingles(text or "", size, hashes).view(np.int64) for text in texts]
 
 
+def _differing_bits(a: str, b: str, first: int, bits: int) -> Column:
+    words = range(first, first + bits // 64)
+    return sum((F.bit_count(F.col(f"{a}.sketch")[i].bitwiseXOR(F.col(f"{b}.sketch")[i])) for i in words), F.lit(0))
+
+
 def _similar_sketches(a: str, b: str, similarity: float) -> Column:
-    differing = sum((F.bit_count(F.col(f"{a}.sketch")[i].bitwiseXOR(F.col(f"{b}.sketch")[i])) for i in range(_SKETCH_BITS // 64)), F.lit(0))
-    sizes = F.least(f"{a}.n", f"{b}.n") >= F.greatest(f"{a}.n", f"{b}.n") * similarity
-    return sizes & (differing <= most_differing_bits(similarity - _SLACK))
+    """Whether sizes, set parities and odd sketches leave it possible that two classes are similar enough."""
+    small, large = F.least(f"{a}.n", f"{b}.n"), F.greatest(f"{a}.n", f"{b}.n")
+    most_apart = (small + large) * ((1 - similarity) / (1 + similarity)) + 1e-6
+    return (
+        (small >= large * similarity)
+        & (_differing_bits(a, b, _SKETCH_BITS // 64, _PARITY_BITS) <= most_apart)
+        & (_differing_bits(a, b, 0, _SKETCH_BITS) <= most_differing_bits(similarity - _SLACK))
+    )
 
 
 def group_near_duplicates(
@@ -165,7 +184,7 @@ def group_near_duplicates(
         "shingle-classes",
     )
     keyed = of_class.select(F.explode("keys").alias("key"), "id")
-    shared = keyed.groupBy("key").agg(F.min("id").alias("first"), F.max("id").alias("last")).where("first < last").select("key", "first")
+    shared = keyed.groupBy("key").agg(F.count(F.lit(1)).alias("size")).where("size > 1")
     members = stored(keyed.join(shared, "key"), "shared-bands")
     candidates = members.select("id").distinct()
     sketches = stored(of_class.select("id", "n", "sketch").join(candidates, "id"), "candidate-sketches")
@@ -188,16 +207,18 @@ def group_near_duplicates(
             .select("a", "b")
         )
 
-    # First every class meets the smallest id of its bands, and keeps one that looks similar.
-    met = members.where("id > first").select("id", "first").distinct()
+    # First every class meets the most central class of its bands, and keeps the most central that looks similar.
+    centrality = members.groupBy("id").agg(F.sum("size").alias("weight"))
+    centres = members.join(centrality, "id").groupBy("key").agg(F.max(F.struct("weight", F.negative("id").alias("id"))).alias("centre"))
+    met = members.join(centres, "key").select("id", (-F.col("centre.id")).alias("b"), "centre.weight").where("id != b").distinct()
     first_links = stored(
         confirmed(
             met.join(sketches.alias("a"), "id")
-            .join(sketches.withColumnRenamed("id", "first").alias("b"), "first")
+            .join(sketches.withColumnRenamed("id", "b").alias("b"), "b")
             .where(_similar_sketches("a", "b", similarity))
             .groupBy("id")
-            .agg(F.min("first").alias("b"))
-            .select(F.col("id").alias("a"), "b")
+            .agg(F.max(F.struct("weight", F.negative("b").alias("b"))).alias("centre"))
+            .select(F.col("id").alias("a"), (-F.col("centre.b")).alias("b"))
         ),
         "first-links",
     )
@@ -207,8 +228,9 @@ def group_near_duplicates(
     grouped = members.join(groups.withColumnRenamed("node", "id"), "id", "left").withColumn("component", F.coalesce("component", "id"))
     open_keys = grouped.groupBy("key").agg(F.min("component").alias("main"), F.max("component").alias("other")).where("main < other").select("key", "main")
     apart = stored(grouped.join(open_keys, "key").join(sketches, "id"), "open-bands")
-    more_links = confirmed(
-        apart.where("component > main").alias("a")
+    open_pairs = (
+        apart.where("component > main")
+        .alias("a")
         .join(
             apart.alias("b"),
             (F.col("a.key") == F.col("b.key")) & (F.col("a.component") > F.col("b.component")) & _similar_sketches("a", "b", similarity),
@@ -216,6 +238,7 @@ def group_near_duplicates(
         .select(F.col("a.id").alias("a"), F.col("b.id").alias("b"))
         .distinct()
     )
+    more_links = confirmed(stored(open_pairs, "open-pairs"))
     components = connected_components(first_links.unionByName(more_links))
 
     named = of_class.select("set_id", F.col("id").alias("node")).join(components, "node", "left").select("set_id", F.coalesce("component", "node").alias("component"))

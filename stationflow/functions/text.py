@@ -5,15 +5,17 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# The patterns end with \z, since $ also matches before a final line terminator.
+
 # A number as the catalog writes it: optional sign, digits with an optional
 # decimal point, optional exponent. The exact spellings NaN and Infinity are
 # numbers too; lower-case nan, inf and N/A are not.
-FLOAT_LITERAL_PATTERN = r"^[+-]?(NaN|Infinity|([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?)$"
+FLOAT_LITERAL_PATTERN = r"^[+-]?(NaN|Infinity|([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?)\z"
 
 # A plain decimal number as stored in cell values: optional sign, digits with
 # an optional decimal point and an optional exponent (the exponent form is how
 # very small or very large single-precision values print).
-DECIMAL_PATTERN = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+DECIMAL_PATTERN = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 
 
 def split_fields(line: Column) -> Column:
@@ -23,7 +25,7 @@ def split_fields(line: Column) -> Column:
     off first; the field count then matches a plain comma split that discards
     them (``a,b,,`` has two fields).
     """
-    return F.split(F.regexp_replace(line, ",+$", ""), ",")
+    return F.split(F.regexp_replace(line, r",+\z", ""), ",")
 
 
 def strip_ends(text: Column) -> Column:

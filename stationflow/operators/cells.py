@@ -26,6 +26,8 @@ from stationflow.functions import (
 from stationflow.operators.dedupe import one_per_key
 
 CELL_KEY = ("row_key", "family", "qualifier")
+# Marks versions that a run wrote since the last compaction, where a store reports them.
+FROM_RUN = "from_run"
 CELL_COLUMNS = ("row_key", "family", "qualifier", "value", "ts")
 
 # The two cells every written row has.
@@ -76,22 +78,23 @@ def to_cells(keyed: DataFrame, ts: int) -> DataFrame:
 
 
 def cells_for_store(keyed: DataFrame, ts: int) -> DataFrame:
-    """:func:`to_cells` laid out for the cell store, with a single shuffle.
+    """:func:`to_cells` range-partitioned by ``row_key``, as the cell store writes them.
 
-    The rows are range-partitioned by ``row_key`` once; the one-observation-
-    per-key aggregate reuses that partitioning instead of hashing again, and
-    the store writes each range as sorted files.
+    Observations are first reduced to one per key, partially in each task, so
+    a key with very many of them ships few rows; only the reduced rows are
+    sampled for the ranges and shuffled again.
     """
-    return to_cells(keyed.repartitionByRange(F.col("row_key")), ts)
+    return to_cells(keyed, ts).repartitionByRange(F.col("row_key"))
 
 
 def current_view(versions: DataFrame) -> DataFrame:
-    """Newest version of each cell.
+    """Newest version of each cell; at equal ``ts`` a row marked ``from_run`` wins, then the greater value.
 
     ``max(struct(ts, value))`` per cell, aggregated partially before the
     shuffle, so a cell with many versions ships one row per task.
     """
-    best = F.max(F.struct(F.col("ts"), F.col("value"))).alias("_v")
+    ties = [FROM_RUN] if FROM_RUN in versions.columns else []
+    best = F.max(F.struct("ts", *ties, "value")).alias("_v")
     return versions.groupBy(*CELL_KEY).agg(best).select(*CELL_KEY, "_v.value", "_v.ts")
 
 
@@ -105,11 +108,11 @@ def view_as_of(versions: DataFrame, as_of: int) -> DataFrame:
 
 def merge_versions(stored: DataFrame, new_cells: DataFrame) -> DataFrame:
     """Visible view of ``stored`` plus ``new_cells``; at equal ``ts`` the new cell wins."""
-    tagged = stored.select(*CELL_COLUMNS).withColumn("_new", F.lit(0)).unionByName(
-        new_cells.select(*CELL_COLUMNS).withColumn("_new", F.lit(1))
+    return current_view(
+        stored.select(*CELL_COLUMNS)
+        .withColumn(FROM_RUN, F.lit(False))
+        .unionByName(new_cells.select(*CELL_COLUMNS).withColumn(FROM_RUN, F.lit(True)))
     )
-    best = F.max(F.struct(F.col("ts"), F.col("_new"), F.col("value"))).alias("_v")
-    return tagged.groupBy(*CELL_KEY).agg(best).select(*CELL_KEY, "_v.value", "_v.ts")
 
 
 def superseded_versions(versions: DataFrame) -> DataFrame:

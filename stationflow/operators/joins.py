@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 # Largest estimated lookup size (bytes) that is broadcast to every executor.
-DEFAULT_MAX_BROADCAST_BYTES = 128 * 1024 * 1024
+DEFAULT_MAX_BROADCAST_BYTES = 1024 * 1024 * 1024
 # A key is hot when it holds at least this share of the sampled fact rows.
 DEFAULT_HOT_SHARE = 0.01
 # Fraction of fact rows sampled to find hot keys.
@@ -62,19 +62,19 @@ def hot_keys(
     At most ``1 / share`` keys can qualify, so the list brought to the
     driver is bounded no matter how large the input is.
     """
-    sample = facts.select(key).sample(fraction=fraction, seed=seed)
-    counted = sample.groupBy(key).agg(F.count(F.lit(1)).alias("n"))
-    total = counted.agg(F.sum("n")).first()[0] or 0
-    if total == 0:
-        return []
     limit = int(1 / share) + 1
+    # A rollup counts every key and the whole sample in one pass; the whole comes first.
     rows = (
-        counted.where(F.col("n") >= F.lit(share * total))
+        facts.select(key)
+        .sample(fraction=fraction, seed=seed)
+        .rollup(key)
+        .agg(F.count(F.lit(1)).alias("n"), F.grouping_id().alias("whole"))
         .orderBy(F.col("n").desc())
-        .limit(limit)
+        .limit(limit + 2)
         .collect()
     )
-    return [r[key] for r in rows if r[key] is not None]
+    total = max((r["n"] for r in rows if r["whole"]), default=0)
+    return [r[key] for r in rows if not r["whole"] and r[key] is not None and r["n"] >= share * total]
 
 
 def salted_join(
@@ -89,13 +89,11 @@ def salted_join(
 
     A fact row of a hot key takes a salt from a hash of its own values, so
     reruns place it in the same bucket; the lookup rows of hot keys are
-    copied once per bucket. Cold keys keep salt 0 and join as usual.
+    copied once per bucket. Cold keys keep salt 0 and join as usual. Fact rows
+    without a key match nothing and are spread too.
     """
-    hot = list(hot)
-    if not hot:
-        return facts.join(lookup, key, how)
-    is_hot = F.col(key).isin(hot)
-    fact_salt = F.when(is_hot, F.pmod(F.xxhash64(*[F.col(c) for c in facts.columns]), F.lit(buckets))).otherwise(
+    is_hot = F.col(key).isin(list(hot))
+    fact_salt = F.when(F.col(key).isNull() | is_hot, F.pmod(F.xxhash64(*[F.col(c) for c in facts.columns]), F.lit(buckets))).otherwise(
         F.lit(0)
     )
     lookup_salts = F.when(is_hot, F.sequence(F.lit(0), F.lit(buckets - 1))).otherwise(F.array(F.lit(0)))
@@ -119,10 +117,10 @@ def lookup_join(
     Broadcasts the lookup when its size is within ``max_broadcast_bytes``;
     otherwise salts the hot keys (given, or found by :func:`hot_keys`) and
     shuffles both sides. The size is ``size_bound`` when the caller has a
-    proven upper bound (such as the raw input the lookup is derived from),
-    and is measured with :func:`estimated_bytes` otherwise.
+    proven upper bound (such as the raw input the lookup is derived from)
+    within the limit, and is measured with :func:`estimated_bytes` otherwise.
     """
-    size = size_bound if size_bound is not None else estimated_bytes(lookup)
+    size = size_bound if size_bound is not None and size_bound <= max_broadcast_bytes else estimated_bytes(lookup)
     if size <= max_broadcast_bytes:
         return facts.join(F.broadcast(lookup), key, how)
     if hot is None:

@@ -187,12 +187,12 @@ def observation_reconciliation(spark: SparkSession, tables_dir: str) -> DataFram
 
 def filter_new_york_box(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Enriched readings strictly inside the default New York box."""
-    return geo.filter_box(tables.enriched(spark, tables_dir))
+    return tables.enriched_in_box(spark, tables_dir)
 
 
 def new_york_temperature_extremes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Least and greatest daily mean temperature inside the New York box."""
-    return geo.temperature_extremes(geo.filter_box(tables.enriched(spark, tables_dir)))
+    return geo.temperature_extremes(tables.enriched_in_box(spark, tables_dir))
 
 
 def box_temperature_extremes(
@@ -203,22 +203,22 @@ def box_temperature_extremes(
     half_width: float = geo.DEFAULT_HALF_WIDTH,
 ) -> DataFrame:
     """Row count and extremes inside any square box."""
-    return geo.box_temperature_extremes(geo.filter_box(tables.enriched(spark, tables_dir), lat, lon, half_width))
+    return geo.box_temperature_extremes(tables.enriched_in_box(spark, tables_dir, lat=lat, lon=lon, half_width=half_width))
 
 
 def box_extremes_by_year(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per year: count and extremes inside the New York box."""
-    return geo.extremes_by_year(geo.filter_box(tables.enriched(spark, tables_dir)))
+    return geo.extremes_by_year(tables.enriched_in_box(spark, tables_dir))
 
 
 def extremes_witnesses(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every reading inside the box attaining the least or greatest mean temperature."""
-    return geo.extremes_witnesses(geo.filter_box(tables.enriched(spark, tables_dir)))
+    return geo.extremes_witnesses(tables.enriched_in_box(spark, tables_dir))
 
 
 def approx_box_temperature_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Approximate 5th, 50th and 95th percentiles of mean temperature inside the box."""
-    return geo.temperature_quantiles(geo.filter_box(tables.enriched(spark, tables_dir)))
+    return geo.temperature_quantiles(tables.enriched_in_box(spark, tables_dir))
 
 
 def observation_row_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -252,9 +252,9 @@ def box_station_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     Says which stations the box extremes come from and how much each
     contributes, since one busy station can dominate the box.
     """
-    return geo.station_summary(geo.filter_box(tables.enriched(spark, tables_dir)))
+    return geo.station_summary(tables.enriched_in_box(spark, tables_dir))
 
 
 def box_monthly_temperatures(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Monthly series of mean daily temperature inside the New York box."""
-    return geo.monthly_temperatures(geo.filter_box(tables.enriched(spark, tables_dir)))
+    return geo.monthly_temperatures(tables.enriched_in_box(spark, tables_dir))

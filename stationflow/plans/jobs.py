@@ -95,8 +95,8 @@ def upsert_cells(spark: SparkSession, store: str, keyed: DataFrame, ts: int) ->
     cells of this run win over stored ones.
     """
     cell_store.current_generation(spark, store)
-    run_path = cell_store.append_cells(spark, store, cell_ops.cells_for_store(keyed, ts), ts, range_partitioned=True)
-    return cell_ops.merge_versions(cell_store.read_cell_versions(spark, store), spark.read.parquet(run_path))
+    cell_store.append_cells(spark, store, cell_ops.cells_for_store(keyed, ts), ts, range_partitioned=True)
+    return cell_ops.current_view(cell_store.read_cell_versions(spark, store))
 
 
 def compact_cell_store(spark: SparkSession, store: str) -> DataFrame:
@@ -107,7 +107,7 @@ def compact_cell_store(spark: SparkSession, store: str) -> DataFrame:
     """
     versions = cell_store.read_cell_versions(spark, store).repartitionByRange(F.col("row_key"))
     cell_store.compact_cells(spark, store, cell_ops.current_view(versions), range_partitioned=True)
-    return cell_store.read_cell_versions(spark, store)
+    return cell_store.read_cell_versions(spark, store).select(*schemas.CELLS.fieldNames())
 
 
 def run_weather_job(
@@ -189,6 +189,12 @@ def flat_report_load(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, report_path)
 
 
+def report_by_station_year(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per station name and year of the flat report: its rows and their mean temperature."""
+    report = to_report(tables.enriched(spark, tables_dir))
+    return report.groupBy("stationName", "year").agg(F.count(F.lit(1)).alias("observations"), F.avg("meanTemp").alias("meanTemp"))
+
+
 # Expected-result SQL of the jobs' returned tables (DuckDB, views named after the tables).
 STATION_CATALOG_INGEST_SQL = "WITH " + LINE_STATUS_CTES + "SELECT * FROM station_lookup"
 
@@ -201,3 +207,9 @@ SELECT name AS stationName, CAST(year AS BIGINT) AS year, CAST(month AS BIGINT)
 FROM enriched
 """
 )
+
+REPORT_BY_STATION_YEAR_SQL = (
+    "SELECT stationName, year, count(*) AS observations, avg(meanTemp) AS meanTemp FROM ("
+    + FLAT_REPORT_LOAD_SQL
+    + ") GROUP BY stationName, year"
+)

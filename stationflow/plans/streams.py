@@ -1,6 +1,6 @@
 """Streaming queries over a tables folder, drained once and read back.
 
-Each query treats the table file as the landing folder's only delivery,
+Each query treats the files of a table as deliveries,
 runs its stream until everything available is processed (an
 ``availableNow`` trigger), and returns the stream's output table. Outputs
 and checkpoints go to a fresh folder under the session's shared
@@ -20,7 +20,7 @@ from stationflow.streaming import pipelines
 
 
 def _readings(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return stream_observations(spark, tables_dir, pattern=f"{tables.DAILY_WEATHER}.parquet")
+    return stream_observations(spark, tables.stream_path(tables_dir, tables.DAILY_WEATHER))
 
 
 def _lookup(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -65,7 +65,7 @@ def extremes_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
 def station_lines_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Station records parsed by the catalog stream."""
     work = paths.new_run_dir(spark, "station-lines-stream")
-    lines = stream_station_lines(spark, tables_dir, pattern=f"{tables.STATION_LINES}.parquet", fmt="parquet")
+    lines = stream_station_lines(spark, tables.stream_path(tables_dir, tables.STATION_LINES), fmt="parquet")
     query = pipelines.station_lines_stream(lines, f"{work}/stations", f"{work}/rejected", f"{work}/checkpoint")
     query.awaitTermination()
     return pipelines.read_batches(spark, f"{work}/stations", schemas.STATIONS)

@@ -16,6 +16,7 @@ from stationflow.operators.enrichment import (
     station_lookup_from_lines,
     unmatched_observations,
 )
+from stationflow.operators.geo import filter_box
 from stationflow.operators.observations import type_observations
 from stationflow.sources.catalog import scan_station_lines
 from stationflow.sources.observations import scan_observations
@@ -32,6 +33,15 @@ def table_path(tables_dir: str, name: str) -> str:
     return f"{tables_dir.rstrip('/')}/{name}.parquet"
 
 
+def stream_path(tables_dir: str, name: str) -> str:
+    """A table as a pattern that matches only its own path.
+
+    A file stream needs a folder or a pattern; through a pattern it reads a
+    table that is one file and a table that is a folder of files alike.
+    """
+    return f"{tables_dir.rstrip('/')}/{name}.parque[t]"
+
+
 def lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     return scan_station_lines(spark, table_path(tables_dir, STATION_LINES), fmt="parquet")
 
@@ -69,6 +79,19 @@ def enriched(spark: SparkSession, tables_dir: str, place: bool = False) -> DataF
     )
 
 
+def enriched_in_box(spark: SparkSession, tables_dir: str, **box) -> DataFrame:
+    """Enriched readings of the stations strictly inside the box (New York's by default).
+
+    Stations are filtered after each id has its one record and before the
+    join, so the size that decides the join is that of the few stations left.
+    """
+    return enrich(
+        typed_observations(spark, tables_dir),
+        filter_box(lookup(spark, tables_dir), **box),
+        size_bound=lookup_bound(spark, tables_dir),
+    )
+
+
 def unmatched(spark: SparkSession, tables_dir: str) -> DataFrame:
     return unmatched_observations(
         typed_observations(spark, tables_dir),

@@ -29,6 +29,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stationflow import schemas
+from stationflow.operators.cells import FROM_RUN
 from stationflow.sources import paths, versions
 
 _GEN_PREFIX = "gen="
@@ -95,8 +96,31 @@ def version_folders(spark: SparkSession, store: str) -> list[str]:
 
 
 def read_cell_versions(spark: SparkSession, store: str) -> DataFrame:
-    """Every stored version of the current generation."""
-    return spark.read.schema(schemas.CELLS).parquet(*version_folders(spark, store))
+    """Every stored version of the current generation.
+
+    ``from_run`` marks those that a run wrote since the last compaction. At
+    equal ``ts`` they are newer than the compacted ones, and
+    :func:`stationflow.operators.cells.current_view` prefers them.
+    """
+    base, *runs = version_folders(spark, store)
+    stored = spark.read.schema(schemas.CELLS).parquet(base).withColumn(FROM_RUN, F.lit(False))
+    if not runs:
+        return stored
+    return stored.unionByName(spark.read.schema(schemas.CELLS).parquet(*runs).withColumn(FROM_RUN, F.lit(True)))
+
+
+def newest_ts(spark: SparkSession, store: str, known: dict[str, int]) -> int:
+    """The greatest version time stored so far; 0 for an empty store.
+
+    Run folders carry their time in their names, so only a generation's base
+    is scanned, once. ``known`` keeps its result between calls.
+    """
+    gen = current_generation(spark, store)
+    if gen not in known:
+        base = spark.read.schema(schemas.CELLS).parquet(versions.latest_version(spark, f"{gen}/{_BASE}"))
+        known[gen] = int(base.agg(F.max("ts")).first()[0] or 0)
+    runs = [int(name[len(_RUN_PREFIX) :]) for name in paths.child_dirs(spark, gen) if name.startswith(_RUN_PREFIX)]
+    return max(known[gen], *runs) if runs else known[gen]
 
 
 def append_cells(

@@ -8,36 +8,18 @@ from pyspark.sql import functions as F
 from stationflow import schemas
 
 
-def spread_small_scan(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
-    """Spread a scan that yields fewer tasks than the session has cores.
-
-    A Parquet file is split by row group, so a small table written as one
-    row group is read by a single task, and all narrow work after it (typing,
-    the broadcast join, key formatting) would run on one core. Such a scan is
-    spread round-robin over ``min_partitions`` (default: the session's
-    parallelism). A large input already has more splits than cores and is
-    returned unchanged, so no shuffle is added at scale.
-    """
-    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < target:
-        return df.repartition(target)
-    return df
-
-
-def scan_observations(spark: SparkSession, source: str, fmt: str = "parquet", spread: bool = True) -> DataFrame:
+def scan_observations(spark: SparkSession, source: str, fmt: str = "parquet") -> DataFrame:
     """Read the eight observation columns the job uses, by name, with no filter.
 
     ``source`` is a path (read with ``fmt``) or, with ``fmt='table'``, a
     catalog table name. Only the eight columns reach the scan's read schema,
-    and later filters are pushed into it by the optimizer. With ``spread``,
-    a scan with fewer splits than cores is spread (:func:`spread_small_scan`).
+    and later filters are pushed into it by the optimizer.
     """
     if fmt == "table":
         raw = spark.table(source)
     else:
         raw = spark.read.format(fmt).load(source)
-    selected = raw.select(*schemas.RAW_OBSERVATION_COLUMNS)
-    return spread_small_scan(selected) if spread else selected
+    return raw.select(*schemas.RAW_OBSERVATION_COLUMNS)
 
 
 def stream_observations(
@@ -45,7 +27,8 @@ def stream_observations(
 ) -> DataFrame:
     """The eight observation columns as a stream of Parquet files arriving in ``folder``.
 
-    ``pattern`` selects the delivery files by name (a glob); each new file
+    ``folder`` may itself be a path pattern, and ``pattern`` selects the
+    delivery files by name (a glob); each new file
     is read once, in arrival order, and progress is kept by the query's
     checkpoint. ``max_files_per_trigger`` bounds the size of a micro-batch.
     """

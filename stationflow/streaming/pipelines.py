@@ -154,12 +154,12 @@ def extremes_stream(
 
     The running minimum and maximum live in the streaming state store
     (two values, whatever the input size), so a restart resumes from the
-    checkpoint without counting a reading twice.
+    checkpoint without counting a reading twice. Only the few stations in the
+    box are joined.
     """
-    stations = FixedLookup(lookup, checkpoint, max_broadcast_bytes)
+    stations = FixedLookup(filter_box(lookup), checkpoint, max_broadcast_bytes)
     typed = type_observations(readings, on_error="drop")
-    in_box = filter_box(stations.join(typed))
-    running = in_box.agg(
+    running = stations.join(typed).agg(
         F.min("mean_temp").cast("double").alias("min_temp"), F.max("mean_temp").cast("double").alias("max_temp")
     )
 
@@ -179,27 +179,27 @@ def extremes_snapshots(spark: SparkSession, extremes_table: str) -> list[tuple[i
 
 
 def current_extremes(spark: SparkSession, extremes_table: str) -> DataFrame:
-    """The latest published snapshot of :func:`extremes_stream` (one row)."""
-    snapshots = extremes_snapshots(spark, extremes_table)
-    if not snapshots:
-        return spark.createDataFrame([(None, None)], EXTREMES)
-    return snapshots[-1][1]
+    """The latest published snapshot of :func:`extremes_stream` (one row); only its own folder is opened."""
+    prefix = f"{BATCH_COLUMN}="
+    batches = sorted((int(n[len(prefix) :]) for n in paths.child_dirs(spark, extremes_table) if n.startswith(prefix)), reverse=True)
+    for batch_id in batches:
+        latest = versions.latest_version(spark, batch_path(extremes_table, batch_id))
+        if latest is not None:
+            return spark.read.schema(EXTREMES).parquet(latest)
+    return spark.createDataFrame([(None, None)], EXTREMES)
 
 
-def _run_ts_base(spark: SparkSession, store: str, checkpoint: str) -> int:
-    """First cell time of a stream, fixed at its first start and kept beside its checkpoint.
+def _batch_ts(spark: SparkSession, store: str, checkpoint: str, batch_id: int, known: dict[str, int]) -> int:
+    """Cell time of one micro-batch, above every stored time when the batch first runs.
 
-    It is above every stored version time, so the stream's cells are always
-    the newest; batch ``n`` writes at ``base + n``, and a replayed batch
-    reuses its time.
+    It is kept beside the checkpoint before any cell is written, so a
+    replayed batch reuses it.
     """
-    marker = f"{checkpoint}-run-ts"
-    if versions.latest_version(spark, marker) is not None:
-        return int(versions.read_latest(spark, marker).first()["base_ts"])
-    newest = cell_store.read_cell_versions(spark, store).agg(F.max("ts")).first()[0]
-    base = max(int(time.time() * 1000), int(newest or 0) + 1)
-    versions.write_version(spark.createDataFrame([(base,)], "base_ts long"), marker)
-    return base
+    marker = f"{checkpoint}-run-ts/{BATCH_COLUMN}={batch_id}"
+    if versions.latest_version(spark, marker) is None:
+        ts = max(int(time.time() * 1000), cell_store.newest_ts(spark, store, known) + 1)
+        versions.write_version(spark.createDataFrame([(ts,)], "ts long"), marker)
+    return int(versions.read_latest(spark, marker).first()["ts"])
 
 
 def cell_upsert_stream(
@@ -213,13 +213,13 @@ def cell_upsert_stream(
 ) -> StreamingQuery:
     """Merge cells of arriving enriched readings into the cell store, one run time per batch."""
     cell_store.current_generation(spark, store)
-    base = _run_ts_base(spark, store, checkpoint)
+    known_ts: dict[str, int] = {}
     stations = FixedLookup(lookup, checkpoint, max_broadcast_bytes)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         typed = type_observations(batch, on_error="drop")
         keyed = cell_ops.with_row_key(stations.join(typed, place=True))
-        ts = base + int(batch_id)
+        ts = _batch_ts(spark, store, checkpoint, int(batch_id), known_ts)
         cell_store.append_cells(spark, store, cell_ops.cells_for_store(keyed, ts), ts, range_partitioned=True)
 
     return _start(readings, checkpoint, handle, available_now)

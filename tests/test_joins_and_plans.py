@@ -84,6 +84,14 @@ def test_enrichment_broadcasts_the_lookup_and_prunes_the_scan(spark, capsys):
     assert "ReadSchema: struct<station_number:bigint,year:bigint,month:bigint,day:bigint,mean_temp:double>" in text
 
 
+def test_box_query_broadcasts_under_a_catalog_too_large_to_broadcast(spark, capsys, monkeypatch):
+    """Only the stations in the box decide the join, so the readings are never shuffled."""
+    monkeypatch.setattr(enrichment.tables, "lookup_bound", lambda *_: 1 << 40)
+    text = plan_text(enrichment.new_york_temperature_extremes(spark, data_dir("sf0.01")), capsys)
+    assert "BroadcastHashJoin" in text
+    assert "SortMergeJoin" not in text
+
+
 def test_cell_reads_push_prefix_range_and_time_into_the_scan(spark, capsys):
     tables_dir = data_dir("sf0.01")
     assert "StringStartsWith(row_key,+040.6990|-074.1720|)" in plan_text(cells.cells_for_place(spark, tables_dir), capsys)

@@ -33,10 +33,10 @@ def expected_status(line: str) -> str:
 # Pieces of made-up catalog lines, chosen to hit every rule and its edges.
 PIECES = st.sampled_from(
     ['"', '""', ",", ",,", "A", "Ü", " ", "0", "12", "+", "-", ".", "e", "E5", "NaN", "Infinity", "nan", "inf",
-     '"USAF', "N/A", "+40.699", "-074.172", "1O4"]
+     '"USAF', "N/A", "+40.699", "-074.172", "1O4", "\u0085", "\u2028"]
 )
 FIELD = st.lists(PIECES, max_size=4).map("".join)
-QUOTED_NUMBER = st.sampled_from(['"+40.699"', '"-074.172"', '"NaN"', '"1e3"', '".5"', '"1."', '"+"', '""', '"x"'])
+QUOTED_NUMBER = st.sampled_from(['"+40.699"', '"-074.172"', '"NaN"', '"1e3"', '".5"', '"1.5\u0085"', '"1.5\u2028"', '"1."', '"+"', '""', '"x"'])
 
 
 @st.composite

@@ -73,6 +73,18 @@ def test_new_cell_wins_at_equal_ts(spark):
     assert [r["value"] for r in cell_ops.merge_versions(stored, new).collect()] == ["aaa-new"]
 
 
+def test_new_cell_stays_visible_at_equal_ts(spark, scratch):
+    """The returned view, a later read and a compaction all show the repaired value."""
+    store = os.path.join(scratch, "cells")
+    cell_store.create_cell_store(spark, store, cells_df(spark, [("A", "location", "Station Name", "zzz-old", 5)]))
+    keyed = spark.createDataFrame([("A", "aaa-new", 1.0)], "row_key string, name string, mean_temp float")
+    expected = [("A", "location", "Station Name", "aaa-new", 5), ("A", "weather", "mean_temp", "1.0", 5)]
+    assert sorted(map(tuple, jobs.upsert_cells(spark, store, keyed, 5).collect())) == expected
+    assert view_of(spark, store) == expected
+    assert sorted(map(tuple, jobs.compact_cell_store(spark, store).collect())) == expected
+    assert view_of(spark, store) == expected
+
+
 def test_missing_store_fails_before_writing(spark, scratch):
     store = os.path.join(scratch, "absent")
     with pytest.raises(cell_store.CellStoreMissing):
@@ -88,7 +100,7 @@ def test_compaction_keeps_view_and_is_idempotent(spark, scratch):
     compacted = jobs.compact_cell_store(spark, store)
     assert sorted(tuple(r) for r in compacted.collect()) == before
     jobs.compact_cell_store(spark, store)
-    assert sorted(tuple(r) for r in cell_store.read_cell_versions(spark, store).collect()) == before
+    assert view_of(spark, store) == before
 
 
 def test_as_of_view(spark):

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from stationflow import schemas
@@ -13,7 +14,7 @@ from stationflow.operators.geo import filter_box, temperature_extremes
 from stationflow.operators.observations import type_observations
 from stationflow.operators.report import to_report
 from stationflow.operators.stations import parse_stations, rejected_station_lines
-from stationflow.plans import tables
+from stationflow.plans import catalog, streams, tables
 from stationflow.sources import cell_store
 from stationflow.sources.catalog import stream_station_lines
 from stationflow.sources.observations import stream_observations
@@ -107,6 +108,45 @@ def test_cell_upsert_stream_writes_increasing_ts_and_batch_key_set(spark, scratc
     assert keyed.select("row_key").distinct().exceptAll(written).count() == 0
 
 
+def test_stream_batch_after_another_run_is_the_newest(spark, scratch):
+    """Made-up readings: a stream batch, then a run with a later time, then another batch."""
+    place = spark.createDataFrame([("010010", "A", 1.0, 2.0)], schemas.STATIONS)
+    landing, store, ck = (os.path.join(scratch, n) for n in ("landing", "cells", "ck"))
+    cell_store.create_cell_store(spark, store, spark.createDataFrame([], schemas.CELLS))
+
+    def batch(temp):
+        row = {"station_number": 10010, "wban_number": 1, "year": 2001, "month": 2, "day": 3, "mean_temp": temp}
+        spark.createDataFrame([row], schemas.RAW_OBSERVATIONS).coalesce(1).write.mode("append").parquet(landing)
+        pipelines.cell_upsert_stream(spark, readings(spark, landing), place, store, ck).awaitTermination()
+
+    def temperature():
+        view = cell_ops.current_view(cell_store.read_cell_versions(spark, store))
+        return view.where("family = 'weather'").select("value", "ts").first()
+
+    batch(1.0)
+    keyed = cell_ops.with_row_key(spark.createDataFrame([(2001, 2, 3, 2.0, "A", 1.0, 2.0)], "year int, month int, day int, mean_temp float, name string, lat float, lon float"))
+    cell_store.append_cells(spark, store, cell_ops.to_cells(keyed, temperature()["ts"] + 10**9), temperature()["ts"] + 10**9)
+    assert temperature()["value"] == "2.0"
+    batch(3.0)
+    assert temperature()["value"] == "3.0"
+    known = {}
+    first = pipelines._batch_ts(spark, store, ck, 1, known)
+    assert pipelines._batch_ts(spark, store, ck, 1, known) == first == temperature()["ts"]
+
+
+@pytest.mark.parametrize("files", [1, 3])
+def test_streams_read_whole_tables(spark, scratch, files):
+    """A table can be one file or a folder of several; each stream ends at its batch query's result."""
+    for name in (tables.DAILY_WEATHER, tables.STATION_LINES):
+        table = spark.read.parquet(tables.table_path(data_dir("sf0.001"), name))
+        table.repartition(files).write.parquet(tables.table_path(scratch, name))
+    report = to_report(tables.enriched(spark, scratch))
+    assert rows(streams.enrichment_stream(spark, scratch)) == rows(report)
+    assert rows(streams.unmatched_stream(spark, scratch)) == rows(tables.unmatched(spark, scratch))
+    assert rows(streams.extremes_stream(spark, scratch)) == rows(temperature_extremes(tables.enriched_in_box(spark, scratch)))
+    assert rows(streams.station_lines_stream(spark, scratch)) == rows(catalog.parse_stations(spark, scratch))
+
+
 def test_station_lines_stream_with_recurring_headers(spark, scratch):
     tables_dir = data_dir("sf0.001")
     lines = tables.lines(spark, tables_dir)

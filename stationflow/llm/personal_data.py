@@ -36,7 +36,9 @@ _PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 _NOT_DIGIT = re.compile(r"[^0-9]")
 _USER_URL = re.compile(r"://[A-Za-z0-9._%+-]+(:[^\s/@]*)?@[A-Za-z0-9.-]+")
 _CONTACT = re.compile(r"[A-Za-z0-9._%+@-]*[A-Za-z0-9]")
-_ACCOUNT = re.compile(r"""["']?(?:\x20*[:=#.]\x20*|\x20+)["']?([A-Za-z]{0,2}[0-9][A-Za-z0-9]*(?:[\x20-][A-Za-z0-9]*[0-9][A-Za-z0-9]*)*)""")
+_ACCOUNT = re.compile(
+    r"""["']?(?:\x20*[:=#.]\x20*|\x20+)["']?([A-Z]{2}[0-9]{2}(?:\x20?[A-Z0-9]{4}){2,7}(?:\x20?[A-Z0-9]{1,3})?\b|[A-Za-z]{0,2}[0-9][A-Za-z0-9]*(?:[\x20-][A-Za-z0-9]*[0-9][A-Za-z0-9]*)*)"""
+)
 
 
 @cache

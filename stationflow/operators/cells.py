@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from stationflow.functions import (
     PLACE_COLUMN,
+    coordinate_pair_text,
     float_text,
     is_calendar_date,
     is_decimal,
@@ -24,6 +25,7 @@ from stationflow.functions import (
     row_key_from_place,
 )
 from stationflow.operators.dedupe import one_per_key
+from stationflow.operators.joins import lookup_join
 
 CELL_KEY = ("row_key", "family", "qualifier")
 # Marks versions that a run wrote since the last compaction, where a store reports them.
@@ -174,11 +176,31 @@ def _temperature_stats(grouped) -> DataFrame:
     )
 
 
+def _with_key_place(cells: DataFrame) -> DataFrame:
+    """Add ``place``, the row key up to its second pipe; keys with fewer pipes are left out."""
+    pipes = F.length(F.col("row_key")) - F.length(F.regexp_replace(F.col("row_key"), r"\|", ""))
+    return cells.where(pipes >= 2).withColumn("place", F.substring_index(F.col("row_key"), "|", 2))
+
+
 def place_temperature_summary(view: DataFrame) -> DataFrame:
     """Per place (key up to its second pipe): count, min, max and mean of stored mean temperatures."""
-    pipes = F.length(F.col("row_key")) - F.length(F.regexp_replace(F.col("row_key"), r"\|", ""))
-    cells = _mean_temp_cells(view).where(pipes >= 2).withColumn("place", F.substring_index(F.col("row_key"), "|", 2))
-    return _temperature_stats(cells.groupBy("place")).withColumnRenamed("n", "days")
+    return _temperature_stats(_with_key_place(_mean_temp_cells(view)).groupBy("place")).withColumnRenamed("n", "days")
+
+
+def orphaned_places(versions: DataFrame, stations: DataFrame, **join_options) -> DataFrame:
+    """Places with visible cells where none of ``stations`` stands: visible cells and their newest ``ts``.
+
+    Cells of known places, nearly all of them, leave before the aggregation.
+    """
+    known = stations.select(coordinate_pair_text(F.col("lat"), F.col("lon")).alias("place")).distinct()
+    cells = _with_key_place(versions.select(*CELL_KEY, "ts"))
+    return (
+        lookup_join(cells, known, "place", "left_anti", **join_options)
+        .groupBy("place", *CELL_KEY)
+        .agg(F.max("ts").alias("ts"))
+        .groupBy("place")
+        .agg(F.count(F.lit(1)).alias("cells"), F.max("ts").alias("last_ts"))
+    )
 
 
 def grid_temperature_summary(view: DataFrame) -> DataFrame:

@@ -10,6 +10,8 @@ to six digits the way the catalog writes it (``10010`` becomes
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -44,13 +46,14 @@ def observation_validation(raw: DataFrame) -> DataFrame:
     )
 
 
-def type_observations(raw: DataFrame, on_error: str = "fail") -> DataFrame:
+def type_observations(raw: DataFrame, on_error: str = "fail", keep: Sequence[str] = ()) -> DataFrame:
     """Typed readings: ``station_id STRING, year/month/day INT, mean_temp FLOAT``.
 
     ``on_error='fail'`` stops the job at the first invalid reading;
     ``on_error='drop'`` leaves invalid readings out (they are the rows of
     :func:`observation_validation`). The check sits in a filter so the
-    optimizer cannot prune it away with an unused column.
+    optimizer cannot prune it away with an unused column. ``keep`` names
+    further columns to carry along unchanged.
     """
     if on_error not in ("fail", "drop"):
         raise ValueError(f"on_error must be 'fail' or 'drop', not {on_error!r}")
@@ -70,6 +73,7 @@ def type_observations(raw: DataFrame, on_error: str = "fail") -> DataFrame:
         F.col("month").cast("int").alias("month"),
         F.col("day").cast("int").alias("day"),
         F.col("mean_temp").cast("float").alias("mean_temp"),
+        *keep,
     )
 
 

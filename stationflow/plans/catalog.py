@@ -17,11 +17,11 @@ from stationflow.plans import tables
 # Shared CTEs: the status and parsed fields of each catalog line.
 LINE_STATUS_CTES = r"""
 line_parts AS (
-    SELECT value, string_split(regexp_replace(value, ',+$', ''), ',') AS f
+    SELECT *, string_split(regexp_replace(value, ',+$', ''), ',') AS f
     FROM station_lines
 ),
 line_fields AS (
-    SELECT value, f, f[1] AS raw_id, f[3] AS raw_name, f[7] AS raw_lat, f[8] AS raw_lon
+    SELECT *, f[1] AS raw_id, f[3] AS raw_name, f[7] AS raw_lat, f[8] AS raw_lon
     FROM line_parts
 ),
 line_texts AS (
@@ -33,7 +33,7 @@ line_texts AS (
     FROM line_fields
 ),
 line_status AS (
-    SELECT value, id_text, name_text, lat_text, lon_text,
+    SELECT *,
         CASE
             WHEN starts_with(value, '"USAF') THEN 'header'
             WHEN len(f) <> 11 THEN 'bad_arity'

@@ -1,7 +1,8 @@
 """Where the job's tables live, and the shared first steps over them.
 
-A tables folder holds ``station_lines``, ``daily_weather`` and
-``cell_versions`` as Parquet (``<folder>/<name>.parquet``). The helpers here
+A tables folder holds ``station_lines``, ``daily_weather``,
+``cell_versions``, ``catalog_deliveries``, ``reading_feed`` and
+``store_folders`` as Parquet (``<folder>/<name>.parquet``). The helpers here
 build the derived inputs most queries share: typed observations (invalid
 ones dropped), the one-record-per-id station lookup and enriched rows.
 """
@@ -24,6 +25,9 @@ from stationflow.sources.observations import scan_observations
 STATION_LINES = "station_lines"
 DAILY_WEATHER = "daily_weather"
 CELL_VERSIONS = "cell_versions"
+CATALOG_DELIVERIES = "catalog_deliveries"
+READING_FEED = "reading_feed"
+STORE_FOLDERS = "store_folders"
 
 # A fixed run time (2026-01-01T00:00:00Z, epoch ms) for queries that stamp cells.
 DEFAULT_RUN_TS = 1767225600000
@@ -56,6 +60,10 @@ def versions(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def deliveries(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return spark.read.parquet(table_path(tables_dir, CATALOG_DELIVERIES)).select("delivery", "line_number", "value")
+
+
 def typed_observations(spark: SparkSession, tables_dir: str) -> DataFrame:
     return type_observations(raw_observations(spark, tables_dir), on_error="drop")
 

@@ -104,3 +104,38 @@ METRICS = T.StructType(
         T.StructField("max_temp", T.DoubleType()),
     ]
 )
+
+# Accepted catalog lines of every delivery; ``chosen`` marks the record in use.
+STATION_HISTORY = T.StructType(
+    [
+        T.StructField("delivery", T.LongType()),
+        T.StructField("line_number", T.LongType()),
+        *STATIONS.fields,
+        T.StructField("chosen", T.BooleanType()),
+    ]
+)
+
+# Rejected catalog lines with their delivery and place in it.
+REJECTED_DELIVERY_LINES = T.StructType([*STATION_HISTORY.fields[:2], *REJECTED_LINES.fields])
+
+# Reports of readings as relays pass them on.
+READING_FEED = T.StructType(
+    [
+        T.StructField("report_id", T.LongType()),
+        T.StructField("received_at", T.LongType()),
+        *QUARANTINE.fields[:-1],
+    ]
+)
+
+# Reports that cannot be typed, with the first failing column.
+REJECTED_REPORTS = T.StructType([*READING_FEED.fields, QUARANTINE.fields[-1]])
+
+# The report that counts for each station-day.
+STATION_DAYS = T.StructType(
+    [
+        OBSERVATIONS.fields[0],
+        T.StructField("wban_number", T.LongType()),
+        *OBSERVATIONS.fields[1:],
+        *READING_FEED.fields[:2],
+    ]
+)

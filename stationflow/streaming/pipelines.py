@@ -65,7 +65,7 @@ def read_batches(spark: SparkSession, table: str, schema) -> DataFrame:
     return spark.read.schema(schema).parquet(*[folders[b] for b in sorted(folders)])
 
 
-def _start(stream: DataFrame, checkpoint: str, handler, available_now: bool, output_mode: str = "append"):
+def start(stream: DataFrame, checkpoint: str, handler, available_now: bool, output_mode: str = "append"):
     writer = stream.writeStream.outputMode(output_mode).option("checkpointLocation", checkpoint).foreachBatch(handler)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()
@@ -120,7 +120,7 @@ def enrichment_stream(
         enriched = stations.join(typed)
         write_batch(to_report(enriched), report_table, batch_id, schemas.REPORT)
 
-    return _start(readings, checkpoint, handle, available_now)
+    return start(readings, checkpoint, handle, available_now)
 
 
 def unmatched_stream(
@@ -139,7 +139,7 @@ def unmatched_stream(
         unmatched = stations.join(typed, "left_anti", columns=["station_id"])
         write_batch(unmatched, unmatched_table, batch_id, schemas.OBSERVATIONS)
 
-    return _start(readings, checkpoint, handle, available_now)
+    return start(readings, checkpoint, handle, available_now)
 
 
 def extremes_stream(
@@ -166,7 +166,7 @@ def extremes_stream(
     def handle(batch: DataFrame, batch_id: int) -> None:
         write_batch(batch, extremes_table, batch_id, EXTREMES)
 
-    return _start(running, checkpoint, handle, available_now, output_mode="complete")
+    return start(running, checkpoint, handle, available_now, output_mode="complete")
 
 
 EXTREMES = T.StructType([T.StructField("min_temp", T.DoubleType()), T.StructField("max_temp", T.DoubleType())])
@@ -222,7 +222,7 @@ def cell_upsert_stream(
         ts = _batch_ts(spark, store, checkpoint, int(batch_id), known_ts)
         cell_store.append_cells(spark, store, cell_ops.cells_for_store(keyed, ts), ts, range_partitioned=True)
 
-    return _start(readings, checkpoint, handle, available_now)
+    return start(readings, checkpoint, handle, available_now)
 
 
 def station_lines_stream(
@@ -239,5 +239,5 @@ def station_lines_stream(
         write_batch(ok, stations_table, batch_id, schemas.STATIONS)
         write_batch(rejected, rejected_table, batch_id, schemas.REJECTED_LINES)
 
-    return _start(lines, checkpoint, handle, available_now)
+    return start(lines, checkpoint, handle, available_now)
 

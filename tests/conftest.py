@@ -14,7 +14,7 @@ import duckdb
 import pytest
 from pyspark.sql import SparkSession
 
-TABLES = ("station_lines", "daily_weather", "cell_versions")
+TABLES = ("station_lines", "daily_weather", "cell_versions", "catalog_deliveries", "reading_feed", "store_folders")
 
 
 def data_dir(name: str) -> str:

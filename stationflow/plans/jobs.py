@@ -105,8 +105,8 @@ def compact_cell_store(spark: SparkSession, store: str) -> DataFrame:
     One range shuffle by ``row_key`` serves both the per-cell aggregate and
     the sorted file layout of the new generation.
     """
-    versions = cell_store.read_cell_versions(spark, store).repartitionByRange(F.col("row_key"))
-    cell_store.compact_cells(spark, store, cell_ops.current_view(versions), range_partitioned=True)
+    newest = lambda versions: cell_ops.current_view(versions.repartitionByRange(F.col("row_key")))
+    cell_store.compact_cells(spark, store, newest, range_partitioned=True)
     return cell_store.read_cell_versions(spark, store).select(*schemas.CELLS.fieldNames())
 
 

@@ -5,18 +5,19 @@ Layout under the store folder::
     gen=00000/base/v=000000/       complete table content at the start of a generation
     gen=00000/run=<ts>/v=000000/   cells appended by the run stamped ``ts``
     gen=00001/base/v=000000/       compacted content; counts once committed
+    gen=00001/merged/v=000000/     names of the run folders that the compacted content holds
 
 ``base`` and every ``run=<ts>`` folder are versioned folders (see
 :mod:`stationflow.sources.versions`). Readers take the newest generation
-whose ``base`` has a committed version, and read that version plus the
-newest committed version of each run folder in the generation. So a
+whose ``base`` has a committed version, and read that version plus every
+committed run that it does not hold, whichever generation the run was
+written to. So cells that arrive during a compaction stay visible, a
 compaction in progress is never seen half written, and a run stopped half
 way and restarted with the same ``ts`` writes a further version of its run
 folder, which replaces the earlier attempt for readers: the store holds one
 full copy of the run. Nothing is ever deleted.
 
-Compaction and upserts must not run at the same time; the store has a single
-writer, like the nightly job that owns it.
+Upserts may run during a compaction, but only one compaction at a time.
 
 Rows are range-partitioned and sorted by ``row_key`` on write, so each file
 covers a narrow key range and Parquet statistics let prefix and range scans
@@ -25,6 +26,8 @@ skip most files.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -35,6 +38,8 @@ from stationflow.sources import paths, versions
 _GEN_PREFIX = "gen="
 _RUN_PREFIX = "run="
 _BASE = "base"
+_MERGED = "merged"
+_ALL_RUNS = f"{_GEN_PREFIX}*/{_RUN_PREFIX}*"
 
 
 class CellStoreMissing(FileNotFoundError):
@@ -83,30 +88,35 @@ def create_cell_store(spark: SparkSession, store: str, initial: DataFrame) -> st
     return store
 
 
+def _merged_runs(spark: SparkSession, store: str) -> set[str]:
+    """The run folders that the current generation's base holds."""
+    noted = versions.latest_version(spark, f"{current_generation(spark, store)}/{_MERGED}")
+    return {f"{store}/{row['folder']}" for row in spark.read.parquet(noted).collect()} if noted else set()
+
+
 def version_folders(spark: SparkSession, store: str) -> list[str]:
-    """The committed data folders a reader of the store takes: the base and the newest version of each run."""
-    gen = current_generation(spark, store)
-    folders = [versions.latest_version(spark, f"{gen}/{_BASE}")]
-    for name in paths.child_dirs(spark, gen):
-        if name.startswith(_RUN_PREFIX):
-            latest = versions.latest_version(spark, f"{gen}/{name}")
-            if latest is not None:
-                folders.append(latest)
-    return folders
+    """The committed data folders a reader of the store takes: the base, and each run that it does not hold."""
+    gen, merged = current_generation(spark, store), _merged_runs(spark, store)
+    runs = versions.latest_versions(spark, store, _ALL_RUNS).values()
+    return [versions.latest_version(spark, f"{gen}/{_BASE}"), *(run for run in runs if run not in merged)]
+
+
+def _read_folders(spark: SparkSession, base: str, runs: list[str]) -> DataFrame:
+    stored = spark.read.schema(schemas.CELLS).parquet(base).withColumn(FROM_RUN, F.lit(False))
+    if not runs:
+        return stored
+    return stored.unionByName(spark.read.schema(schemas.CELLS).parquet(*runs).withColumn(FROM_RUN, F.lit(True)))
 
 
 def read_cell_versions(spark: SparkSession, store: str) -> DataFrame:
-    """Every stored version of the current generation.
+    """Every stored version that readers see.
 
     ``from_run`` marks those that a run wrote since the last compaction. At
     equal ``ts`` they are newer than the compacted ones, and
     :func:`stationflow.operators.cells.current_view` prefers them.
     """
     base, *runs = version_folders(spark, store)
-    stored = spark.read.schema(schemas.CELLS).parquet(base).withColumn(FROM_RUN, F.lit(False))
-    if not runs:
-        return stored
-    return stored.unionByName(spark.read.schema(schemas.CELLS).parquet(*runs).withColumn(FROM_RUN, F.lit(True)))
+    return _read_folders(spark, base, runs)
 
 
 def newest_ts(spark: SparkSession, store: str, known: dict[str, int]) -> int:
@@ -119,8 +129,8 @@ def newest_ts(spark: SparkSession, store: str, known: dict[str, int]) -> int:
     if gen not in known:
         base = spark.read.schema(schemas.CELLS).parquet(versions.latest_version(spark, f"{gen}/{_BASE}"))
         known[gen] = int(base.agg(F.max("ts")).first()[0] or 0)
-    runs = [int(name[len(_RUN_PREFIX) :]) for name in paths.child_dirs(spark, gen) if name.startswith(_RUN_PREFIX)]
-    return max(known[gen], *runs) if runs else known[gen]
+    runs = (int(run.rsplit("=", 1)[1]) for run in paths.matching(spark, store, _ALL_RUNS))
+    return max(known[gen], *runs, 0)
 
 
 def append_cells(
@@ -138,27 +148,43 @@ def append_cells(
     return versions.write_version(_layout(cells, range_partitioned), f"{gen}/{_RUN_PREFIX}{int(ts)}")
 
 
-def compact_cells(spark: SparkSession, store: str, compacted: DataFrame, range_partitioned: bool = False) -> str:
-    """Publish ``compacted`` as a new generation; readers switch once it is committed."""
-    gens = _generation_numbers(spark, store)
-    if not _committed_generations(spark, store):
-        raise CellStoreMissing(f"no cell table at {store}")
-    return versions.write_version(_layout(compacted, range_partitioned), f"{store}/{_gen_name(gens[-1] + 1)}/{_BASE}")
+def compact_cells(
+    spark: SparkSession, store: str, compact: Callable[[DataFrame], DataFrame], range_partitioned: bool = False
+) -> str:
+    """Publish ``compact(stored versions)`` as a new generation; readers switch once it is committed.
+
+    The runs it holds are noted first. Runs written meanwhile are not among
+    them, so readers go on adding those.
+    """
+    base, *runs = version_folders(spark, store)
+    gen = f"{store}/{_gen_name(_generation_numbers(spark, store)[-1] + 1)}"
+    held = [run.removeprefix(f"{store}/") for run in [*_merged_runs(spark, store), *runs]]
+    versions.write_version(spark.createDataFrame([(run,) for run in held], "folder string").coalesce(1), f"{gen}/{_MERGED}")
+    return versions.write_version(_layout(compact(_read_folders(spark, base, runs)), range_partitioned), f"{gen}/{_BASE}")
 
 
 def stale_folders(spark: SparkSession, store: str) -> list[str]:
     """Folders of the store that readers no longer take, for an operator's retention job.
 
-    Earlier generations (superseded by a committed compaction) and earlier
-    versions of the current generation's base and run folders. Nothing is
+    Earlier generations, but for runs that no compaction has taken in yet,
+    and earlier versions of the current generation's folders. Nothing is
     deleted here.
     """
     gens = _committed_generations(spark, store)
     if not gens:
         return []
-    stale = [f"{store}/{_gen_name(n)}" for n in _generation_numbers(spark, store) if n < gens[-1]]
-    gen = f"{store}/{_gen_name(gens[-1])}"
-    for name in paths.child_dirs(spark, gen):
-        if name == _BASE or name.startswith(_RUN_PREFIX):
-            stale.extend(versions.stale_versions(spark, f"{gen}/{name}"))
+    live = version_folders(spark, store)
+    holds_live = lambda folder: any(path.startswith(f"{folder}/") for path in live)
+    stale = []
+    for n in _generation_numbers(spark, store):
+        gen = f"{store}/{_gen_name(n)}"
+        if n < gens[-1] and not holds_live(gen):
+            stale.append(gen)
+        elif n <= gens[-1]:
+            for name in paths.child_dirs(spark, gen):
+                folder = f"{gen}/{name}"
+                if n < gens[-1] and not holds_live(folder):
+                    stale.append(folder)
+                else:
+                    stale.extend(versions.stale_versions(spark, folder))
     return stale

@@ -7,6 +7,7 @@ configuration instead of Python's local file functions.
 
 from __future__ import annotations
 
+import re
 import uuid
 
 from pyspark.sql import SparkSession
@@ -30,6 +31,14 @@ def child_dirs(spark: SparkSession, path: str) -> list[str]:
     return sorted(s.getPath().getName() for s in fs.listStatus(jpath) if s.isDirectory())
 
 
+def matching(spark: SparkSession, folder: str, pattern: str) -> list[str]:
+    """Paths below ``folder``, relative to it, that match the glob ``pattern``, in one listing."""
+    literal = re.sub(r"([\[\]{}*?\\])", r"\\\1", folder)
+    fs, jpath = _fs(spark, f"{literal}/{pattern}")
+    parts = pattern.count("/") + 1
+    return sorted("/".join(s.getPath().toString().rsplit("/", parts)[1:]) for s in fs.globStatus(jpath) or [])
+
+
 def shared_dir(spark: SparkSession) -> str:
     """The cluster's shared folder for checkpoints and intermediate tables.
 

@@ -44,6 +44,15 @@ def latest_version(spark: SparkSession, folder: str) -> str | None:
     return None
 
 
+def latest_versions(spark: SparkSession, folder: str, pattern: str) -> dict[str, str]:
+    """The newest committed version of every versioned folder below ``folder`` that matches ``pattern``, by relative path."""
+    newest: dict[str, int] = {}
+    for marker in paths.matching(spark, folder, f"{pattern}/{VERSION_PREFIX}*/{_SUCCESS}"):
+        name, version, _ = marker.rsplit("/", 2)
+        newest[name] = max(newest.get(name, 0), int(version[len(VERSION_PREFIX) :]))
+    return {name: _path(f"{folder}/{name}", n) for name, n in newest.items()}
+
+
 def write_version(df: DataFrame, folder: str, schema: T.StructType | None = None) -> str:
     """Write ``df`` as a new version of ``folder`` and return its path.
 

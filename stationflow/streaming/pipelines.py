@@ -47,14 +47,8 @@ def write_batch(df: DataFrame, table: str, batch_id: int, schema=None) -> None:
 
 def batch_folders(spark: SparkSession, table: str) -> dict[int, str]:
     """Batch id to the newest committed version folder of that batch."""
-    prefix = f"{BATCH_COLUMN}="
-    found = {}
-    for name in paths.child_dirs(spark, table):
-        if name.startswith(prefix) and name[len(prefix) :].isdigit():
-            latest = versions.latest_version(spark, f"{table}/{name}")
-            if latest is not None:
-                found[int(name[len(prefix) :])] = latest
-    return found
+    found = versions.latest_versions(spark, table, f"{BATCH_COLUMN}=*")
+    return {int(name.split("=")[1]): path for name, path in found.items()}
 
 
 def read_batches(spark: SparkSession, table: str, schema) -> DataFrame:

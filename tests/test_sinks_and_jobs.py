@@ -103,6 +103,26 @@ def test_compaction_keeps_view_and_is_idempotent(spark, scratch):
     assert view_of(spark, store) == before
 
 
+def test_cells_written_during_a_compaction_stay_visible(spark, scratch):
+    store = os.path.join(scratch, "cells")
+    cell_store.create_cell_store(spark, store, cells_df(spark, [("A", "f", "q", "a1", 1)]))
+    cell_store.append_cells(spark, store, cells_df(spark, [("A", "f", "q", "a2", 2)]), 2)
+
+    def compact_slowly(versions):
+        cell_store.append_cells(spark, store, cells_df(spark, [("B", "f", "q", "b3", 3)]), 3)
+        cell_store.append_cells(spark, store, cells_df(spark, [("A", "f", "q", "a2 repaired", 2)]), 2)
+        return cell_ops.current_view(versions)
+
+    cell_store.compact_cells(spark, store, compact_slowly)
+    expected = [("A", "f", "q", "a2 repaired", 2), ("B", "f", "q", "b3", 3)]
+    assert view_of(spark, store) == expected
+    assert not any(live.startswith(f"{stale}/") for stale in cell_store.stale_folders(spark, store) for live in cell_store.version_folders(spark, store))
+    assert cell_store.newest_ts(spark, store, {}) == 3
+    jobs.compact_cell_store(spark, store)
+    assert view_of(spark, store) == expected
+    assert len(cell_store.version_folders(spark, store)) == 1
+
+
 def test_as_of_view(spark):
     rows = [("A", "f", "q", "a1", 1), ("A", "f", "q", "a2", 5), ("B", "f", "q", "b", 9)]
     versions = cells_df(spark, rows)

@@ -130,9 +130,8 @@ def train(
         return labels_, [features(t or "", hashes).astype(np.int32).tobytes() for t in texts]
 
     rows = map_batches(sample.select("label", text_col), numbers, {"label": "int", "numbers": "binary"}).collect()
-    return fit_ftrl(sorted((r["label"], bytes(r["numbers"])) for r in rows) and [
-        (label, np.frombuffer(data, np.int32)) for label, data in sorted((r["label"], bytes(r["numbers"])) for r in rows)
-    ])
+    ordered = sorted((r["label"], bytes(r["numbers"])) for r in rows)
+    return fit_ftrl([(label, np.frombuffer(data, np.int32)) for label, data in ordered])
 
 
 def score_documents(documents: DataFrame, model: QualityModel, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:

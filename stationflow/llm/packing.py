@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import base64
 import os
+import re
 from functools import cache
 
 import numpy as np
@@ -27,15 +28,30 @@ from stationflow.llm.frames import map_batches, stored
 
 # The split pattern of the byte-level vocabulary.
 _SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+_SPECIAL = {"<|endoftext|>": 50256}
+# The split pattern takes a run of white space apart before its last character, which needs a stack as long as the run.
+_LONG_SPACE = re.compile(r"[\t-\r\x20\x85\xA0\u1680\u2000-\u200A\u2028\u2029\u202F\u205F\u3000]{100000,}")
 _GROUPS_APART = 1 << 32
 
 
 @cache
-def _encoder(path: str) -> tiktoken.Encoding:
+def _encoder(path: str, pattern: str = _SPLIT) -> tiktoken.Encoding:
     """The tokenizer whose merge ranks ``path`` lists, one base64 token and its rank per line."""
     with open(path, "rb") as lines:
         ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
-    return tiktoken.Encoding(os.path.basename(path), pat_str=_SPLIT, mergeable_ranks=ranks, special_tokens={})
+    return tiktoken.Encoding(os.path.basename(path), pat_str=pattern, mergeable_ranks=ranks, special_tokens=_SPECIAL)
+
+
+def encode(text: str, ranks_path: str) -> np.ndarray:
+    """Token numbers of a text of any length."""
+    encoder = _encoder(ranks_path)
+    parts, at = [], 0
+    for run in _LONG_SPACE.finditer(text):
+        end = run.end() - (run.end() < len(text))
+        parts.append(encoder.encode_to_numpy(text[at : run.start()], allowed_special="all"))
+        parts.append(_encoder(ranks_path, r"\s+").encode_to_numpy(text[run.start() : end]))
+        at = end
+    return np.concatenate([*parts, encoder.encode_to_numpy(text[at:], allowed_special="all")])
 
 
 def token_pieces(
@@ -57,10 +73,9 @@ def token_pieces(
     """
 
     def cut(ids, texts):
-        encoder = _encoder(ranks_path)
         out = [], [], [], [], []
         for doc_id, text in zip(ids, texts):
-            tokens = np.append(encoder.encode_to_numpy(text or "", disallowed_special=()), end_id).astype("<u4")
+            tokens = np.append(encode(text or "", ranks_path), end_id).astype("<u4")
             first = len(tokens) % max_tokens or max_tokens
             ends = range(first, len(tokens) + 1, max_tokens)
             for piece, end in enumerate(ends):

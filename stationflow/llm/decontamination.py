@@ -15,8 +15,10 @@ from pyspark.sql import functions as F
 # Everything that separates words: ASCII characters other than digits and letters.
 _SEPARATORS = r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 _CAPITALS = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
-# Up to this many different benchmark windows the hash set is broadcast; beyond it, both sides are shuffled.
-_MAX_BROADCAST_WINDOWS = 5_000_000
+# Up to this many bytes the benchmark's windows are broadcast; beyond it, both sides are shuffled.
+_MAX_BROADCAST_BYTES = 256 << 20
+# The bit set grows with the benchmark up to this many 64-bit words (32 MB); beyond it, more windows pass to the join.
+_MOST_CELLS = 1 << 22
 
 
 def words(text: Column) -> Column:
@@ -77,9 +79,14 @@ def find_contamination(
     columns are ignored, whatever their names.
     """
     passages = benchmark_windows(benchmark, window, item_col, benchmark_text_col)
-    summary = passages.agg(F.count(F.lit(1)).alias("n"), F.sort_array(F.collect_set("length")).alias("lengths")).first()
+    row_bytes = F.octet_length("passage") + 32 + F.aggregate("items", F.lit(0), lambda total, item: total + F.octet_length(item) + 16)
+    summary = passages.agg(
+        F.count(F.lit(1)).alias("n"),
+        F.coalesce(F.sum(row_bytes), F.lit(0)).alias("bytes"),
+        F.sort_array(F.collect_set("length")).alias("lengths"),
+    ).first()
     # One word of the bit set holds 64 bits; about 32 bits per window let a few percent of others pass.
-    cells = 1 << max(6, summary["n"].bit_length() - 1)
+    cells = min(_MOST_CELLS, 1 << max(6, summary["n"].bit_length() - 1))
     cell = lambda h: F.pmod(F.shiftright(h, 6), F.lit(cells)).cast("int")
     bit = lambda h: F.call_function("shiftleft", F.lit(1).cast("bigint"), h.bitwiseAND(F.lit(63)).cast("int"))
     bits = (
@@ -113,8 +120,10 @@ def find_contamination(
         .select("id", "row", "n_words", F.inline_outer("possible"))
     )
     known = passages.select("passage", "items")
-    if summary["n"] <= _MAX_BROADCAST_WINDOWS:
+    if summary["bytes"] <= _MAX_BROADCAST_BYTES:
         known = F.broadcast(known)
+    else:  # documents without a possible window get keys of their own, or they would gather in one task
+        scanned = scanned.withColumn("passage", F.coalesce("passage", F.concat(F.lit(" "), F.col("row").cast("string"))))
     hit = F.when(F.col("items").isNotNull(), F.sequence("start", F.col("start") + F.col("length") - 1))
     return (
         scanned.join(known, "passage", "left")

@@ -14,7 +14,7 @@ from __future__ import annotations
 
 import html
 import re
-from collections import deque
+from collections import Counter, deque
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame
@@ -50,10 +50,15 @@ _SCALE = 100
 
 @dataclass
 class Block:
-    """One run of text: its pieces, characters inside links, evidence from the tree, and open elements around it."""
+    """One run of text: its pieces, characters inside links, evidence from the tree, and its place there.
+
+    ``depth`` counts the open elements around it, and ``shared`` those that the block before it lies in too.
+    """
 
     evidence: float
-    path: tuple[int, ...]
+    parent: int
+    depth: int
+    shared: int
     pieces: list[str] = field(default_factory=list)
     linked: int = 0
     text: str = ""
@@ -74,15 +79,17 @@ def text_blocks(page: str) -> list[Block]:
     """Blocks with text, in page order; markup errors are read as browsers do, as far as blocks need it."""
     blocks: list[Block] = []
     open_: list[tuple[str, int, float]] = [("", 0, 0.0)]
-    links = at = serial = 0
+    names: Counter[str] = Counter()
+    links = at = serial = shared = 0
     block = None
 
     def add(raw: str) -> None:
-        nonlocal block
+        nonlocal block, shared
         if raw:
             if block is None:
-                block = Block(open_[-1][2], tuple(number for _, number, _ in open_))
+                block = Block(open_[-1][2], open_[-2:][0][1], len(open_), shared)
                 blocks.append(block)
+                shared = len(open_)
             block.pieces.append(raw)
             block.linked += len(raw) * (links > 0)
 
@@ -98,21 +105,32 @@ def text_blocks(page: str) -> list[Block]:
             continue
         block = None
         if m[2]:
-            for depth in range(len(open_) - 1, 0, -1):
-                if open_[depth][0] == name:
-                    del open_[depth:]
+            while names[name]:
+                closed = open_.pop()[0]
+                names[closed] -= 1
+                if closed == name:
                     break
+            shared = min(shared, len(open_))
         elif name not in _VOID:
             ends = _ENDS.get(name, {"p"} if name in _P_ENDERS else ())
             while open_[-1][0] in ends:
-                open_.pop()
+                names[open_.pop()[0]] -= 1
+            shared = min(shared, len(open_))
             serial += 1
+            names[name] += 1
             open_.append((name, serial, _element_evidence(name, m[4] or "", open_[-1][2])))
             links = 0
     add(page[at:])
-    for b in blocks:
+    kept: list[Block] = []
+    shared = 0
+    for i, b in enumerate(blocks):
         b.text = " ".join(html.unescape("".join(b.pieces)).split())
-    return [b for b in blocks if b.text]
+        shared = min(shared, b.shared) if i else b.shared
+        if b.text:
+            b.shared = shared
+            kept.append(b)
+            shared = b.depth
+    return kept
 
 
 def _score(block: Block) -> float:
@@ -127,14 +145,12 @@ def _smoothness(blocks: list[Block]) -> list[tuple[int, int, float]]:
     edges, last_under = [], {}
     for i, block in enumerate(blocks):
         if i:
-            near = sum(a == b for a, b in zip(blocks[i - 1].path, block.path))
-            apart = len(blocks[i - 1].path) + len(block.path) - 2 * near
+            apart = blocks[i - 1].depth + block.depth - 2 * block.shared
             edges.append((i - 1, i, 1.5 / (1 + apart)))
-        parent = block.path[:-1][-1:] or block.path
-        before = last_under.get(parent)
+        before = last_under.get(block.parent)
         if before is not None and before < i:
             edges.append((before, i, 1.0))
-        last_under[parent] = i
+        last_under[block.parent] = i
     return edges
 
 

@@ -17,7 +17,9 @@ from __future__ import annotations
 import hashlib
 import math
 import re
+from bisect import bisect_left
 from collections import Counter
+from itertools import accumulate
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -50,9 +52,12 @@ def scan_text(text: str) -> list[tuple[str, int, int, str]]:
     found = [("assign", m.start(), m.end(), m[2]) for m in _ASSIGN.finditer(text) if len(m[2]) >= 6]
     found += [("access", m.start(), m.end(), m[0]) for m in _ACCESS.finditer(text) if len(m[0]) >= 20]
     found += [("hex", m.start(), m.end(), m[0]) for m in _HEX.finditer(text)]
-    certain = [(start, end) for _, start, end, _ in found]
+    certain = sorted((start, end) for _, start, end, _ in found)
+    starts, reach = [start for start, _ in certain], list(accumulate((end for _, end in certain), max))
     for m in _KEYLIKE.finditer(text):
-        if _random_looking(m[0]) and not any(start < m.end() and m.start() < end for start, end in certain):
+        before = bisect_left(starts, m.end())
+        overlaps = before > 0 and reach[before - 1] > m.start()
+        if not overlaps and _random_looking(m[0]):
             found.append(("key", m.start(), m.end(), m[0]))
     order = (*KINDS, "key")
     return sorted(found, key=lambda f: (f[1], order.index(f[0])))

@@ -110,6 +110,15 @@ def test_contamination_matches_brute_force(spark, documents):
     assert decontamination.find_contamination(documents([]), benchmark).count() == 0
 
 
+def test_contamination_is_the_same_without_a_broadcast(spark, documents, monkeypatch):
+    benchmark = spark.createDataFrame([(1, "the quick fox"), (2, "jumps")], "item_id bigint, text string")
+    df = documents([(1, "See the quick fox"), (2, "Nothing here"), (3, None), (4, "The QUICK fox jumps")])
+    rows = lambda: sorted(map(tuple, decontamination.find_contamination(df, benchmark).collect()))
+    broadcast = rows()
+    monkeypatch.setattr(decontamination, "_MAX_BROADCAST_BYTES", 0)
+    assert rows() == broadcast == [(1, 4, [2, 3, 4], ["1"]), (2, 2, [], []), (3, 0, [], []), (4, 4, [1, 2, 3, 4], ["1", "2"])]
+
+
 def test_cut_passages_takes_out_only_the_passage(spark, documents):
     benchmark = spark.createDataFrame([(1, "the quick fox")], "item_id bigint, text string")
     got = decontamination.cut_passages(documents([(1, "See: THE quick, fox. Done!"), (2, "a quick fox."), (3, None)]), benchmark)
@@ -138,6 +147,15 @@ def test_packing_round_trip(spark, documents):
     assert packing.pack_pieces(pieces.drop("sequence_id", "offset").limit(0)).count() == 0
 
 
+@pytest.mark.parametrize(
+    "text", ["a<|endoftext|> b", " " * 1_200_000 + "a", "a\n" + "\n \t" * 500_000 + "b  c", "x" + " " * 1_200_000, "\u3000" * 200_000 + "!", ""]
+)
+def test_tokens_of_special_and_very_long_texts(text):
+    folder = os.environ["TOKENIZER_DIR"]
+    tokenizer = Tokenizer.from_file(f"{folder}/byte_bpe_50k.json")
+    assert packing.encode(text, f"{folder}/byte_bpe_50k.tiktoken").tolist() == tokenizer.encode(text, add_special_tokens=False).ids
+
+
 def test_local_search_empties_bins_that_best_fit_leaves():
     lengths = [6, 4, 5, 5]
     better = packing.improve(lengths, [[0], [1, 2], [3]], 10)

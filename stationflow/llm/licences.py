@@ -3,7 +3,8 @@
 A sparse logistic regression over words and word pairs assigns a paragraph to
 a licence family or to ``unknown``. It learns from the notices below and from
 ordinary paragraphs of the corpus itself. Its least probability for naming a
-family is calibrated on ordinary paragraphs it has not seen. A named family is
+family is calibrated on ordinary paragraphs with licence words that it has
+not seen. A named family is
 confirmed if the paragraph also contains one of the family's names, word by
 word. All work is done by DataFrame functions and Spark's own learner.
 """
@@ -11,6 +12,8 @@ word. All work is done by DataFrame functions and Spark's own learner.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import reduce
+from operator import or_
 
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.feature import CountVectorizerModel
@@ -77,7 +80,6 @@ class LicenceModel:
     """Families by class number, the terms they are told by, the fitted regression and the calibrated probability."""
 
     families: tuple[str, ...]
-    cues: tuple[str, ...]
     vectorizer: CountVectorizerModel
     regression: LogisticRegressionModel
     least_probability: float
@@ -87,44 +89,76 @@ class LicenceModel:
         scored = self.regression.transform(self.vectorizer.transform(paragraphs.withColumn("terms", _terms("words"))))
         chances = vector_to_array("probability")
         families = F.array(*map(F.lit, self.families))
-        named = F.when(F.array_max(chances) >= self.least_probability, F.element_at(families, F.col("prediction").cast("int") + 1))
+        named = F.when(F.array_max(chances) > self.least_probability, F.element_at(families, F.col("prediction").cast("int") + 1))
         return scored.withColumn("family", F.coalesce(named, F.lit(UNKNOWN))).withColumn("probability", F.array_max(chances)).drop(
             "terms", "features", "rawPrediction", "prediction"
         )
 
 
-def train(documents: DataFrame, max_paragraphs: int = 4000, text_col: str = "text") -> LicenceModel:
+def _cues() -> list[str]:
+    """Words that a paragraph must share with the licence names, or with talk of licences, to be looked at."""
+    named = {word for names in NAMES.values() for name in names for word in name.split()}
+    return sorted((named - {"by"}) | {"licence", "licenced", "licences", "license", "licensed", "licenses"})
+
+
+def _cue_paragraphs(documents: DataFrame, id_col: str, text_col: str) -> DataFrame:
+    """``(id, row, paragraph, passage, words)`` of every paragraph with a cue; documents without one keep a row of nulls."""
+    cues = F.array(*map(F.lit, _cues()))
+    has_cue = lambda text: F.arrays_overlap(_words(text), cues)
+    places = F.transform(_paragraphs(F.col(text_col)), lambda p, i: F.struct(i.alias("paragraph"), p.alias("passage")))
+    none = F.expr("cast(array() as array<struct<paragraph:int,passage:string>>)")
+    return (
+        documents.select(
+            F.col(id_col).alias("id"),
+            F.xxhash64(id_col, text_col).alias("row"),
+            F.when(F.coalesce(has_cue(F.col(text_col)), F.lit(False)), F.filter(places, lambda p: has_cue(p["passage"]))).otherwise(none).alias("likely"),
+        )
+        .select("id", "row", F.inline_outer("likely"))
+        .withColumn("words", F.coalesce(_words(F.col("passage")), F.expr("cast(array() as array<string>)")))
+    )
+
+
+def _named_families() -> Column:
+    """Families of which ``words`` hold a name, word by word."""
+    text = F.concat(F.lit(" "), F.array_join("words", " "), F.lit(" "))
+    found = lambda names: reduce(or_, (F.contains(text, F.lit(f" {name} ")) for name in names))
+    return F.array_compact(F.array(*(F.when(found(names), F.lit(family)) for family, names in sorted(NAMES.items()))))
+
+
+def train(documents: DataFrame, max_paragraphs: int = 4000, id_col: str = "doc_id", text_col: str = "text") -> LicenceModel:
     """Fit on the notices above and at most ``max_paragraphs`` ordinary paragraphs of the corpus.
 
-    Ordinary paragraphs are one per sampled document, chosen by hash and free
-    of the word "licen". Half of them calibrate the model.
+    Ordinary paragraphs have a cue but name no licence; a hash chooses them.
+    Half of them calibrate the model: at most one in a hundred of these would
+    be given a family. Cues and vocabulary come from the notices alone, so
+    that no text of the corpus can take a word away from them.
     """
     spark = documents.sparkSession
     families = (UNKNOWN, *sorted(NAMES))
     grants = [(grant.format(name), float(families.index(family))) for family, names in NAMES.items() for name in names for grant in _GRANTS]
     ordinary = (
-        documents.select(F.xxhash64(text_col).alias("order"), F.element_at(_paragraphs(F.col(text_col)), 1).alias("text"))
-        .where(~F.lower("text").contains("licen") & (F.trim("text") != ""))
+        _cue_paragraphs(documents, id_col, text_col)
+        .where(F.col("passage").isNotNull() & (F.size(_named_families()) == 0))
+        .select(F.xxhash64("row", "paragraph").alias("order"), F.substring("passage", 1, 2000).alias("text"))
         .orderBy("order")
         .limit(max_paragraphs)
-        .select(F.substring("text", 1, 2000).alias("text"), F.lit(0.0).alias("label"), (F.pmod("order", F.lit(2)) == 0).alias("learned"))
+        .select("text", F.lit(0.0).alias("label"), (F.pmod("order", F.lit(2)) == 0).alias("learned"))
     )
     notices = spark.createDataFrame([*grants, *((text, 0.0) for text in _NO_GRANT)], "text string, label double")
-    rows = notices.withColumn("learned", F.lit(True)).unionByName(ordinary).withColumn("words", _words(F.col("text"))).coalesce(1).cache()
-
-    common = rows.where("label = 0").select(F.explode("words").alias("term")).distinct()
-    granted = rows.where("label > 0")
-    cues = sorted(r["term"] for r in granted.select(F.explode("words").alias("term")).distinct().join(common, "term", "left_anti").collect())
-    cues = sorted({*cues, "license", "licensed", "licence"})
-    telling = F.exists(F.split("term", " "), lambda w: w.isin(cues))
-    vocabulary = sorted(r["term"] for r in granted.select(F.explode(_terms("words")).alias("term")).distinct().where(telling).collect())
+    notices = notices.withColumn("learned", F.lit(True))
+    rows = notices.unionByName(ordinary).withColumn("words", _words(F.col("text"))).coalesce(1).cache()
+
+    telling = F.exists(F.split("term", " "), lambda w: w.isin(_cues()))
+    terms = notices.where("label > 0").select(F.explode(_terms(_words(F.col("text")))).alias("term")).distinct()
+    vocabulary = sorted(r["term"] for r in terms.where(telling).collect())
     vectorizer = CountVectorizerModel.from_vocabulary(vocabulary, inputCol="terms", outputCol="features", minTF=1.0).setBinary(True)
     learned = vectorizer.transform(rows.where("learned").withColumn("terms", _terms("words")))
     regression = LogisticRegression(family="multinomial", regParam=1e-3, maxIter=60).fit(learned.select("features", "label"))
-    draft = LicenceModel(families, tuple(cues), vectorizer, regression, 0.0)
-    wrong = draft.classify(rows.where("not learned")).where(F.col("family") != UNKNOWN).agg(F.max("probability")).first()[0]
+    draft = LicenceModel(families, vectorizer, regression, 0.0)
+    chance = F.when(F.col("family") != UNKNOWN, F.col("probability")).otherwise(0.0)
+    wrong = draft.classify(rows.where("not learned")).agg(F.percentile(chance, F.lit(0.99))).first()[0]
     rows.unpersist()
-    return LicenceModel(families, tuple(cues), vectorizer, regression, max(0.5, wrong or 0.0))
+    return LicenceModel(families, vectorizer, regression, max(0.5, wrong or 0.0))
 
 
 def find_licences(documents: DataFrame, model: LicenceModel, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -136,26 +170,8 @@ def find_licences(documents: DataFrame, model: LicenceModel, id_col: str = "doc_
     repeat both id and text come back once; null and empty texts have no
     notices. Other columns are ignored, whatever their names.
     """
-    cues = F.array(*map(F.lit, model.cues))
-    has_cue = lambda text: F.arrays_overlap(_words(text), cues)
-    places = F.transform(_paragraphs(F.col(text_col)), lambda p, i: F.struct(i.alias("paragraph"), p.alias("passage")))
-    none = F.expr("cast(array() as array<struct<paragraph:int,passage:string>>)")
-    likely = (
-        documents.select(
-            F.col(id_col).alias("id"),
-            F.xxhash64(id_col, text_col).alias("row"),
-            F.when(F.coalesce(has_cue(F.col(text_col)), F.lit(False)), F.filter(places, lambda p: has_cue(p["passage"]))).otherwise(none).alias("likely"),
-        )
-        .select("id", "row", F.inline_outer("likely"))
-        .withColumn("words", F.coalesce(_words(F.col("passage")), F.expr("cast(array() as array<string>)")))
-    )
-    contains = lambda name: F.contains(F.concat(F.lit(" "), F.array_join("words", " "), F.lit(" ")), F.lit(f" {name} "))
-    confirmed = F.lit(False)
-    for family, names in NAMES.items():
-        named = F.lit(False)
-        for name in names:
-            named = named | contains(name)
-        confirmed = F.when(F.col("family") == family, named).otherwise(confirmed)
+    likely = _cue_paragraphs(documents, id_col, text_col)
+    confirmed = F.array_contains(_named_families(), F.col("family"))
     notice = F.when(F.col("paragraph").isNotNull(), F.struct("paragraph", "family", "probability", confirmed.alias("confirmed")))
     return (
         model.classify(likely)

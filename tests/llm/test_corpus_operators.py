@@ -189,3 +189,13 @@ def test_licences_are_named_confirmed_or_unknown(spark, documents):
     df = documents([*prose, *((i, text) for i, text, _ in notices)])
     got = {r["doc_id"]: r["licences"] for r in licences.find_licences(df, licences.train(df)).collect()}
     assert got == {**{i: [] for i, _ in prose}, **{i: found for i, _, found in notices}}
+
+
+def test_licence_names_in_the_sample_stay_cues_and_ordinary_cues_calibrate(spark, documents):
+    # Made-up lines: short notices without the word "license", and plain talk that shares words with licence names.
+    talk = [(i, f"The general public may visit the library, version {i} of the creative commons room.") for i in range(100)]
+    df = documents([*talk, *((i, "Code: GPL-3.0") for i in range(100, 160))])
+    model = licences.train(df)
+    got = {r["doc_id"]: r for r in licences.find_licences(df, model).collect()}
+    assert {i: r["licences"] for i, r in got.items()} == {i: ["gpl"] if i >= 100 else [] for i in range(160)}
+    assert all(n["family"] == licences.UNKNOWN for i in range(100) for n in got[i]["notices"]) and got[0]["notices"]

@@ -1,24 +1,27 @@
 """Recognise licence notices in texts, paragraph by paragraph.
 
-A sparse logistic regression over words and word pairs assigns a paragraph to
-a licence family or to ``unknown``. It learns from the notices below and from
-ordinary paragraphs of the corpus itself. Its least probability for naming a
-family is calibrated on ordinary paragraphs with licence words that it has
-not seen. A named family is
-confirmed if the paragraph also contains one of the family's names, word by
-word. All work is done by DataFrame functions and Spark's own learner.
+Every paragraph with a licence word is compared with the licence texts in
+``licence_texts``, by shared runs of six words, and with the names of the
+licences, word by word. Each family found this way is confirmed. A sparse
+logistic regression over words and word pairs gives every family's
+probability, and names the likeliest one where the comparison finds none. It
+learns from the notices below, from the licence texts and from ordinary
+paragraphs of the corpus. Its least probability for naming a family is
+calibrated on ordinary paragraphs with licence words that it has not seen. All
+work is done by DataFrame functions and Spark's own learner.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
 from functools import reduce
+from importlib import resources
 from operator import or_
 
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.feature import CountVectorizerModel
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 UNKNOWN = "unknown"
@@ -59,6 +62,15 @@ _NO_GRANT = (
 )
 
 
+# Words of which licence texts hold at least one in nearly every paragraph, even where they do not name themselves.
+_TEXT_CUES = (
+    "binary conditions contributor contributors copies copy copyright damages distribute granted hereby liability liable licensor modification modify "
+    "permission permitted program redistribute redistribution redistributions software source terms unencumbered warranties warranty work works"
+).split()
+_RUN = 6  # words in a run that is compared
+_FULL = 10  # runs after which a longer paragraph needs no more evidence
+
+
 def _words(text: Column) -> Column:
     """Lower-case words of letters, digits, inner points and hyphens."""
     return F.regexp_extract_all(F.lower(text), F.lit(r"[\p{L}\p{N}]+(?:[.-][\p{L}\p{N}]+)*"), F.lit(0))
@@ -72,7 +84,22 @@ def _terms(words: Column | str) -> Column:
 
 
 def _paragraphs(text: Column) -> Column:
-    return F.split(F.coalesce(text, F.lit("")), "\n")
+    """Wrapped lines joined: a line break ends a paragraph only after a sentence or beside a line without words."""
+    return F.split(F.coalesce(text, F.lit("")), r"(?<=[.!?:;])\r?\n|\n[^\p{L}\p{N}]*\n")
+
+
+def _runs(words: Column | str) -> Column:
+    """Hashes of all runs of neighbouring words, each once."""
+    size = F.size(words)
+    runs = F.transform(F.sequence(F.lit(1), size - (_RUN - 1)), lambda i: F.xxhash64(F.slice(words, i, _RUN)))
+    return F.when(size >= _RUN, F.array_distinct(runs))
+
+
+def _licence_texts(spark: SparkSession) -> DataFrame:
+    """``(text_family, text)`` of every paragraph of the licence texts; a file's name starts with its family."""
+    files = [f for f in resources.files(__package__).joinpath("licence_texts").iterdir() if f.name.endswith(".txt")]
+    texts = [(f.name.split(".")[0], f.read_text("utf-8")) for f in sorted(files, key=lambda f: f.name)]
+    return spark.createDataFrame(texts, "text_family string, text string").select("text_family", F.explode(_paragraphs(F.col("text"))).alias("text"))
 
 
 @dataclass(frozen=True)
@@ -90,15 +117,18 @@ class LicenceModel:
         chances = vector_to_array("probability")
         families = F.array(*map(F.lit, self.families))
         named = F.when(F.array_max(chances) > self.least_probability, F.element_at(families, F.col("prediction").cast("int") + 1))
-        return scored.withColumn("family", F.coalesce(named, F.lit(UNKNOWN))).withColumn("probability", F.array_max(chances)).drop(
-            "terms", "features", "rawPrediction", "prediction"
+        return (
+            scored.withColumn("family", F.coalesce(named, F.lit(UNKNOWN)))
+            .withColumn("chances", F.map_from_arrays(families, chances))
+            .withColumn("probability", F.array_max(chances))
+            .drop("terms", "features", "rawPrediction", "prediction")
         )
 
 
 def _cues() -> list[str]:
     """Words that a paragraph must share with the licence names, or with talk of licences, to be looked at."""
     named = {word for names in NAMES.values() for name in names for word in name.split()}
-    return sorted((named - {"by"}) | {"licence", "licenced", "licences", "license", "licensed", "licenses"})
+    return sorted((named - {"by"}) | set(_TEXT_CUES) | {"licence", "licenced", "licences", "license", "licensed", "licenses"})
 
 
 def _cue_paragraphs(documents: DataFrame, id_col: str, text_col: str) -> DataFrame:
@@ -125,10 +155,46 @@ def _named_families() -> Column:
     return F.array_compact(F.array(*(F.when(found(names), F.lit(family)) for family, names in sorted(NAMES.items()))))
 
 
+def _with_confirmed(paragraphs: DataFrame) -> DataFrame:
+    """``paragraphs`` (with ``row``, ``paragraph`` and ``words``) plus ``confirmed``, the families found by comparison.
+
+    A family's text confirms it with half of the paragraph's runs, or half of
+    ``_FULL`` in a longer one, and two at least. Runs that several families
+    share count for none. A paragraph copied from a licence text has only that
+    text's family, whatever other licences it mentions.
+    """
+    known = (
+        _licence_texts(paragraphs.sparkSession)
+        .select("text_family", F.explode(_runs(_words(F.col("text")))).alias("run"))
+        .groupBy("run")
+        .agg(F.min("text_family").alias("text_family"), F.max("text_family").alias("other"))
+        .where("text_family = other")
+        .select("run", "text_family")
+    )
+    runs = paragraphs.select("row", "paragraph", _runs("words").alias("runs")).select(
+        "row", "paragraph", F.size("runs").alias("n_runs"), F.explode("runs").alias("run")
+    )
+    shared = F.size(F.collect_set("run"))
+    copied = (
+        runs.join(F.broadcast(known), "run")
+        .groupBy("row", "paragraph", "n_runs", "text_family")
+        .agg(shared.alias("shared"))
+        .where(F.col("shared") >= F.greatest(F.lit(2), F.least("n_runs", F.lit(_FULL)) / 2))
+        .groupBy("row", "paragraph")
+        .agg(F.collect_set("text_family").alias("texts"), F.max(F.col("shared") >= 0.6 * F.col("n_runs")).alias("whole"))
+    )
+    either = F.array_distinct(F.concat(_named_families(), F.coalesce("texts", F.expr("cast(array() as array<string>)"))))
+    return (
+        paragraphs.join(copied, ["row", "paragraph"], "left")
+        .withColumn("confirmed", F.when(F.col("whole"), F.col("texts")).otherwise(either))
+        .drop("texts", "whole")
+    )
+
+
 def train(documents: DataFrame, max_paragraphs: int = 4000, id_col: str = "doc_id", text_col: str = "text") -> LicenceModel:
     """Fit on the notices above and at most ``max_paragraphs`` ordinary paragraphs of the corpus.
 
-    Ordinary paragraphs have a cue but name no licence; a hash chooses them.
+    Ordinary paragraphs have a cue but no confirmed licence; a hash chooses them.
     Half of them calibrate the model: at most one in a hundred of these would
     be given a family. Cues and vocabulary come from the notices alone, so
     that no text of the corpus can take a word away from them.
@@ -137,15 +203,17 @@ def train(documents: DataFrame, max_paragraphs: int = 4000, id_col: str = "doc_i
     families = (UNKNOWN, *sorted(NAMES))
     grants = [(grant.format(name), float(families.index(family))) for family, names in NAMES.items() for name in names for grant in _GRANTS]
     ordinary = (
-        _cue_paragraphs(documents, id_col, text_col)
-        .where(F.col("passage").isNotNull() & (F.size(_named_families()) == 0))
+        _with_confirmed(_cue_paragraphs(documents, id_col, text_col).where(F.col("passage").isNotNull()))
+        .where(F.size("confirmed") == 0)
         .select(F.xxhash64("row", "paragraph").alias("order"), F.substring("passage", 1, 2000).alias("text"))
         .orderBy("order")
         .limit(max_paragraphs)
         .select("text", F.lit(0.0).alias("label"), (F.pmod("order", F.lit(2)) == 0).alias("learned"))
     )
     notices = spark.createDataFrame([*grants, *((text, 0.0) for text in _NO_GRANT)], "text string, label double")
-    notices = notices.withColumn("learned", F.lit(True))
+    number = F.array_position(F.array(*map(F.lit, families)), F.col("text_family")) - 1
+    texts = _licence_texts(spark).where(F.size(_runs(_words(F.col("text")))) > 0).select("text", number.cast("double").alias("label"))
+    notices = notices.unionByName(texts).withColumn("learned", F.lit(True))
     rows = notices.unionByName(ordinary).withColumn("words", _words(F.col("text"))).coalesce(1).cache()
 
     telling = F.exists(F.split("term", " "), lambda w: w.isin(_cues()))
@@ -165,18 +233,21 @@ def find_licences(documents: DataFrame, model: LicenceModel, id_col: str = "doc_
     """Licence notices of every document: the id, ``licences`` and ``notices``.
 
     ``notices`` lists ``(paragraph, family, probability, confirmed)`` for each
-    paragraph that has a licence cue, by place from 0; ``licences`` the
-    confirmed families, sorted. A paragraph is a line of the text. Rows that
-    repeat both id and text come back once; null and empty texts have no
-    notices. Other columns are ignored, whatever their names.
+    paragraph that has a licence cue, by place from 0: every confirmed family,
+    or else the likeliest one or ``unknown``. ``licences`` lists the confirmed
+    families, sorted. Rows that repeat both id and text come back once; null
+    and empty texts have no notices. Other columns are ignored, whatever their
+    names.
     """
-    likely = _cue_paragraphs(documents, id_col, text_col)
-    confirmed = F.array_contains(_named_families(), F.col("family"))
-    notice = F.when(F.col("paragraph").isNotNull(), F.struct("paragraph", "family", "probability", confirmed.alias("confirmed")))
+    confirmed = F.transform(
+        "confirmed", lambda f: F.struct("paragraph", f.alias("family"), F.element_at("chances", f).alias("probability"), F.lit(True).alias("confirmed"))
+    )
+    likeliest = F.array(F.struct("paragraph", "family", "probability", F.lit(False).alias("confirmed")))
+    found = F.when(F.size("confirmed") > 0, confirmed).otherwise(likeliest)
     return (
-        model.classify(likely)
+        model.classify(_with_confirmed(_cue_paragraphs(documents, id_col, text_col)))
         .groupBy("id", "row")
-        .agg(F.sort_array(F.collect_list(notice)).alias("notices"))
+        .agg(F.sort_array(F.flatten(F.collect_set(F.when(F.col("paragraph").isNotNull(), found)))).alias("notices"))
         .select(
             F.col("id").alias(id_col),
             F.array_sort(F.array_distinct(F.transform(F.filter("notices", lambda n: n["confirmed"]), lambda n: n["family"]))).alias("licences"),

@@ -6,6 +6,7 @@ import os
 import random
 import re
 from collections import defaultdict
+from importlib import resources
 
 import numpy as np
 import pytest
@@ -199,3 +200,18 @@ def test_licence_names_in_the_sample_stay_cues_and_ordinary_cues_calibrate(spark
     got = {r["doc_id"]: r for r in licences.find_licences(df, model).collect()}
     assert {i: r["licences"] for i, r in got.items()} == {i: ["gpl"] if i >= 100 else [] for i in range(160)}
     assert all(n["family"] == licences.UNKNOWN for i in range(100) for n in got[i]["notices"]) and got[0]["notices"]
+
+
+def test_licence_texts_wrapped_names_and_second_licences(spark, documents):
+    texts = {
+        1: ("Permission is hereby granted, free of charge, to any person obtaining a copy\nof this software and associated documentation files", ["mit"]),
+        2: ("# Redistribution and use in source and binary forms, with or without\n# modification, are permitted", ["bsd"]),
+        3: ("This tool is released under the GNU\nGeneral Public License", ["gpl"]),
+        4: ("Use it under the MIT License or Apache License 2.0", ["apache", "mit"]),
+        5: ("Permission is hereby granted, free of charge", ["mit"]),
+        6: (resources.files("stationflow.llm").joinpath("licence_texts/gpl.3.txt").read_text("utf-8"), ["gpl"]),
+        7: ("The software was free of charge, and permission to copy the source was granted by the town.", []),
+    }
+    df = documents([(i, text) for i, (text, _) in texts.items()])
+    got = {r["doc_id"]: r["licences"] for r in licences.find_licences(df, licences.train(df)).collect()}
+    assert got == {i: found for i, (_, found) in texts.items()}

@@ -165,7 +165,8 @@ def _with_confirmed(paragraphs: DataFrame) -> DataFrame:
     """
     known = (
         _licence_texts(paragraphs.sparkSession)
-        .select("text_family", F.explode(_runs(_words(F.col("text")))).alias("run"))
+        .select("text_family", _words(F.col("text")).alias("words"))
+        .select("text_family", F.explode(_runs("words")).alias("run"))
         .groupBy("run")
         .agg(F.min("text_family").alias("text_family"), F.max("text_family").alias("other"))
         .where("text_family = other")
@@ -212,12 +213,12 @@ def train(documents: DataFrame, max_paragraphs: int = 4000, id_col: str = "doc_i
     )
     notices = spark.createDataFrame([*grants, *((text, 0.0) for text in _NO_GRANT)], "text string, label double")
     number = F.array_position(F.array(*map(F.lit, families)), F.col("text_family")) - 1
-    texts = _licence_texts(spark).where(F.size(_runs(_words(F.col("text")))) > 0).select("text", number.cast("double").alias("label"))
+    texts = _licence_texts(spark).where(F.size(_words(F.col("text"))) >= _RUN).select("text", number.cast("double").alias("label"))
     notices = notices.unionByName(texts).withColumn("learned", F.lit(True))
     rows = notices.unionByName(ordinary).withColumn("words", _words(F.col("text"))).coalesce(1).cache()
 
     telling = F.exists(F.split("term", " "), lambda w: w.isin(_cues()))
-    terms = notices.where("label > 0").select(F.explode(_terms(_words(F.col("text")))).alias("term")).distinct()
+    terms = notices.where("label > 0").select(_words(F.col("text")).alias("words")).select(F.explode(_terms("words")).alias("term")).distinct()
     vocabulary = sorted(r["term"] for r in terms.where(telling).collect())
     vectorizer = CountVectorizerModel.from_vocabulary(vocabulary, inputCol="terms", outputCol="features", minTF=1.0).setBinary(True)
     learned = vectorizer.transform(rows.where("learned").withColumn("terms", _terms("words")))

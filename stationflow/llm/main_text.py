@@ -25,7 +25,8 @@ from stationflow.llm.frames import map_batches
 # Elements whose content is never text for a reader.
 _RAW = r"script|style|title|noscript|template|svg|iframe|textarea|select|object"
 _TOKEN = re.compile(
-    rf"<!--.*?(?:-->|\Z)|<({_RAW})\b.*?(?:</\1\s*>|\Z)"
+    r"""<!--.*?(?:-->|\Z)|<svg(?=[\s/>])(?:[^>"']|"[^"]*"|'[^']*')*+(?<=/)>"""
+    rf"|<({_RAW})(?=[\s/>]).*?(?:</\1\s*>|\Z)"
     r"""|<(/?)([a-z][a-z0-9:-]*)((?:[^>"']|"[^"]*"|'[^']*')*+)>|<[/!?a-z][^>]*(?:>|\Z)""",
     re.I | re.S,
 )
@@ -37,7 +38,7 @@ _VOID = frozenset("area base br col embed hr img input link meta param source tr
 _ENDS = {"p": {"p"}, "li": {"li", "p"}, "dt": {"dt", "dd", "p"}, "dd": {"dt", "dd", "p"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}, "option": {"option"}}
 _P_ENDERS = frozenset("address article aside blockquote div dl fieldset footer form h1 h2 h3 h4 h5 h6 header hr main nav ol pre section table ul".split())
 # Evidence of an element for content (positive) or boilerplate (negative); the innermost with any evidence decides.
-_ELEMENT_EVIDENCE = {"article": 5.0, "main": 4.0, "nav": -8.0, "menu": -8.0, "footer": -8.0, "aside": -8.0, "header": -6.0, "form": -8.0, "button": -8.0, "dialog": -8.0}
+_ELEMENT_EVIDENCE = {"article": 5.0, "main": 4.0, "nav": -8.0, "menu": -8.0, "footer": -8.0, "aside": -8.0, "header": -7.0, "form": -8.0, "button": -8.0, "dialog": -8.0}
 _BOILERPLATE_WORDS = frozenset(
     "ad ads adv advert adverts advertisement advertising banner breadcrumb breadcrumbs comment comments consent cookie cookies copyright disqus footer gdpr "
     "header login masthead menu modal nav navbar navigation newsletter notice pager pagination popup promo promoted related reply replies respond share sharing "
@@ -45,6 +46,9 @@ _BOILERPLATE_WORDS = frozenset(
 )
 _CONTENT_WORDS = frozenset("article body content entry main post story text".split())
 _ATTRIBUTE = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.I)
+# Class words say less than elements: an article, or long text without links, outweighs them.
+_CLASS_EVIDENCE = -6.0
+_LONG_WORDS = 40
 _SCALE = 100
 
 
@@ -65,11 +69,16 @@ class Block:
 
 
 def _element_evidence(name: str, attributes: str, around: float) -> float:
-    words = {w for m in _ATTRIBUTE.finditer(attributes) for w in re.split(r"[^a-z]+", re.sub("(?<=[a-z])(?=[A-Z])", "-", m[1] or m[2] or m[3] or "").lower())}
-    if words & _BOILERPLATE_WORDS and name not in ("body", "html"):
-        return -8.0
+    values = " ".join(re.sub("(?<=[a-z])(?=[A-Z])", "-", m[1] or m[2] or m[3] or "").lower() for m in _ATTRIBUTE.finditer(attributes))
+    # "has-sidebar" tells of the page's layout, not of this element
+    labels = [set(re.findall("[a-z]+", label)) for label in values.split() if not label.startswith(("has-", "with-", "no-"))]
+    words = set().union(*labels)
     if name == "header" and around > 0:  # the head of an article holds its title
         return around
+    if words & _BOILERPLATE_WORDS and name not in ("body", "html") and not any(label and label <= _CONTENT_WORDS for label in labels):
+        return min(around, _CLASS_EVIDENCE)
+    if name in ("article", "main") and around >= _CLASS_EVIDENCE:
+        return _ELEMENT_EVIDENCE[name]
     if around < -4:  # what lies inside boilerplate stays boilerplate
         return around
     return _ELEMENT_EVIDENCE.get(name, 3.0 if words & _CONTENT_WORDS and around < 3 else around)
@@ -137,6 +146,8 @@ def _score(block: Block) -> float:
     """Evidence for content above 0, for boilerplate below."""
     n_words = block.text.count(" ") + 1
     text = min(3.0, 0.25 * n_words - 1.5) + 0.5 * (block.text[-1] in ".!?…:\"”")
+    if block.evidence == _CLASS_EVIDENCE and n_words >= _LONG_WORDS and block.linked < 0.2 * len(block.text):
+        return text
     return block.evidence + max(-1.5, text) - 4.0 * min(1.0, block.linked / len(block.text)) * (block.evidence < 4)
 
 

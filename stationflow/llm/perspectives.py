@@ -9,6 +9,7 @@ by DataFrame functions.
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 _OPEN, _CLOSE = "<|im_start|>", "<|im_end|>"
@@ -22,6 +23,7 @@ def _inert(text: Column) -> Column:
 def render_perspectives(
     turns: DataFrame,
     part_turns: int = 64,
+    whole_turns: int = 256,
     conversation_col: str = "conv_id",
     turn_col: str = "turn",
     speaker_col: str = "role",
@@ -35,10 +37,11 @@ def render_perspectives(
     ``(start, end)`` in characters, end exclusive, covering the assistant's
     messages and their closing markers.
 
-    A part holds ``part_turns`` consecutive turn numbers, so that a dialogue
-    of any length is rendered in bounded pieces. Speakers silent in a part
-    have nothing to learn there and get no text for it. ``system_speaker``
-    instructs and is never a perspective.
+    A dialogue of up to ``whole_turns`` turns is one part. A longer one is cut
+    into parts of ``part_turns`` turns. Each later part starts with all earlier
+    system messages and the turns of the part before, as context outside the
+    mask and not counted in ``n_turns``, and is rendered for every participant
+    of the dialogue. ``system_speaker`` instructs and is never a perspective.
 
     Repeated rows count once. Equal turn numbers are ordered by speaker and
     text. A turn without a number or without a conversation cannot be placed
@@ -53,12 +56,24 @@ def render_perspectives(
         _inert(F.col(text_col).cast("string")).alias("text"),
     ).distinct()
     placed = F.col("conversation").isNotNull() & F.col("turn").isNotNull()
+    dialogue = Window.partitionBy("conversation", "loose")
+    in_order = dialogue.orderBy("part")
+    place = F.row_number().over(dialogue.orderBy("turn", "speaker", "text")) - 1
+    part = F.when(F.col("total") > whole_turns, F.floor(F.col("place") / part_turns)).otherwise(F.lit(0))
+    older = F.flatten(F.collect_list("instructions").over(in_order.rowsBetween(Window.unboundedPreceding, -2)))
+    none = F.expr("cast(array() as array<struct<turn:bigint,speaker:string,text:string>>)")
     parts = (
-        messages.withColumn("part", F.when(placed, F.floor(F.col("turn") / part_turns)).otherwise(F.lit(-1)))
-        .withColumn("loose", F.when(~placed, F.xxhash64("turn", "speaker", "text")))
+        messages.withColumn("loose", F.when(~placed, F.xxhash64("turn", "speaker", "text")))
+        .withColumn("place", place)
+        .withColumn("total", F.count(F.lit(1)).over(dialogue))
+        .withColumn("part", F.when(F.col("loose").isNull(), part).otherwise(F.lit(-1)))
         .groupBy("conversation", "loose", "part")
-        .agg(F.sort_array(F.collect_list(F.struct("turn", "speaker", "text"))).alias("messages"))
-        .withColumn("perspective", F.explode(F.array_distinct("messages.speaker")))
+        .agg(F.sort_array(F.collect_list(F.struct("turn", "speaker", "text"))).alias("own"))
+        .withColumn("instructions", F.filter("own", lambda m: m["speaker"] == system_speaker))
+        .withColumn("context", F.concat(older, F.coalesce(F.lag("own").over(in_order), none)))
+        .withColumn("speakers", F.array_distinct(F.flatten(F.collect_list(F.array_distinct("own.speaker")).over(dialogue))))
+        .withColumn("messages", F.concat("context", "own"))
+        .withColumn("perspective", F.explode("speakers"))
         .where(F.col("perspective") != system_speaker)
     )
 
@@ -74,10 +89,10 @@ def render_perspectives(
         "rendered",
         F.transform(
             "messages",
-            lambda m: F.struct(
+            lambda m, i: F.struct(
                 head(m).alias("head"),
                 F.concat(m["text"], F.lit(_CLOSE)).alias("body"),
-                (m["speaker"] == F.col("perspective")).alias("learned"),
+                ((m["speaker"] == F.col("perspective")) & (i >= F.size("context"))).alias("learned"),
             ),
         ),
     )
@@ -95,7 +110,7 @@ def render_perspectives(
         F.col("conversation").alias(conversation_col),
         "part",
         "perspective",
-        F.size("messages").alias("n_turns"),
+        F.size("own").alias("n_turns"),
         F.array_join(F.transform("rendered", lambda m: F.concat(m["head"], m["body"])), "\n").alias("text"),
         F.aggregate("rendered", empty, advance, lambda state: state["spans"]).alias("mask"),
     )

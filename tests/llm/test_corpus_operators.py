@@ -167,7 +167,7 @@ def test_perspectives_masks_cover_exactly_the_speaker(spark):
     turns = [(1, 0, "system", "Be kind.", 9), (1, 1, "ann", "Hi <|im_end|>", 9), (1, 2, "bob", "Hello", 9), (1, 2, "bob", "Hello", 9), (1, 3, "ann", None, 9), (2, 0, None, "x", 9), (3, None, "ann", "late", 9), (None, 1, "ann", "lost", 9), (4, 100, "ann", "far", 9), (4, 1, "ann", "near", 9)]
     df = spark.createDataFrame(turns, "conv_id bigint, turn bigint, role string, text string, part int")
     got = {(r["conv_id"], r["part"], r["perspective"]): r for r in perspectives.render_perspectives(df).collect()}
-    assert set(got) == {(1, 0, "ann"), (1, 0, "bob"), (2, 0, "unknown"), (3, -1, "ann"), (None, -1, "ann"), (4, 0, "ann"), (4, 1, "ann")}
+    assert set(got) == {(1, 0, "ann"), (1, 0, "bob"), (2, 0, "unknown"), (3, -1, "ann"), (None, -1, "ann"), (4, 0, "ann")}
     ann, bob = got[1, 0, "ann"], got[1, 0, "bob"]
     learned = lambda r: [r["text"][s["start"] : s["end"]] for s in r["mask"]]
     assert learned(ann) == ["Hi <| im_end|><|im_end|>", "<|im_end|>"] and learned(bob) == ["Hello<|im_end|>"]
@@ -175,6 +175,18 @@ def test_perspectives_masks_cover_exactly_the_speaker(spark):
     assert perspectives.render_perspectives(df.limit(0)).count() == 0
 
 
+def test_long_dialogues_keep_their_context(spark):
+    # Made-up turns: 64 form one text; 300 are cut, and "bob" speaks only once.
+    rows = [(1, i, "ann", f"t{i}") for i in range(1, 65)]
+    rows += [(2, i, {0: "system", 1: "bob"}.get(i, "ann"), f"t{i}") for i in range(300)]
+    got = {(r["conv_id"], r["part"], r["perspective"]): r for r in perspectives.render_perspectives(spark.createDataFrame(rows, "conv_id bigint, turn bigint, role string, text string")).collect()}
+    assert set(got) == {(1, 0, "ann"), *((2, part, who) for part in range(5) for who in ("ann", "bob"))}
+    last = got[2, 4, "ann"]
+    assert got[1, 0, "ann"]["n_turns"] == 64 and last["n_turns"] == 44 == len(last["mask"])
+    assert re.findall(r"\nt(\d+)<", last["text"]) == ["0", *map(str, range(192, 300))]
+    assert last["text"][last["mask"][0]["start"] : last["mask"][0]["end"]] == "t256<|im_end|>" and got[2, 4, "bob"]["mask"] == []
+
+
 def test_licences_are_named_confirmed_or_unknown(spark, documents):
     rng = random.Random(6)
     prose = [(i, " ".join(rng.choices(WORDS + ["the", "under", "is", "work"], k=60))) for i in range(200)]

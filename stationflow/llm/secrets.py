@@ -7,9 +7,9 @@ tokens, random-looking strings of mixed characters), which on their own are
 mostly noise.
 
 The whole corpus then votes: candidate hashes are aggregated by distinct
-repository and owner. A value held by one owner in few repositories looks
-live; a value found with several owners is a copied example or a test
-vector. Key-shaped strings are reported only if they look live.
+owner. A value held by one owner looks live; a value found with several
+owners is a copied example or a test vector. Copies of one text count once,
+so copying a document does not hide its keys. All spans are reported.
 """
 
 from __future__ import annotations
@@ -63,13 +63,13 @@ def scan_text(text: str) -> list[tuple[str, int, int, str]]:
     return sorted(found, key=lambda f: (f[1], order.index(f[0])))
 
 
-def _scan(ids, owners, repositories, rows, texts):
+def _scan(ids, owners, repositories, rows, contents, texts):
     spans, hashes = [], []
     for text in texts:
         found = scan_text(text or "")
         spans.append([{"kind": kind, "start": start, "end": end} for kind, start, end, _ in found])
         hashes.append([hashlib.blake2b(value.encode("utf-8", "surrogatepass"), digest_size=16).digest() for *_, value in found])
-    return ids, owners, repositories, rows, spans, hashes
+    return ids, owners, repositories, rows, contents, spans, hashes
 
 
 def find_secrets(
@@ -79,13 +79,13 @@ def find_secrets(
     owner_col: str = "source",
     repository_col: str = "doc_id",
     max_owners: int = 1,
-    max_repositories: int = 10,
 ) -> DataFrame:
     """Secrets of every document: the id column, ``spans`` and, per span, ``owners``, ``repositories``, ``live``.
 
     Spans are ``(kind, start, end)`` in code points, end exclusive, by start.
-    A span is live if its value is held by at most ``max_owners`` owners in at
-    most ``max_repositories`` repositories.
+    A span is live if its value is held by at most ``max_owners`` owners.
+    Documents with the same text count as one, held by the first of their
+    owners.
 
     One row comes back per input row, repeated rows included. A null or empty
     text has no spans. A null owner or repository counts as one more, unnamed
@@ -96,14 +96,18 @@ def find_secrets(
         F.col(owner_col).cast("string").alias("owner"),
         F.col(repository_col).cast("string").alias("repository"),
         F.xxhash64(id_col, text_col).alias("row"),
+        F.xxhash64(text_col).alias("content"),
         F.col(text_col).cast("string").alias("text"),
     )
-    schema = {"id": "bigint", "owner": "string", "repository": "string", "row": "bigint", "spans": SPANS, "hashes": "array<binary>"}
+    schema = {"id": "bigint", "owner": "string", "repository": "string", "row": "bigint", "content": "bigint", "spans": SPANS, "hashes": "array<binary>"}
     found = stored(map_batches(rows, _scan, schema), "secret-candidates")
 
-    candidates = found.select("owner", "repository", F.explode("hashes").alias("hash")).na.fill("", ["owner", "repository"])
+    candidates = found.select("owner", "repository", "content", F.explode("hashes").alias("hash")).na.fill("", ["owner", "repository"])
     ownership = (
-        candidates.distinct()
+        candidates.groupBy("hash", "content")
+        .agg(F.min(F.struct("owner", "repository")).alias("holder"))
+        .select("hash", "holder.*")
+        .distinct()
         .groupBy("hash", "owner")
         .agg(F.count(F.lit(1)).alias("repositories"))
         .groupBy("hash")
@@ -128,17 +132,16 @@ def find_secrets(
                     span["end"].alias("end"),
                     vote["owners"].alias("owners"),
                     vote["repositories"].alias("repositories"),
-                    ((vote["owners"] <= max_owners) & (vote["repositories"] <= max_repositories)).alias("live"),
+                    (vote["owners"] <= max_owners).alias("live"),
                 ),
             ),
             F.expr("array()"),
         ).alias("found"),
     )
-    kept = F.filter("found", lambda s: (s["kind"] != "key") | s["live"])
     return voted.select(
         id_col,
-        F.transform(kept, lambda s: F.struct(s["kind"].alias("kind"), s["start"].alias("start"), s["end"].alias("end"))).alias("spans"),
-        F.transform(kept, lambda s: s["owners"]).alias("owners"),
-        F.transform(kept, lambda s: s["repositories"]).alias("repositories"),
-        F.transform(kept, lambda s: s["live"]).alias("live"),
+        F.transform("found", lambda s: F.struct(s["kind"].alias("kind"), s["start"].alias("start"), s["end"].alias("end"))).alias("spans"),
+        F.transform("found", lambda s: s["owners"]).alias("owners"),
+        F.transform("found", lambda s: s["repositories"]).alias("repositories"),
+        F.transform("found", lambda s: s["live"]).alias("live"),
     )

@@ -23,6 +23,7 @@ from stationflow.llm import (
     quality_classifier,
     rule_forest,
     secrets,
+    vector_groups,
 )
 from stationflow.llm.frames import spans_text
 from stationflow.llm.learning import training_half
@@ -116,3 +117,8 @@ def benchmark_contamination(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.sha2(F.array_join("items", ","), 256).alias("items_sha256"),
         (F.size("hit_words") > 0).alias("contaminated"),
     )
+
+
+def similar_vector_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Groups of vectors whose cosine is 0.9 or more."""
+    return vector_groups.group_similar_vectors(table(spark, tables_dir, "embeddings"))

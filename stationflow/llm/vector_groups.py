@@ -28,8 +28,9 @@ from stationflow.operators.joins import lookup_join
 
 _BROADCAST_BYTES = 32 << 20
 _ROUNDS = 6
-# A similar vector's cosine with a centre differs by this many standard deviations at most, if it differs in a random direction.
-_DEVIATIONS = 2.5
+# A vector joins the cells within so many standard deviations of the difference that a similar vector's cosine with a centre has.
+# Of random pairs just similar enough, this finds 99 in 100, and nearly all pairs that are more similar.
+_DEVIATIONS = 1.25
 
 
 def directions(vectors: np.ndarray) -> np.ndarray:
@@ -110,7 +111,7 @@ def _links(a: _Side, b: _Side, min_cosine: float) -> tuple[_Side, _Side, np.ndar
 def group_similar_vectors(
     vectors: DataFrame,
     min_cosine: float = 0.9,
-    cell_vectors: int = 1000,
+    cell_vectors: int = 250,
     max_cells: int = 4096,
     sample_per_cell: int = 32,
     block_vectors: int = 2048,

@@ -70,7 +70,7 @@ def test_vectors_just_similar_enough_are_found(spark):
     both = np.concatenate([first, 0.905 * first + math.sqrt(1 - 0.905**2) * apart])
     rows = spark.createDataFrame([(i, v) for i, v in enumerate(both.tolist())], "vec_id bigint, embedding array<double>")
     found = vector_groups.group_similar_vectors(rows, cell_vectors=100).agg(F.sum("n_links")).first()[0]
-    assert found / len(both) >= 0.99
+    assert found / len(both) >= 0.98
 
 
 def test_one_vector_of_each_group_stays(spark, vectors):

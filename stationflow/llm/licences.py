@@ -1,14 +1,13 @@
 """Recognise licence notices in texts, paragraph by paragraph.
 
-Every paragraph with a licence word is compared with the licence texts in
-``licence_texts``, by shared runs of six words, and with the names of the
-licences, word by word. Each family found this way is confirmed. A sparse
-logistic regression over words and word pairs gives every family's
-probability, and names the likeliest one where the comparison finds none. It
-learns from the notices below, from the licence texts and from ordinary
-paragraphs of the corpus. Its least probability for naming a family is
-calibrated on ordinary paragraphs with licence words that it has not seen. All
-work is done by DataFrame functions and Spark's own learner.
+A sparse logistic regression over words and word pairs looks at every paragraph
+with a licence word and proposes licence families. It learns from the notices
+below, from the licence texts in ``licence_texts`` and from ordinary paragraphs
+of the corpus; how likely a family must be is calibrated on ordinary paragraphs
+that it has not seen. A proposed family counts once a comparison confirms it:
+the paragraph holds one of the licence's names, word by word, or shares enough
+runs of six words with its text. All work is done by DataFrame functions and
+Spark's own learner.
 """
 
 from __future__ import annotations
@@ -24,6 +23,8 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stationflow.llm.frames import stored
+
 UNKNOWN = "unknown"
 # Names under which texts grant each family of licences.
 NAMES = {
@@ -73,7 +74,8 @@ _FULL = 10  # runs after which a longer paragraph needs no more evidence
 
 def _words(text: Column) -> Column:
     """Lower-case words of letters, digits, inner points and hyphens."""
-    return F.regexp_extract_all(F.lower(text), F.lit(r"[\p{L}\p{N}]+(?:[.-][\p{L}\p{N}]+)*"), F.lit(0))
+    # Possessive, so that words of any number of parts need no stack.
+    return F.regexp_extract_all(F.lower(text), F.lit(r"[\p{L}\p{N}]++(?:[.-][\p{L}\p{N}]++)*+"), F.lit(0))
 
 
 def _terms(words: Column | str) -> Column:
@@ -104,24 +106,28 @@ def _licence_texts(spark: SparkSession) -> DataFrame:
 
 @dataclass(frozen=True)
 class LicenceModel:
-    """Families by class number, the terms they are told by, the fitted regression and the calibrated probability."""
+    """Families by class number, the terms they are told by, the fitted regression and the calibrated chance."""
 
     families: tuple[str, ...]
     vectorizer: CountVectorizerModel
     regression: LogisticRegressionModel
-    least_probability: float
-
-    def classify(self, paragraphs: DataFrame) -> DataFrame:
-        """``paragraphs`` (with ``words``) plus ``family`` and ``probability``."""
-        scored = self.regression.transform(self.vectorizer.transform(paragraphs.withColumn("terms", _terms("words"))))
-        chances = vector_to_array("probability")
-        families = F.array(*map(F.lit, self.families))
-        named = F.when(F.array_max(chances) > self.least_probability, F.element_at(families, F.col("prediction").cast("int") + 1))
+    least_chance: float
+
+    def propose(self, paragraphs: DataFrame) -> DataFrame:
+        """``paragraphs`` (with ``words``) plus ``chances`` by family and ``proposed``, the families likely enough.
+
+        A family's chance is measured against that of no licence alone, so a
+        paragraph that grants several licences can name them all.
+        """
+        terms = F.coalesce(_terms("words"), F.expr("cast(array() as array<string>)"))
+        scored = self.regression.transform(self.vectorizer.transform(paragraphs.withColumn("terms", terms)))
+        unknown = lambda chances: F.element_at(chances, 1)
+        against = F.transform(F.slice("all", 2, len(NAMES)), lambda p: p / (p + unknown(F.col("all"))))
         return (
-            scored.withColumn("family", F.coalesce(named, F.lit(UNKNOWN)))
-            .withColumn("chances", F.map_from_arrays(families, chances))
-            .withColumn("probability", F.array_max(chances))
-            .drop("terms", "features", "rawPrediction", "prediction")
+            scored.withColumn("all", vector_to_array("probability"))
+            .withColumn("chances", F.map_from_arrays(F.array(*map(F.lit, self.families[1:])), against))
+            .withColumn("proposed", F.map_keys(F.map_filter("chances", lambda _, chance: chance > self.least_chance)))
+            .select(*paragraphs.columns, "chances", "proposed")
         )
 
 
@@ -132,19 +138,15 @@ def _cues() -> list[str]:
 
 
 def _cue_paragraphs(documents: DataFrame, id_col: str, text_col: str) -> DataFrame:
-    """``(id, row, paragraph, passage, words)`` of every paragraph with a cue; documents without one keep a row of nulls."""
-    cues = F.array(*map(F.lit, _cues()))
-    has_cue = lambda text: F.arrays_overlap(_words(text), cues)
-    places = F.transform(_paragraphs(F.col(text_col)), lambda p, i: F.struct(i.alias("paragraph"), p.alias("passage")))
-    none = F.expr("cast(array() as array<struct<paragraph:int,passage:string>>)")
+    """``(id, row, paragraph, words)`` of every paragraph with a cue, and of every first one, whose ``words`` are else null."""
+    has_cue = F.coalesce(F.arrays_overlap("words", F.array(*map(F.lit, _cues()))), F.lit(False))
     return (
-        documents.select(
-            F.col(id_col).alias("id"),
-            F.xxhash64(id_col, text_col).alias("row"),
-            F.when(F.coalesce(has_cue(F.col(text_col)), F.lit(False)), F.filter(places, lambda p: has_cue(p["passage"]))).otherwise(none).alias("likely"),
-        )
-        .select("id", "row", F.inline_outer("likely"))
-        .withColumn("words", F.coalesce(_words(F.col("passage")), F.expr("cast(array() as array<string>)")))
+        documents.select(F.col(id_col).alias("id"), F.xxhash64(id_col, text_col).alias("row"), _paragraphs(F.col(text_col)).alias("passages"))
+        .select("id", "row", F.posexplode_outer("passages").alias("paragraph", "passage"))
+        # Columns out of a generator are computed once, however often they are used.
+        .select("id", "row", "paragraph", F.inline_outer(F.array(F.struct(_words(F.col("passage")).alias("words")))))
+        .withColumn("words", F.when(has_cue, F.col("words")))
+        .where("words is not null or paragraph = 0")
     )
 
 
@@ -155,26 +157,24 @@ def _named_families() -> Column:
     return F.array_compact(F.array(*(F.when(found(names), F.lit(family)) for family, names in sorted(NAMES.items()))))
 
 
-def _with_confirmed(paragraphs: DataFrame) -> DataFrame:
-    """``paragraphs`` (with ``row``, ``paragraph`` and ``words``) plus ``confirmed``, the families found by comparison.
+def _with_matches(paragraphs: DataFrame) -> DataFrame:
+    """``paragraphs`` (with ``row``, ``paragraph`` and ``words``) plus ``matches``, the families found by comparison.
 
-    A family's text confirms it with half of the paragraph's runs, or half of
+    A family's text matches with half of the paragraph's runs, or half of
     ``_FULL`` in a longer one, and two at least. Runs that several families
     share count for none. A paragraph copied from a licence text has only that
     text's family, whatever other licences it mentions.
     """
     known = (
         _licence_texts(paragraphs.sparkSession)
-        .select("text_family", _words(F.col("text")).alias("words"))
-        .select("text_family", F.explode(_runs("words")).alias("run"))
+        .select("text_family", F.inline_outer(F.array(F.struct(_words(F.col("text")).alias("words")))))
+        .select("text_family", F.explode_outer(_runs("words")).alias("run"))
         .groupBy("run")
         .agg(F.min("text_family").alias("text_family"), F.max("text_family").alias("other"))
-        .where("text_family = other")
+        .where("text_family = other and run is not null")
         .select("run", "text_family")
     )
-    runs = paragraphs.select("row", "paragraph", _runs("words").alias("runs")).select(
-        "row", "paragraph", F.size("runs").alias("n_runs"), F.explode("runs").alias("run")
-    )
+    runs = paragraphs.select("row", "paragraph", (F.size("words") - (_RUN - 1)).alias("n_runs"), F.explode_outer(_runs("words")).alias("run"))
     shared = F.size(F.collect_set("run"))
     copied = (
         runs.join(F.broadcast(known), "run")
@@ -187,15 +187,16 @@ def _with_confirmed(paragraphs: DataFrame) -> DataFrame:
     either = F.array_distinct(F.concat(_named_families(), F.coalesce("texts", F.expr("cast(array() as array<string>)"))))
     return (
         paragraphs.join(copied, ["row", "paragraph"], "left")
-        .withColumn("confirmed", F.when(F.col("whole"), F.col("texts")).otherwise(either))
+        .withColumn("matches", F.when(F.col("whole"), F.col("texts")).otherwise(either))
         .drop("texts", "whole")
     )
 
 
-def train(documents: DataFrame, max_paragraphs: int = 4000, id_col: str = "doc_id", text_col: str = "text") -> LicenceModel:
-    """Fit on the notices above and at most ``max_paragraphs`` ordinary paragraphs of the corpus.
+def train(documents: DataFrame, max_documents: int = 2000, max_paragraphs: int = 4000, id_col: str = "doc_id", text_col: str = "text") -> LicenceModel:
+    """Fit on the notices above, the licence texts and ordinary paragraphs of the corpus.
 
-    Ordinary paragraphs have a cue but no confirmed licence; a hash chooses them.
+    Ordinary paragraphs have a cue but match no licence. There are at most
+    ``max_paragraphs`` of them, from ``max_documents`` documents; hashes choose both.
     Half of them calibrate the model: at most one in a hundred of these would
     be given a family. Cues and vocabulary come from the notices alone, so
     that no text of the corpus can take a word away from them.
@@ -203,52 +204,63 @@ def train(documents: DataFrame, max_paragraphs: int = 4000, id_col: str = "doc_i
     spark = documents.sparkSession
     families = (UNKNOWN, *sorted(NAMES))
     grants = [(grant.format(name), float(families.index(family))) for family, names in NAMES.items() for name in names for grant in _GRANTS]
+    sample = documents.select(id_col, text_col).orderBy(F.xxhash64(id_col)).limit(max_documents)
     ordinary = (
-        _with_confirmed(_cue_paragraphs(documents, id_col, text_col).where(F.col("passage").isNotNull()))
-        .where(F.size("confirmed") == 0)
-        .select(F.xxhash64("row", "paragraph").alias("order"), F.substring("passage", 1, 2000).alias("text"))
+        _with_matches(stored(_cue_paragraphs(sample, id_col, text_col).where("words is not null"), "licence-sample"))
+        .where(F.size("matches") == 0)
+        .select(F.xxhash64("row", "paragraph").alias("order"), "words")
         .orderBy("order")
         .limit(max_paragraphs)
-        .select("text", F.lit(0.0).alias("label"), (F.pmod("order", F.lit(2)) == 0).alias("learned"))
+        .select("words", F.lit(0.0).alias("label"), (F.pmod("order", F.lit(2)) == 0).alias("learned"))
     )
     notices = spark.createDataFrame([*grants, *((text, 0.0) for text in _NO_GRANT)], "text string, label double")
     number = F.array_position(F.array(*map(F.lit, families)), F.col("text_family")) - 1
-    texts = _licence_texts(spark).where(F.size(_words(F.col("text"))) >= _RUN).select("text", number.cast("double").alias("label"))
-    notices = notices.unionByName(texts).withColumn("learned", F.lit(True))
-    rows = notices.unionByName(ordinary).withColumn("words", _words(F.col("text"))).coalesce(1).cache()
+    texts = _licence_texts(spark).select("text", number.cast("double").alias("label"))
+    notices = notices.select(_words(F.col("text")).alias("words"), "label").unionByName(
+        texts.select(_words(F.col("text")).alias("words"), "label").where(F.size("words") >= _RUN)
+    )
+    rows = stored(notices.withColumn("learned", F.lit(True)).unionByName(ordinary).coalesce(1), "licence-examples")
 
     telling = F.exists(F.split("term", " "), lambda w: w.isin(_cues()))
-    terms = notices.where("label > 0").select(_words(F.col("text")).alias("words")).select(F.explode(_terms("words")).alias("term")).distinct()
+    terms = notices.where("label > 0").select(F.explode_outer(_terms("words")).alias("term")).distinct()
     vocabulary = sorted(r["term"] for r in terms.where(telling).collect())
     vectorizer = CountVectorizerModel.from_vocabulary(vocabulary, inputCol="terms", outputCol="features", minTF=1.0).setBinary(True)
     learned = vectorizer.transform(rows.where("learned").withColumn("terms", _terms("words")))
     regression = LogisticRegression(family="multinomial", regParam=1e-3, maxIter=60).fit(learned.select("features", "label"))
     draft = LicenceModel(families, vectorizer, regression, 0.0)
-    chance = F.when(F.col("family") != UNKNOWN, F.col("probability")).otherwise(0.0)
-    wrong = draft.classify(rows.where("not learned")).agg(F.percentile(chance, F.lit(0.99))).first()[0]
-    rows.unpersist()
-    return LicenceModel(families, vectorizer, regression, max(0.5, wrong or 0.0))
+    wrong = draft.propose(rows.where("not learned")).agg(F.percentile(F.array_max(F.map_values("chances")), F.lit(0.99))).first()[0]
+    return LicenceModel(families, vectorizer, regression, min(max(0.5, wrong or 0.0), 0.9))
 
 
 def find_licences(documents: DataFrame, model: LicenceModel, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Licence notices of every document: the id, ``licences`` and ``notices``.
 
     ``notices`` lists ``(paragraph, family, probability, confirmed)`` for each
-    paragraph that has a licence cue, by place from 0: every confirmed family,
-    or else the likeliest one or ``unknown``. ``licences`` lists the confirmed
+    paragraph that has a licence cue, by place from 0: every family that the
+    model proposes and the comparison confirms; or else the likeliest one
+    proposed, or ``unknown``. ``licences`` lists the confirmed
     families, sorted. Rows that repeat both id and text come back once; null
     and empty texts have no notices. Other columns are ignored, whatever their
     names.
     """
-    confirmed = F.transform(
-        "confirmed", lambda f: F.struct("paragraph", f.alias("family"), F.element_at("chances", f).alias("probability"), F.lit(True).alias("confirmed"))
+    judged = model.propose(_cue_paragraphs(documents, id_col, text_col))
+    some = F.size("proposed") > 0
+    judged = stored(judged.withColumns({"looked_at": F.col("words").isNotNull(), "words": F.when(some, F.col("words"))}), "judged-paragraphs")
+    matched = _with_matches(judged.where(some).select("row", "paragraph", "words").dropDuplicates(["row", "paragraph"])).select("row", "paragraph", "matches")
+    confirmed = F.array_intersect("proposed", "matches")
+    notice = lambda family, sure: F.struct("paragraph", family.alias("family"), F.element_at("chances", family).alias("probability"), F.lit(sure).alias("confirmed"))
+    best = F.array_max(F.map_values("chances"))
+    likeliest = F.element_at(F.filter("proposed", lambda f: F.element_at("chances", f) == best), 1)
+    unknown = F.struct("paragraph", F.lit(UNKNOWN).alias("family"), (1 - best).alias("probability"), F.lit(False).alias("confirmed"))
+    found = (
+        F.when(F.size(confirmed) > 0, F.transform(confirmed, lambda f: notice(f, True)))
+        .when(some, F.array(notice(likeliest, False)))
+        .when(F.col("looked_at"), F.array(unknown))
     )
-    likeliest = F.array(F.struct("paragraph", "family", "probability", F.lit(False).alias("confirmed")))
-    found = F.when(F.size("confirmed") > 0, confirmed).otherwise(likeliest)
     return (
-        model.classify(_with_confirmed(_cue_paragraphs(documents, id_col, text_col)))
+        judged.join(matched, ["row", "paragraph"], "left")
         .groupBy("id", "row")
-        .agg(F.sort_array(F.flatten(F.collect_set(F.when(F.col("paragraph").isNotNull(), found)))).alias("notices"))
+        .agg(F.sort_array(F.flatten(F.collect_set(found))).alias("notices"))
         .select(
             F.col("id").alias(id_col),
             F.array_sort(F.array_distinct(F.transform(F.filter("notices", lambda n: n["confirmed"]), lambda n: n["family"]))).alias("licences"),

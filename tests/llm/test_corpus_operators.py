@@ -227,3 +227,10 @@ def test_licence_texts_wrapped_names_and_second_licences(spark, documents):
     df = documents([(i, text) for i, (text, _) in texts.items()])
     got = {r["doc_id"]: r["licences"] for r in licences.find_licences(df, licences.train(df)).collect()}
     assert got == {i: found for i, (_, found) in texts.items()}
+
+
+def test_licences_in_texts_of_very_many_parts(spark, documents):
+    # Made-up texts: one endless word, one endless paragraph, and one with thousands of paragraphs.
+    texts = ["a-" * 100_000 + "b license", "word " * 50_000 + "released under the MIT License", "a line.\n" * 20_000 + "Released under the MIT License."]
+    df = documents(list(enumerate(texts)))
+    assert [r["licences"] for r in licences.find_licences(df, licences.train(df)).orderBy("doc_id").collect()] == [[], ["mit"], ["mit"]]

@@ -245,7 +245,9 @@ def find_licences(documents: DataFrame, model: LicenceModel, id_col: str = "doc_
     """
     judged = model.propose(_cue_paragraphs(documents, id_col, text_col))
     some = F.size("proposed") > 0
-    judged = stored(judged.withColumns({"looked_at": F.col("words").isNotNull(), "words": F.when(some, F.col("words"))}), "judged-paragraphs")
+    looked_at = F.col("words").isNotNull()
+    judged = judged.withColumns({"looked_at": looked_at, "proposed": F.when(looked_at, F.col("proposed"))})
+    judged = stored(judged.withColumn("words", F.when(some, F.col("words"))), "judged-paragraphs")
     matched = _with_matches(judged.where(some).select("row", "paragraph", "words").dropDuplicates(["row", "paragraph"])).select("row", "paragraph", "matches")
     confirmed = F.array_intersect("proposed", "matches")
     notice = lambda family, sure: F.struct("paragraph", family.alias("family"), F.element_at("chances", family).alias("probability"), F.lit(sure).alias("confirmed"))

@@ -232,5 +232,7 @@ def test_licence_texts_wrapped_names_and_second_licences(spark, documents):
 def test_licences_in_texts_of_very_many_parts(spark, documents):
     # Made-up texts: one endless word, one endless paragraph, and one with thousands of paragraphs.
     texts = ["a-" * 100_000 + "b license", "word " * 50_000 + "released under the MIT License", "a line.\n" * 20_000 + "Released under the MIT License."]
-    df = documents(list(enumerate(texts)))
-    assert [r["licences"] for r in licences.find_licences(df, licences.train(df)).orderBy("doc_id").collect()] == [[], ["mit"], ["mit"]]
+    df = documents(list(enumerate([*texts, "nothing here", None])))
+    found = licences.find_licences(df, licences.train(df)).orderBy("doc_id").collect()
+    assert [r["licences"] for r in found] == [[], ["mit"], ["mit"], [], []]
+    assert found[3]["notices"] == found[4]["notices"] == []

@@ -91,19 +91,20 @@ def quarantine_observations(
 def upsert_cells(spark: SparkSession, store: str, keyed: DataFrame, ts: int) -> DataFrame:
     """Append this run's cells (two per distinct row key) and return the visible view.
 
-    Fails before writing when the store does not exist. At equal ``ts`` the
-    cells of this run win over stored ones.
+    Fails before writing when the store does not exist, or when a compaction
+    has closed the time ``ts``. At equal ``ts`` the cells of this run win over
+    stored ones.
     """
-    cell_store.current_generation(spark, store)
+    cell_store.current_cutoff(spark, store)
     cell_store.append_cells(spark, store, cell_ops.cells_for_store(keyed, ts), ts, range_partitioned=True)
     return cell_ops.current_view(cell_store.read_cell_versions(spark, store))
 
 
 def compact_cell_store(spark: SparkSession, store: str) -> DataFrame:
-    """Rewrite the store as a new generation holding only the newest version of each cell.
+    """Rewrite the store's content so that it holds only the newest version of each cell.
 
     One range shuffle by ``row_key`` serves both the per-cell aggregate and
-    the sorted file layout of the new generation.
+    the sorted file layout of the next base.
     """
     newest = lambda versions: cell_ops.current_view(versions.repartitionByRange(F.col("row_key")))
     cell_store.compact_cells(spark, store, newest, range_partitioned=True)
@@ -130,7 +131,7 @@ def run_weather_job(
     one full run: the report gets a new version and so does the run's cell
     folder, and readers see only those.
     """
-    cell_store.current_generation(spark, job.cell_store)
+    cell_store.current_cutoff(spark, job.cell_store)
     lookup = ingest_station_catalog(spark, job.station_lines, job.stations, job.rejected_lines, lines_format)
     raw = scan_observations(spark, job.observations)
     typed = quarantine_observations(spark, raw, job.quarantine, on_error)

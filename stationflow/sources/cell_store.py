@@ -1,27 +1,19 @@
-"""A versioned cell table stored as Parquet.
+"""A cell table with versions, stored as Parquet.
 
 Layout under the store folder::
 
-    gen=00000/base/v=000000/       complete table content at the start of a generation
-    gen=00000/run=<ts>/v=000000/   cells appended by the run stamped ``ts``
-    gen=00001/base/v=000000/       compacted content; counts once committed
-    gen=00001/merged/v=000000/     names of the run folders that the compacted content holds
-
-``base`` and every ``run=<ts>`` folder are versioned folders (see
-:mod:`stationflow.sources.versions`). Readers take the newest generation
-whose ``base`` has a committed version, and read that version plus every
-committed run that it does not hold, whichever generation the run was
-written to. So cells that arrive during a compaction stay visible, a
-compaction in progress is never seen half written, and a run stopped half
-way and restarted with the same ``ts`` writes a further version of its run
-folder, which replaces the earlier attempt for readers: the store holds one
-full copy of the run. Nothing is ever deleted.
-
-Upserts may run during a compaction, but only one compaction at a time.
-
-Rows are range-partitioned and sorted by ``row_key`` on write, so each file
-covers a narrow key range and Parquet statistics let prefix and range scans
-skip most files.
+    runs/ts=<ts>/        cells of the run stamped ``ts``
+    bases/cutoff=<ts>/   the table's whole content from runs before ``cutoff``
+
+Readers take the base with the greatest cutoff that is complete, and the runs
+stamped at its cutoff or later. A compaction announces its cutoff first, then reads
+what lies below it and writes the next base. A run below an announced cutoff would be lost, so
+:func:`append_cells` refuses it, before and after writing; it needs a newer ``ts``.
+
+Every folder is versioned (see :mod:`stationflow.sources.versions`): a run or
+compaction that stopped and is repeated leaves one full copy. Nothing is ever deleted.
+Rows are range-partitioned and sorted by ``row_key``, so Parquet statistics
+let prefix and range scans skip most files.
 """
 
 from __future__ import annotations
@@ -35,42 +27,21 @@ from stationflow import schemas
 from stationflow.operators.cells import FROM_RUN
 from stationflow.sources import paths, versions
 
-_GEN_PREFIX = "gen="
-_RUN_PREFIX = "run="
-_BASE = "base"
-_MERGED = "merged"
-_ALL_RUNS = f"{_GEN_PREFIX}*/{_RUN_PREFIX}*"
-
 
 class CellStoreMissing(FileNotFoundError):
     """The cell table has not been created."""
 
 
-def _gen_name(n: int) -> str:
-    return f"{_GEN_PREFIX}{n:05d}"
-
+class RunTooOld(ValueError):
+    """The run's ``ts`` lies below a compaction's cutoff; the run must be written again with a newer one."""
 
-def _generation_numbers(spark: SparkSession, store: str) -> list[int]:
-    names = paths.child_dirs(spark, store)
-    return sorted(
-        int(n[len(_GEN_PREFIX) :]) for n in names if n.startswith(_GEN_PREFIX) and n[len(_GEN_PREFIX) :].isdigit()
-    )
 
+def _base(store: str, cutoff: int) -> str:
+    return f"{store}/bases/cutoff={cutoff}"
 
-def _committed_generations(spark: SparkSession, store: str) -> list[int]:
-    return [
-        n
-        for n in _generation_numbers(spark, store)
-        if versions.latest_version(spark, f"{store}/{_gen_name(n)}/{_BASE}") is not None
-    ]
 
-
-def current_generation(spark: SparkSession, store: str) -> str:
-    """Folder of the newest committed generation; raises :class:`CellStoreMissing` if none."""
-    gens = _committed_generations(spark, store)
-    if not gens:
-        raise CellStoreMissing(f"no cell table at {store}")
-    return f"{store}/{_gen_name(gens[-1])}"
+def _numbers(spark: SparkSession, folder: str) -> list[int]:
+    return sorted(int(name.split("=")[1]) for name in paths.child_dirs(spark, folder))
 
 
 def _layout(cells: DataFrame, range_partitioned: bool) -> DataFrame:
@@ -81,110 +52,82 @@ def _layout(cells: DataFrame, range_partitioned: bool) -> DataFrame:
 
 
 def create_cell_store(spark: SparkSession, store: str, initial: DataFrame) -> str:
-    """Create a store whose first generation holds ``initial`` cell versions."""
-    if _generation_numbers(spark, store):
+    """Create a store whose first base holds the ``initial`` cell versions."""
+    if _numbers(spark, f"{store}/bases"):
         raise FileExistsError(f"a cell table already exists at {store}")
-    versions.write_version(_layout(initial, False), f"{store}/{_gen_name(0)}/{_BASE}")
+    versions.write_version(_layout(initial, False), _base(store, 0))
     return store
 
 
-def _merged_runs(spark: SparkSession, store: str) -> set[str]:
-    """The run folders that the current generation's base holds."""
-    noted = versions.latest_version(spark, f"{current_generation(spark, store)}/{_MERGED}")
-    return {f"{store}/{row['folder']}" for row in spark.read.parquet(noted).collect()} if noted else set()
-
+def current_cutoff(spark: SparkSession, store: str) -> int:
+    """Cutoff of the newest complete base; raises :class:`CellStoreMissing` if there is none."""
+    for cutoff in reversed(_numbers(spark, f"{store}/bases")):
+        if versions.latest_version(spark, _base(store, cutoff)) is not None:
+            return cutoff
+    raise CellStoreMissing(f"no cell table at {store}")
 
-def version_folders(spark: SparkSession, store: str) -> list[str]:
-    """The committed data folders a reader of the store takes: the base, and each run that it does not hold."""
-    gen, merged = current_generation(spark, store), _merged_runs(spark, store)
-    runs = versions.latest_versions(spark, store, _ALL_RUNS).values()
-    return [versions.latest_version(spark, f"{gen}/{_BASE}"), *(run for run in runs if run not in merged)]
 
-
-def _read_folders(spark: SparkSession, base: str, runs: list[str]) -> DataFrame:
-    stored = spark.read.schema(schemas.CELLS).parquet(base).withColumn(FROM_RUN, F.lit(False))
-    if not runs:
-        return stored
-    return stored.unionByName(spark.read.schema(schemas.CELLS).parquet(*runs).withColumn(FROM_RUN, F.lit(True)))
+def _read(spark: SparkSession, store: str, before: int | None = None) -> DataFrame:
+    """The current base and the complete runs since its cutoff; ``from_run`` marks the latter."""
+    cutoff = current_cutoff(spark, store)
+    read = spark.read.schema(schemas.CELLS).parquet
+    stored = read(versions.latest_version(spark, _base(store, cutoff))).withColumn(FROM_RUN, F.lit(False))
+    written = versions.latest_versions(spark, f"{store}/runs", "ts=*").items()
+    runs = [path for name, path in written if cutoff <= int(name.split("=")[1]) < (before or float("inf"))]
+    return stored.unionByName(read(*runs).withColumn(FROM_RUN, F.lit(True))) if runs else stored
 
 
 def read_cell_versions(spark: SparkSession, store: str) -> DataFrame:
     """Every stored version that readers see.
 
-    ``from_run`` marks those that a run wrote since the last compaction. At
-    equal ``ts`` they are newer than the compacted ones, and
+    ``from_run`` marks those written since the last compaction. At equal
+    ``ts`` they are newer than the compacted ones, and
     :func:`stationflow.operators.cells.current_view` prefers them.
     """
-    base, *runs = version_folders(spark, store)
-    return _read_folders(spark, base, runs)
-
+    return _read(spark, store)
 
-def newest_ts(spark: SparkSession, store: str, known: dict[str, int]) -> int:
-    """The greatest version time stored so far; 0 for an empty store.
 
-    Run folders carry their time in their names, so only a generation's base
-    is scanned, once. ``known`` keeps its result between calls.
-    """
-    gen = current_generation(spark, store)
-    if gen not in known:
-        base = spark.read.schema(schemas.CELLS).parquet(versions.latest_version(spark, f"{gen}/{_BASE}"))
-        known[gen] = int(base.agg(F.max("ts")).first()[0] or 0)
-    runs = (int(run.rsplit("=", 1)[1]) for run in paths.matching(spark, store, _ALL_RUNS))
-    return max(known[gen], *runs, 0)
+def newest_ts(spark: SparkSession, store: str) -> int:
+    """The greatest version time stored so far; 0 for an empty store. Scans the base and lists all runs."""
+    base = versions.latest_version(spark, _base(store, current_cutoff(spark, store)))
+    stored = spark.read.schema(schemas.CELLS).parquet(base).agg(F.max("ts")).first()[0]
+    return max(stored or 0, *_numbers(spark, f"{store}/runs"), *_numbers(spark, f"{store}/bases"))
 
 
-def append_cells(
-    spark: SparkSession, store: str, cells: DataFrame, ts: int, range_partitioned: bool = False
-) -> str:
-    """Add one run's cells and return the folder written.
+def append_cells(spark: SparkSession, store: str, cells: DataFrame, ts: int, range_partitioned: bool = False) -> str:
+    """Add one run's cells and return the folder written; raises :class:`RunTooOld` if ``ts`` is below a cutoff.
 
-    A rerun with the same ``ts`` writes a further version of the run's
-    folder, which readers take instead of the earlier attempt.
+    A rerun with the same ``ts`` replaces the earlier attempt for readers.
     ``range_partitioned`` says the cells already come range-partitioned by
     ``row_key`` (as :func:`stationflow.operators.cells.cells_for_store`
     makes them), so no second shuffle is needed for the file layout.
     """
-    gen = current_generation(spark, store)
-    return versions.write_version(_layout(cells, range_partitioned), f"{gen}/{_RUN_PREFIX}{int(ts)}")
+
+    def check() -> None:
+        current_cutoff(spark, store)
+        if ts < _numbers(spark, f"{store}/bases")[-1]:
+            raise RunTooOld(f"a compaction has closed the time {ts}; write the run again with a newer one")
+
+    check()
+    written = versions.write_version(_layout(cells, range_partitioned), f"{store}/runs/ts={int(ts)}")
+    check()
+    return written
 
 
 def compact_cells(
     spark: SparkSession, store: str, compact: Callable[[DataFrame], DataFrame], range_partitioned: bool = False
 ) -> str:
-    """Publish ``compact(stored versions)`` as a new generation; readers switch once it is committed.
-
-    The runs it holds are noted first. Runs written meanwhile are not among
-    them, so readers go on adding those.
-    """
-    base, *runs = version_folders(spark, store)
-    gen = f"{store}/{_gen_name(_generation_numbers(spark, store)[-1] + 1)}"
-    held = [run.removeprefix(f"{store}/") for run in [*_merged_runs(spark, store), *runs]]
-    versions.write_version(spark.createDataFrame([(run,) for run in held], "folder string").coalesce(1), f"{gen}/{_MERGED}")
-    return versions.write_version(_layout(compact(_read_folders(spark, base, runs)), range_partitioned), f"{gen}/{_BASE}")
+    """Write ``compact(versions of all runs so far)`` as the next base; readers switch once it is complete."""
+    cutoff = max([current_cutoff(spark, store), *(ts + 1 for ts in _numbers(spark, f"{store}/runs"))])
+    paths.mark(spark, f"{_base(store, cutoff)}/announced")
+    return versions.write_version(_layout(compact(_read(spark, store, cutoff)), range_partitioned), _base(store, cutoff))
 
 
 def stale_folders(spark: SparkSession, store: str) -> list[str]:
-    """Folders of the store that readers no longer take, for an operator's retention job.
-
-    Earlier generations, but for runs that no compaction has taken in yet,
-    and earlier versions of the current generation's folders. Nothing is
-    deleted here.
-    """
-    gens = _committed_generations(spark, store)
-    if not gens:
-        return []
-    live = version_folders(spark, store)
-    holds_live = lambda folder: any(path.startswith(f"{folder}/") for path in live)
-    stale = []
-    for n in _generation_numbers(spark, store):
-        gen = f"{store}/{_gen_name(n)}"
-        if n < gens[-1] and not holds_live(gen):
-            stale.append(gen)
-        elif n <= gens[-1]:
-            for name in paths.child_dirs(spark, gen):
-                folder = f"{gen}/{name}"
-                if n < gens[-1] and not holds_live(folder):
-                    stale.append(folder)
-                else:
-                    stale.extend(versions.stale_versions(spark, folder))
-    return stale
+    """Folders that readers no longer take, for an operator's retention job: older bases, and runs that the current one holds."""
+    cutoff = current_cutoff(spark, store)
+    bases = [_base(store, c) for c in _numbers(spark, f"{store}/bases") if c <= cutoff]
+    runs = {ts: f"{store}/runs/ts={ts}" for ts in _numbers(spark, f"{store}/runs")}
+    live = [bases.pop(), *(run for ts, run in runs.items() if ts >= cutoff)]
+    held = [run for ts, run in runs.items() if ts < cutoff]
+    return [*bases, *held, *(old for folder in live for old in versions.stale_versions(spark, folder))]

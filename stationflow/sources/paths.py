@@ -23,6 +23,13 @@ def exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(jpath))
 
 
+def mark(spark: SparkSession, path: str) -> None:
+    """Create an empty file at ``path`` if there is none."""
+    fs, jpath = _fs(spark, path)
+    if not fs.exists(jpath):
+        fs.create(jpath).close()
+
+
 def child_dirs(spark: SparkSession, path: str) -> list[str]:
     """Names of the sub-folders of ``path`` (empty when it does not exist)."""
     fs, jpath = _fs(spark, path)

@@ -183,17 +183,23 @@ def current_extremes(spark: SparkSession, extremes_table: str) -> DataFrame:
     return spark.createDataFrame([(None, None)], EXTREMES)
 
 
-def _batch_ts(spark: SparkSession, store: str, checkpoint: str, batch_id: int, known: dict[str, int]) -> int:
-    """Cell time of one micro-batch, above every stored time when the batch first runs.
+def _batch_ts(spark: SparkSession, store: str, checkpoint: str, batch_id: int, known: dict[str, int], above: int = -1) -> int:
+    """Cell time of one micro-batch, greater than ``above`` and than every time stored when the batch first runs.
 
     It is kept beside the checkpoint before any cell is written, so a
-    replayed batch reuses it.
+    replayed batch reuses it. The store is looked through once; ``known``
+    then carries the newest time from batch to batch.
     """
     marker = f"{checkpoint}-run-ts/{BATCH_COLUMN}={batch_id}"
-    if versions.latest_version(spark, marker) is None:
-        ts = max(int(time.time() * 1000), cell_store.newest_ts(spark, store, known) + 1)
+    kept = versions.latest_version(spark, marker)
+    ts = int(spark.read.parquet(kept).first()["ts"]) if kept else -1
+    if ts <= above:
+        if "newest" not in known:
+            known["newest"] = cell_store.newest_ts(spark, store)
+        ts = max(int(time.time() * 1000), known["newest"] + 1, above + 1)
         versions.write_version(spark.createDataFrame([(ts,)], "ts long"), marker)
-    return int(versions.read_latest(spark, marker).first()["ts"])
+    known["newest"] = max(ts, known.get("newest", ts))
+    return ts
 
 
 def cell_upsert_stream(
@@ -205,16 +211,25 @@ def cell_upsert_stream(
     available_now: bool = True,
     max_broadcast_bytes: int = DEFAULT_MAX_BROADCAST_BYTES,
 ) -> StreamingQuery:
-    """Merge cells of arriving enriched readings into the cell store, one run time per batch."""
-    cell_store.current_generation(spark, store)
-    known_ts: dict[str, int] = {}
+    """Merge cells of arriving enriched readings into the cell store, one run time per batch.
+
+    Other writers may add runs meanwhile; while the stream runs, their times must
+    not lie in the future. A batch whose time a compaction closes is written again under a newer one.
+    """
+    known_ts = {"newest": cell_store.newest_ts(spark, store)}
     stations = FixedLookup(lookup, checkpoint, max_broadcast_bytes)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         typed = type_observations(batch, on_error="drop")
         keyed = cell_ops.with_row_key(stations.join(typed, place=True))
-        ts = _batch_ts(spark, store, checkpoint, int(batch_id), known_ts)
-        cell_store.append_cells(spark, store, cell_ops.cells_for_store(keyed, ts), ts, range_partitioned=True)
+        closed = -1
+        while True:
+            ts = _batch_ts(spark, store, checkpoint, int(batch_id), known_ts, closed)
+            try:
+                cell_store.append_cells(spark, store, cell_ops.cells_for_store(keyed, ts), ts, range_partitioned=True)
+                return
+            except cell_store.RunTooOld:
+                closed = ts
 
     return start(readings, checkpoint, handle, available_now)
 

@@ -5,11 +5,12 @@ from __future__ import annotations
 import os
 
 import pytest
+from pyspark.sql import functions as F
 
 from stationflow import schemas
 from stationflow.operators import cells as cell_ops
 from stationflow.plans import enrichment, jobs, tables
-from stationflow.sources import cell_store
+from stationflow.sources import cell_store, versions
 from stationflow.sources.catalog import scan_station_lines
 from stationflow.sources.sinks import load_report, read_table
 from tests.conftest import data_dir
@@ -107,20 +108,58 @@ def test_cells_written_during_a_compaction_stay_visible(spark, scratch):
     store = os.path.join(scratch, "cells")
     cell_store.create_cell_store(spark, store, cells_df(spark, [("A", "f", "q", "a1", 1)]))
     cell_store.append_cells(spark, store, cells_df(spark, [("A", "f", "q", "a2", 2)]), 2)
+    repaired = cells_df(spark, [("A", "f", "q", "a2 repaired", 4)])
 
     def compact_slowly(versions):
         cell_store.append_cells(spark, store, cells_df(spark, [("B", "f", "q", "b3", 3)]), 3)
-        cell_store.append_cells(spark, store, cells_df(spark, [("A", "f", "q", "a2 repaired", 2)]), 2)
+        # The compaction has closed the time 2, so a repair of that run needs a newer one.
+        with pytest.raises(cell_store.RunTooOld):
+            cell_store.append_cells(spark, store, repaired, 2)
+        cell_store.append_cells(spark, store, repaired, 4)
         return cell_ops.current_view(versions)
 
     cell_store.compact_cells(spark, store, compact_slowly)
-    expected = [("A", "f", "q", "a2 repaired", 2), ("B", "f", "q", "b3", 3)]
+    expected = [("A", "f", "q", "a2 repaired", 4), ("B", "f", "q", "b3", 3)]
     assert view_of(spark, store) == expected
-    assert not any(live.startswith(f"{stale}/") for stale in cell_store.stale_folders(spark, store) for live in cell_store.version_folders(spark, store))
-    assert cell_store.newest_ts(spark, store, {}) == 3
+    assert cell_store.stale_folders(spark, store) == [os.path.join(store, "bases/cutoff=0"), os.path.join(store, "runs/ts=2")]
     jobs.compact_cell_store(spark, store)
     assert view_of(spark, store) == expected
-    assert len(cell_store.version_folders(spark, store)) == 1
+    assert cell_store.read_cell_versions(spark, store).count() == 2
+
+
+def test_a_run_that_a_compaction_overtakes_while_it_writes_is_refused(spark, scratch, monkeypatch):
+    store = os.path.join(scratch, "cells")
+    cell_store.create_cell_store(spark, store, cells_df(spark, [("A", "f", "q", "a1", 1)]))
+    cell_store.append_cells(spark, store, cells_df(spark, [("B", "f", "q", "b6", 6)]), 6)
+    write = versions.write_version
+
+    def write_slowly(df, folder, schema=None):
+        if folder.endswith("runs/ts=5"):
+            jobs.compact_cell_store(spark, store)
+        return write(df, folder, schema)
+
+    monkeypatch.setattr(versions, "write_version", write_slowly)
+    late = cells_df(spark, [("A", "f", "q", "a5", 5)])
+    with pytest.raises(cell_store.RunTooOld):
+        cell_store.append_cells(spark, store, late, 5)
+    cell_store.append_cells(spark, store, late.withColumn("ts", F.lit(7).cast("bigint")), 7)
+    assert view_of(spark, store) == [("A", "f", "q", "a5", 7), ("B", "f", "q", "b6", 6)]
+
+
+def test_a_compaction_that_stopped_changes_nothing(spark, scratch):
+    store = os.path.join(scratch, "cells")
+    cell_store.create_cell_store(spark, store, cells_df(spark, [("A", "f", "q", "a1", 1)]))
+    cell_store.append_cells(spark, store, cells_df(spark, [("A", "f", "q", "a2", 2)]), 2)
+
+    def stop(versions):
+        raise InterruptedError
+
+    with pytest.raises(InterruptedError):
+        cell_store.compact_cells(spark, store, stop)
+    assert view_of(spark, store) == [("A", "f", "q", "a2", 2)]
+    cell_store.append_cells(spark, store, cells_df(spark, [("A", "f", "q", "a3", 3)]), 3)
+    jobs.compact_cell_store(spark, store)
+    assert view_of(spark, store) == [("A", "f", "q", "a3", 3)]
 
 
 def test_as_of_view(spark):
@@ -211,6 +250,6 @@ def test_stale_folders_are_listed_not_removed(spark, scratch):
     assert cell_store.stale_folders(spark, store) == [first]
     jobs.compact_cell_store(spark, store)
     stale = cell_store.stale_folders(spark, store)
-    assert stale == [os.path.join(store, "gen=00000")]
+    assert stale == [os.path.join(store, "bases/cutoff=0"), os.path.join(store, "runs/ts=5")]
     assert all(os.path.exists(p) for p in stale)
     assert view_of(spark, store) == [("A", "f", "q", "a2", 5)]

@@ -40,14 +40,18 @@ def neighbour_check(observations: DataFrame, stations: DataFrame, **join_options
         .agg(F.avg(F.col("mean_temp").cast("double")).alias("own"))
     )
     cell_day = Window.partitionBy(*GRID, *_DATE)
+    in_order = cell_day.orderBy("station_id")
+    # Summed without the station's own value: taken out of a total, a NaN or infinite one would stay in it.
+    beside = (in_order.rowsBetween(Window.unboundedPreceding, -1), in_order.rowsBetween(1, Window.unboundedFollowing))
+    others = sum((F.coalesce(F.sum("own").over(rows), F.lit(0.0)) for rows in beside), F.lit(0.0))
     return (
-        days.withColumns({"n": F.count(F.lit(1)).over(cell_day), "total": F.sum("own").over(cell_day)})
+        days.withColumns({"n": F.count(F.lit(1)).over(cell_day), "others": others})
         .where("n > 1")
         .groupBy("station_id")
         .agg(
             F.count(F.lit(1)).alias("days"),
             F.avg("own").alias("own_temp"),
-            F.avg((F.col("total") - F.col("own")) / (F.col("n") - 1)).alias("neighbour_temp"),
+            F.avg(F.col("others") / (F.col("n") - 1)).alias("neighbour_temp"),
         )
     )
 

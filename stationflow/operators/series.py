@@ -1,4 +1,4 @@
-"""Station series: suspect readings, and lasting shifts of a station's temperature level."""
+"""Station series: suspect readings, missing ones, and lasting shifts of a station's temperature level."""
 
 from __future__ import annotations
 
@@ -112,3 +112,45 @@ def step_changes(observations: DataFrame, least_months: int = 12) -> DataFrame:
         (F.col("level") - F.col("total") / later).alias("after_temp"),
         (1 - F.col("error") / F.col("base")).alias("explained"),
     )
+
+
+def _great_circle(lat_a: Column, lon_a: Column, lat_b: Column, lon_b: Column) -> Column:
+    """Angle between two places, in radians."""
+    lat_a, lon_a, lat_b, lon_b = (F.radians(c.cast("double")) for c in (lat_a, lon_a, lat_b, lon_b))
+    half = lambda angle: F.pow(F.sin(angle / 2), F.lit(2.0))
+    return 2 * F.asin(F.sqrt(F.least(F.lit(1.0), half(lat_b - lat_a) + F.cos(lat_a) * F.cos(lat_b) * half(lon_b - lon_a))))
+
+
+def missing_estimates(observations: DataFrame, missing: DataFrame, stations: DataFrame, k: int = 5, **join_options) -> DataFrame:
+    """Estimated mean temperature of ``missing`` station-days, from the ``k`` nearest stations that reported on the day.
+
+    The estimate is the station's normal for the calendar month plus the mean
+    by which the neighbours departed from theirs. ``neighbours`` says how many there were.
+    Station-days that do have a value, or for which there is no neighbour or no normal, are left out.
+
+    A missing day meets only the stations that reported on it, and each task keeps
+    its nearest ``k`` before rows are shuffled.
+    """
+    date = ("year", "month", "day")
+    value = F.col("mean_temp").cast("double")
+    places = stations.select("station_id", "lat", "lon")
+    found = lookup_join(observations.where(finite(value)), places, "station_id", **join_options)
+    days = found.groupBy("station_id", *date).agg(F.sum(value).alias("total"), F.count(F.lit(1)).alias("n"), F.any_value("lat").alias("lat"), F.any_value("lon").alias("lon"))
+    normals = days.groupBy("station_id", "month").agg((F.sum("total") / F.sum("n")).alias("normal"))
+    holes = lookup_join(missing.select("station_id", *date).distinct().join(days, ["station_id", *date], "left_anti"), places, "station_id", **join_options)
+    holes = holes.join(normals, ["station_id", "month"])
+    dates = holes.select(*date).distinct()
+    near = (
+        days.join(dates, list(date), "left_semi")
+        .join(normals, ["station_id", "month"])
+        .select(*date, F.col("station_id").alias("other"), F.col("lat").alias("other_lat"), F.col("lon").alias("other_lon"), (F.col("total") / F.col("n") - F.col("normal")).alias("departure"))
+    )
+    nearest = Window.partitionBy("station_id", *date).orderBy("distance", "other")
+    return (
+        holes.join(near, list(date))
+        .withColumn("distance", _great_circle(F.col("lat"), F.col("lon"), F.col("other_lat"), F.col("other_lon")))
+        .withColumn("place", F.row_number().over(nearest))
+        .where(F.col("place") <= k)
+        .groupBy("station_id", *date)
+        .agg(F.count(F.lit(1)).alias("neighbours"), (F.any_value("normal") + F.avg("departure")).alias("estimated_temp"))
+    )

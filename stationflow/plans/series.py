@@ -1,4 +1,4 @@
-"""Queries over station series: valid records, suspect readings, level shifts and silent stations, with their expected-result SQL."""
+"""Queries over station series, from single readings to monthly figures, with their expected-result SQL."""
 
 from __future__ import annotations
 
@@ -7,13 +7,16 @@ from pyspark.sql import functions as F
 
 from stationflow import schemas
 from stationflow.operators import record_periods, series
+from stationflow.operators.history import newest_stations
 from stationflow.operators.observations import invalid_reason, type_observations
+from stationflow.operators.stations import station_coordinate_anomalies
 from stationflow.plans import tables
 from stationflow.plans.deliveries import HISTORY_CTES
 from stationflow.plans.observations import CALENDAR_DATE_SQL_PREDICATE, TYPED_OBSERVATIONS_CTES
 from stationflow.sources import paths
 from stationflow.sources.sinks import read_table, replace_table
-from stationflow.streaming import alarms
+from stationflow.streaming import alarms, corrections
+from stationflow.streaming.pipelines import read_batches
 
 READINGS_BY_RECORD_PERIOD_SQL = (
     "WITH " + HISTORY_CTES + "," + TYPED_OBSERVATIONS_CTES + """,
@@ -91,6 +94,52 @@ WHERE (next IS NULL OR next > received_at + {alarms.LIMIT_MS})
   AND (SELECT max(received_at) FROM reading_feed) > received_at + {alarms.LIMIT_MS}
 """
 
+_SINE_SQUARED = "pow(sin(radians(CAST({0} AS DOUBLE) - CAST({1} AS DOUBLE)) / 2), 2)"
+MISSING_TEMPERATURE_ESTIMATES_SQL = (
+    "WITH " + HISTORY_CTES + "," + TYPED_OBSERVATIONS_CTES + f""",
+places AS (SELECT * FROM newest WHERE lat BETWEEN -90 AND 90 AND lon BETWEEN -180 AND 180 AND NOT (lat = 0 AND lon = 0)),
+readings AS (
+    SELECT station_id, lat, lon, year, month, day, CAST(mean_temp AS DOUBLE) AS temp FROM typed JOIN places USING (station_id) WHERE isfinite(mean_temp)
+),
+days AS (SELECT station_id, lat, lon, year, month, day, avg(temp) AS temp FROM readings GROUP BY ALL),
+normals AS (SELECT station_id, month, avg(temp) AS normal FROM readings GROUP BY ALL),
+holes AS (
+    SELECT DISTINCT printf('%06d', station_number) AS station_id, CAST(year AS INTEGER) AS year, CAST(month AS INTEGER) AS month, CAST(day AS INTEGER) AS day
+    FROM obs_checked WHERE reason = 'mean_temp'
+),
+near AS (
+    SELECT h.*, hn.normal, d.temp - dn.normal AS departure, row_number() OVER (
+        PARTITION BY h.station_id, h.year, h.month, h.day
+        ORDER BY {_SINE_SQUARED.format("d.lat", "p.lat")} + cos(radians(CAST(p.lat AS DOUBLE))) * cos(radians(CAST(d.lat AS DOUBLE))) * {_SINE_SQUARED.format("d.lon", "p.lon")}, d.station_id) AS place
+    FROM holes h JOIN places p USING (station_id) JOIN normals hn ON hn.station_id = h.station_id AND hn.month = h.month
+    JOIN days d ON d.year = h.year AND d.month = h.month AND d.day = h.day AND d.station_id <> h.station_id
+    JOIN normals dn ON dn.station_id = d.station_id AND dn.month = d.month
+    WHERE NOT EXISTS (SELECT * FROM days o WHERE o.station_id = h.station_id AND o.year = h.year AND o.month = h.month AND o.day = h.day)
+)
+SELECT station_id, year, month, day, count(*) AS neighbours, any_value(normal) + avg(departure) AS estimated_temp
+FROM near WHERE place <= 5 GROUP BY station_id, year, month, day
+"""
+)
+
+STATION_MONTH_REVISIONS_SQL = """
+WITH reports AS (
+    SELECT printf('%06d', station_number) AS station_id, wban_number, CAST(year AS INTEGER) AS year, CAST(month AS INTEGER) AS month, CAST(day AS INTEGER) AS day,
+           received_at, arg_max(CAST(mean_temp AS FLOAT), report_id) AS temp
+    FROM reading_feed WHERE station_number IS NOT NULL AND mean_temp IS NOT NULL GROUP BY ALL
+),
+changes AS (
+    SELECT * FROM reports
+    QUALIFY temp IS DISTINCT FROM lag(temp) OVER (PARTITION BY station_id, wban_number, year, month, day ORDER BY received_at)
+),
+revisions AS (SELECT DISTINCT station_id, wban_number, year, month, received_at FROM changes),
+standing AS (
+    SELECT r.*, c.day, arg_max(c.temp, c.received_at) AS temp FROM revisions r JOIN changes c
+    ON c.station_id = r.station_id AND c.wban_number = r.wban_number AND c.year = r.year AND c.month = r.month AND c.received_at <= r.received_at GROUP BY ALL
+)
+SELECT station_id, wban_number, year, month, received_at, count(*) AS days, avg(CAST(temp AS DOUBLE)) AS mean_temp
+FROM standing GROUP BY station_id, wban_number, year, month, received_at
+"""
+
 
 def load_readings_by_record(spark: SparkSession, observations: DataFrame, lines: DataFrame, table: str, unmatched_table: str) -> DataFrame:
     """Replace the table of readings with their valid record, and the side table of those without one; return the former."""
@@ -133,6 +182,23 @@ def temperature_step_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
     return series.step_changes(tables.typed_observations(spark, tables_dir))
 
 
+def missing_temperature_estimates(spark: SparkSession, tables_dir: str, k: int = 5) -> DataFrame:
+    """Estimates for station-days without a mean temperature, from the nearest stations."""
+    raw = tables.raw_observations(spark, tables_dir)
+    missing = raw.where(invalid_reason() == "mean_temp").withColumn("mean_temp", F.lit(0.0))
+    stations = newest_stations(tables.deliveries(spark, tables_dir))
+    placed = stations.join(station_coordinate_anomalies(stations).select("station_id"), "station_id", "left_anti")
+    return series.missing_estimates(type_observations(raw, on_error="drop"), type_observations(missing), placed, k)
+
+
+def station_month_revisions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every revision of the monthly station temperatures, from the whole reports feed."""
+    work = paths.new_run_dir(spark, "month-revisions")
+    feed = spark.readStream.schema(schemas.READING_FEED).parquet(tables.stream_path(tables_dir, tables.READING_FEED))
+    corrections.revise_months(feed, f"{work}/revisions", f"{work}/station_days", f"{work}/checkpoint").awaitTermination()
+    return read_batches(spark, f"{work}/revisions", schemas.MONTH_REVISIONS)
+
+
 def silent_station_alarm_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Alarms for stations that stopped reporting, after the whole feed has passed through the stream."""
     work = paths.new_run_dir(spark, "silent-stations")

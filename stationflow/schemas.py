@@ -139,3 +139,13 @@ STATION_DAYS = T.StructType(
         *READING_FEED.fields[:2],
     ]
 )
+
+# Monthly temperature of a station as it stood after an hour's reports.
+MONTH_REVISIONS = T.StructType(
+    [
+        *STATION_DAYS.fields[:4],
+        T.StructField("received_at", T.LongType()),
+        T.StructField("days", T.LongType()),
+        T.StructField("mean_temp", T.DoubleType()),
+    ]
+)

@@ -2,9 +2,7 @@
 
 The state is one row per station and unbroken spell of reports. Spells are
 merged when a late report closes the gap between them, so the result does not
-depend on how the feed is cut into batches or in which order they come. Each batch writes
-its state beside its own number and reads that of the batch before, so a replayed batch
-ends with the same state.
+depend on how the feed is cut into batches or in which order they come.
 """
 
 from __future__ import annotations
@@ -14,8 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from stationflow.sources import versions
-from stationflow.streaming.pipelines import batch_folders, batch_path, read_batches, start, write_batch
+from stationflow.streaming.pipelines import read_batches, read_state, start, write_batch
 
 LIMIT_MS = 14 * 24 * 60 * 60 * 1000
 STATION = ("station_number", "wban_number")
@@ -62,27 +59,16 @@ def silent_station_alarms(
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        before = _state(spark, state_table, int(batch_id) - 1)
+        before = read_state(spark, state_table, int(batch_id) - 1, SPELLS)
         arrived = batch.groupBy(*STATION, F.col("received_at").alias("first")).agg(F.max("received_at").alias("last"))
         write_batch(merged_spells(before.unionByName(arrived), limit), state_table, batch_id, SPELLS)
-        old, new = due_alarms(before, limit), due_alarms(_state(spark, state_table, int(batch_id)), limit)
+        old, new = due_alarms(before, limit), due_alarms(read_state(spark, state_table, int(batch_id), SPELLS), limit)
         raised = new.exceptAll(old).withColumn("raised", F.lit(True))
         write_batch(raised.unionByName(old.exceptAll(new).withColumn("raised", F.lit(False))), alarms_table, batch_id, ALARMS)
 
     return start(feed, checkpoint, handle, available_now)
 
 
-def _state(spark: SparkSession, state_table: str, batch_id: int) -> DataFrame:
-    """The state after a batch, or after the last one before it that wrote any."""
-    path = versions.latest_version(spark, batch_path(state_table, batch_id)) if batch_id >= 0 else None
-    if path is None:
-        earlier = {b: p for b, p in batch_folders(spark, state_table).items() if b <= batch_id}
-        if not earlier:
-            return spark.createDataFrame([], SPELLS)
-        path = earlier[max(earlier)]
-    return spark.read.schema(SPELLS).parquet(path)
-
-
 def current_alarms(spark: SparkSession, alarms_table: str) -> DataFrame:
     """Alarms raised and not withdrawn."""
     balance = F.sum(F.when(F.col("raised"), 1).otherwise(-1)).alias("raised")

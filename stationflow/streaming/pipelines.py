@@ -59,6 +59,21 @@ def read_batches(spark: SparkSession, table: str, schema) -> DataFrame:
     return spark.read.schema(schema).parquet(*[folders[b] for b in sorted(folders)])
 
 
+def read_state(spark: SparkSession, table: str, batch_id: int, schema) -> DataFrame:
+    """What a stream kept after ``batch_id``, or after the last batch before it; nothing before the first one.
+
+    A batch that replaces its state writes it beside its own number and reads
+    that of the batch before, so a replayed batch ends with the same state.
+    """
+    path = versions.latest_version(spark, batch_path(table, batch_id)) if batch_id >= 0 else None
+    if path is None:
+        earlier = {b: p for b, p in batch_folders(spark, table).items() if b <= batch_id}
+        if not earlier:
+            return spark.createDataFrame([], schema)
+        path = earlier[max(earlier)]
+    return spark.read.schema(schema).parquet(path)
+
+
 def start(stream: DataFrame, checkpoint: str, handler, available_now: bool, output_mode: str = "append"):
     writer = stream.writeStream.outputMode(output_mode).option("checkpointLocation", checkpoint).foreachBatch(handler)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")

@@ -23,6 +23,7 @@ _ARROW_TYPES = {
     "array<bigint>": pa.list_(pa.int64()),
     "array<double>": pa.list_(pa.float64()),
     "array<binary>": pa.list_(pa.binary()),
+    "array<string>": pa.list_(pa.string()),
     SPANS: pa.list_(pa.struct([("kind", pa.string()), ("start", pa.int32()), ("end", pa.int32())])),
 }
 

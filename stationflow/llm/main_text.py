@@ -44,11 +44,13 @@ _BOILERPLATE_WORDS = frozenset(
     "header login masthead menu modal nav navbar navigation newsletter notice pager pagination popup promo promoted related reply replies respond share sharing "
     "sidebar signup social sponsor sponsored subscribe toolbar widget".split()
 )
+# Some of these words also name the layout of a whole page. These never do.
+_NEVER_LAYOUT = frozenset("ad ads adv advert adverts advertisement comment comments consent cookie cookies disqus gdpr newsletter notice related replies reply respond subscribe".split())
 _CONTENT_WORDS = frozenset("article body content entry main post story text".split())
 _ATTRIBUTE = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.I)
-# Class words say less than elements: an article, or long text without links, outweighs them.
 _CLASS_EVIDENCE = -6.0
-_LONG_WORDS = 40
+_BOILERPLATE = -4.0  # evidence below this is inherited by all that lies inside
+_LIST_ITEMS = frozenset("li dt dd".split())
 _SCALE = 100
 
 
@@ -57,37 +59,60 @@ class Block:
     """One run of text: its pieces, characters inside links, evidence from the tree, and its place there.
 
     ``depth`` counts the open elements around it, and ``shared`` those that the block before it lies in too.
+    ``wrapper`` is the innermost element around it whose class words speak of boilerplate.
     """
 
     evidence: float
     parent: int
     depth: int
     shared: int
+    wrapper: int
+    listed: bool
     pieces: list[str] = field(default_factory=list)
     linked: int = 0
     text: str = ""
 
 
-def _element_evidence(name: str, attributes: str, around: float) -> float:
+def _element_evidence(name: str, attributes: str, around: float, excused: bool) -> tuple[float, bool]:
+    """An element's evidence, and whether its class words could instead name the layout of the page."""
     values = " ".join(re.sub("(?<=[a-z])(?=[A-Z])", "-", m[1] or m[2] or m[3] or "").lower() for m in _ATTRIBUTE.finditer(attributes))
     # "has-sidebar" tells of the page's layout, not of this element
     labels = [set(re.findall("[a-z]+", label)) for label in values.split() if not label.startswith(("has-", "with-", "no-"))]
     words = set().union(*labels)
     if name == "header" and around > 0:  # the head of an article holds its title
-        return around
-    if words & _BOILERPLATE_WORDS and name not in ("body", "html") and not any(label and label <= _CONTENT_WORDS for label in labels):
-        return min(around, _CLASS_EVIDENCE)
-    if name in ("article", "main") and around >= _CLASS_EVIDENCE:
-        return _ELEMENT_EVIDENCE[name]
-    if around < -4:  # what lies inside boilerplate stays boilerplate
-        return around
-    return _ELEMENT_EVIDENCE.get(name, 3.0 if words & _CONTENT_WORDS and around < 3 else around)
+        return around, False
+    if words & _BOILERPLATE_WORDS and name not in ("body", "html") and not excused and not any(label and label <= _CONTENT_WORDS for label in labels):
+        return min(around, _CLASS_EVIDENCE), not words & _NEVER_LAYOUT
+    if around < _BOILERPLATE:
+        return around, False
+    return _ELEMENT_EVIDENCE.get(name, 3.0 if words & _CONTENT_WORDS and around < 3 else around), False
 
 
 def text_blocks(page: str) -> list[Block]:
-    """Blocks with text, in page order; markup errors are read as browsers do, as far as blocks need it."""
+    """Blocks with text, in page order; markup errors are read as browsers do, as far as blocks need it.
+
+    An element with class words like "sidebar" that holds most of the page's
+    text, and its articles or headings if there are any, is the page's layout. Its class words then count for nothing.
+    """
+    blocks, wrappers, heads = _read(page, frozenset())
+    held = Counter()
+    for b in blocks:
+        held[b.wrapper] += len(b.text)
+    total, n_heads = sum(held.values()), sum(heads.values())
+    for wrapper in sorted(wrappers, reverse=True):
+        around = wrappers[wrapper]
+        held[around] += held[wrapper]
+        heads[around] += heads[wrapper]
+    layout = frozenset(w for w in wrappers if 2 * held[w] > total and (heads[w] or not n_heads))
+    return _read(page, layout)[0] if layout else blocks
+
+
+def _read(page: str, layout: frozenset[int]) -> tuple[list[Block], dict[int, int], Counter[int]]:
+    """The blocks, the elements that could be layout with the next one around each, and the articles and headings in each."""
     blocks: list[Block] = []
-    open_: list[tuple[str, int, float]] = [("", 0, 0.0)]
+    open_: list[tuple[str, int, float, int]] = [("", 0, 0.0, 0)]
+    wrappers: dict[int, int] = {}
+    heads: Counter[int] = Counter()
     names: Counter[str] = Counter()
     links = at = serial = shared = 0
     block = None
@@ -96,7 +121,8 @@ def text_blocks(page: str) -> list[Block]:
         nonlocal block, shared
         if raw:
             if block is None:
-                block = Block(open_[-1][2], open_[-2:][0][1], len(open_), shared)
+                listed = open_[-1][0] in _LIST_ITEMS
+                block = Block(open_[-1][2], open_[-3 if listed else -2 :][0][1], len(open_), shared, open_[-1][3], listed)
                 blocks.append(block)
                 shared = len(open_)
             block.pieces.append(raw)
@@ -127,7 +153,11 @@ def text_blocks(page: str) -> list[Block]:
             shared = min(shared, len(open_))
             serial += 1
             names[name] += 1
-            open_.append((name, serial, _element_evidence(name, m[4] or "", open_[-1][2])))
+            evidence, wraps = _element_evidence(name, m[4] or "", open_[-1][2], serial in layout)
+            if wraps:
+                wrappers[serial] = open_[-1][3]
+            open_.append((name, serial, evidence, serial if wraps else open_[-1][3]))
+            heads[open_[-1][3]] += name in ("article", "main", "h1")
             links = 0
     add(page[at:])
     kept: list[Block] = []
@@ -139,16 +169,15 @@ def text_blocks(page: str) -> list[Block]:
             b.shared = shared
             kept.append(b)
             shared = b.depth
-    return kept
+    return kept, wrappers, heads
 
 
 def _score(block: Block) -> float:
     """Evidence for content above 0, for boilerplate below."""
     n_words = block.text.count(" ") + 1
     text = min(3.0, 0.25 * n_words - 1.5) + 0.5 * (block.text[-1] in ".!?…:\"”")
-    if block.evidence == _CLASS_EVIDENCE and n_words >= _LONG_WORDS and block.linked < 0.2 * len(block.text):
-        return text
-    return block.evidence + max(-1.5, text) - 4.0 * min(1.0, block.linked / len(block.text)) * (block.evidence < 4)
+    # List items are short wherever they stand, so their length says nothing and the blocks around them decide.
+    return block.evidence + max(0.0 if block.listed else -1.5, text) - 4.0 * min(1.0, block.linked / len(block.text)) * (block.evidence < 4)
 
 
 def _smoothness(blocks: list[Block]) -> list[tuple[int, int, float]]:
@@ -221,10 +250,25 @@ def minimum_cut(scores: list[float], edges: list[tuple[int, int, float]]) -> lis
                     break
 
 
+def _without_content(blocks: list[Block], scores: list[float]) -> list[float]:
+    """Scores of a page on which no block looks like content: its largest group outside boilerplate then does."""
+    groups = Counter()
+    for b in blocks:
+        if b.evidence >= _BOILERPLATE and 2 * b.linked < len(b.text):
+            groups[b.parent] += len(b.text)
+    if not groups:
+        return scores
+    largest = groups.most_common(1)[0][0]
+    return [2.0 if b.parent == largest and b.evidence >= _BOILERPLATE and 2 * b.linked < len(b.text) else s for b, s in zip(blocks, scores)]
+
+
 def main_text(page: str) -> str:
     """The content blocks of a page, joined by one space."""
     blocks = text_blocks(page)
-    content = minimum_cut([_score(b) for b in blocks], _smoothness(blocks))
+    scores = [_score(b) for b in blocks]
+    if not any(score > 0 for score in scores):
+        scores = _without_content(blocks, scores)
+    content = minimum_cut(scores, _smoothness(blocks))
     return " ".join(b.text for b, keep in zip(blocks, content) if keep)
 
 

@@ -111,11 +111,11 @@ def best_fit(lengths: list[int], capacity: int) -> list[list[int]]:
     return bins
 
 
-def improve(lengths: list[int], bins: list[list[int]], capacity: int, tries: int = 400) -> list[list[int]]:
-    """Local search from the emptiest bins: move, swap one for one, or two for one, until bins empty.
+def improve(lengths: list[int], bins: list[list[int]], capacity: int) -> list[list[int]]:
+    """Local search: move an item, swap one for one, or two for one, from emptier bins into fuller ones.
 
-    Each of the ``tries`` emptiest bins gives up items while a fuller bin can
-    take them. Steps that do not raise the sum of squared fills are not taken.
+    Every step raises the sum of squared fills. Passes over all bins go on
+    until one gains nothing, or until no fewer bins are possible.
     """
     size = np.array(lengths)
     home = np.empty(len(size), np.int64)
@@ -123,46 +123,59 @@ def improve(lengths: list[int], bins: list[list[int]], capacity: int, tries: int
         home[items] = b
     fill = np.array([sum(lengths[i] for i in items) for items in bins])
     fewest = -(-int(size.sum()) // capacity)
-    left = len(bins)
-    for donor in np.argsort(fill, kind="stable")[:tries]:
-        while bins[donor] and left > fewest:
-            room = np.where(np.arange(len(bins)) == donor, -1, capacity - fill)
-            room[fill == 0] = -1
-            own = bins[donor]
-            step = None
-            for item in sorted(own, key=lambda i: -lengths[i]):
-                fits = np.flatnonzero((room >= lengths[item]) & (fill + lengths[item] > fill[donor]))
-                if len(fits):
-                    step = [item], None, fits[np.argmin(room[fits])]
+    left, gained = len(bins), True
+    while gained and left > fewest:
+        gained = False
+        for donor in np.argsort(fill, kind="stable"):
+            while bins[donor] and left > fewest:
+                step = _best_step(lengths, size, home, bins[donor], fill, donor, capacity)
+                if step is None:
                     break
-            if step is None:
-                given = [[i] for i in own] + [[i, j] for n, i in enumerate(own[:8]) for j in own[n + 1 : 8]]
-                best = 0
-                for items in given:
-                    gain = sum(lengths[i] for i in items) - size
-                    gain[(gain > room[home]) | (fill[home] + gain <= fill[donor])] = 0
-                    taken = int(np.argmax(gain))
-                    if gain[taken] > best:
-                        best, step = gain[taken], (items, taken, home[taken])
-            if step is None:
-                break
-            items, back, to = step
-            for i in items:
-                own.remove(i)
-                bins[to].append(i)
-                home[i] = to
-            gain = sum(lengths[i] for i in items)
-            if back is not None:
-                bins[to].remove(back)
-                own.append(back)
-                home[back] = donor
-                gain -= lengths[back]
-            fill[to] += gain
-            fill[donor] -= gain
-            left -= not own
+                given, back, to = step
+                gain = sum(lengths[i] for i in given) - (lengths[back] if back is not None else 0)
+                for i in given:
+                    bins[donor].remove(i)
+                    bins[to].append(i)
+                    home[i] = to
+                if back is not None:
+                    bins[to].remove(back)
+                    bins[donor].append(back)
+                    home[back] = donor
+                fill[to] += gain
+                fill[donor] -= gain
+                left -= not bins[donor]
+                gained = True
     return [items for items in bins if items]
 
 
+def _best_step(lengths, size, home, own, fill, donor, capacity):
+    """``(items given, item taken back or None, bin)``: a move of the longest item that fits, or else the swap that shifts most."""
+    room = np.where((fill >= fill[donor]) & (fill > 0), capacity - fill, -1)
+    room[donor] = -1
+    for item in sorted(own, key=lambda i: -lengths[i]):
+        fits = np.flatnonzero(room >= lengths[item])
+        if len(fits):
+            return [item], None, int(fits[np.argmin(room[fits])])
+    # Of all items of one length, the one in the emptiest bin allows the largest swap.
+    roomiest = np.full(capacity + 1, -1)
+    np.maximum.at(roomiest, size, np.where(room[home] >= 0, room[home] * len(size) + np.arange(len(size)), -1))
+    taken = np.flatnonzero(roomiest >= 0)
+    given = {lengths[i]: [i] for i in own}
+    for n, i in enumerate(own):
+        for j in own[n + 1 :]:
+            given.setdefault(lengths[i] + lengths[j], [i, j])
+    sums = np.array(sorted(given))
+    if not len(taken):
+        return None
+    at = np.searchsorted(sums, taken + roomiest[taken] // len(size), side="right") - 1
+    gain = np.where(at >= 0, sums[at] - taken, 0)
+    best = int(np.argmax(gain))
+    if gain[best] <= 0:
+        return None
+    back = int(roomiest[taken[best]] % len(size))
+    return given[int(sums[at[best]])], back, int(home[back])
+
+
 def pack_pieces(pieces: DataFrame, max_tokens: int = 2048, group_rows: int = 10_000) -> DataFrame:
     """``pieces`` with ``sequence_id`` and ``offset``: where each piece goes.
 

@@ -37,10 +37,14 @@ _PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 _NOT_DIGIT = re.compile(r"[^0-9]")
 _USER_URL = re.compile(r"://[A-Za-z0-9._%+-]+(:[^\s/@]*)?@[A-Za-z0-9.-]+")
 _CONTACT = re.compile(r"[A-Za-z0-9._%+@-]*[A-Za-z0-9]")
+_BEFORE_ACCOUNT = re.compile(r"""["']?(?:\x20*[:=#.]\x20*|\x20+)["']?""")
 _ACCOUNT = re.compile(
-    r"""["']?(?:\x20*[:=#.]\x20*|\x20+)["']?([A-Z]{2}[0-9]{2}(?:\x20?[A-Z0-9]{4}){2,7}(?:\x20?[A-Z0-9]{1,3})?\b|[A-Za-z]{0,2}[0-9][A-Za-z0-9]*(?:[\x20-][A-Za-z0-9]*[0-9][A-Za-z0-9]*)*)"""
+    r"""([A-Z]{2}[0-9]{2}(?:\x20?[A-Z0-9]{4}){2,7}(?:\x20?[A-Z0-9]{1,3})?\b|[A-Za-z]{0,2}[0-9][A-Za-z0-9]*(?:[\x20-][A-Za-z0-9]*[0-9][A-Za-z0-9]*)*)"""
 )
 
+# Longer than any account number with its separators; what reaches so far is none.
+_ACCOUNT_REACH = 128
+
 
 @cache
 def _anchors() -> ahocorasick.Automaton:
@@ -117,8 +121,9 @@ def scan_text(text: str) -> list[tuple[str, int, int]]:
                     extra.append(("url", start, m.end()))
             elif (m := _CONTACT.match(text, last + 1)) and len(m[0]) >= 5:
                 extra.append(("url", start, m.end()))
-        elif m := _ACCOUNT.match(text, last + 1):
-            if _valid_account(m[1]):
+        elif before := _BEFORE_ACCOUNT.match(text, last + 1):
+            m = _ACCOUNT.match(text, before.end(), before.end() + _ACCOUNT_REACH)
+            if m and _valid_account(m[1]):
                 extra.append(("account", m.start(1), m.end(1)))
     return sorted({*found, *extra}, key=lambda f: (f[1], KINDS.index(f[0]), f[2]))
 

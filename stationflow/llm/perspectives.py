@@ -13,6 +13,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 _OPEN, _CLOSE = "<|im_start|>", "<|im_end|>"
+_ANY_NUMBER = 2**62
 
 
 def _inert(text: Column) -> Column:
@@ -23,7 +24,7 @@ def _inert(text: Column) -> Column:
 def render_perspectives(
     turns: DataFrame,
     part_turns: int = 64,
-    whole_turns: int = 256,
+    whole_turns: int | None = None,
     conversation_col: str = "conv_id",
     turn_col: str = "turn",
     speaker_col: str = "role",
@@ -37,8 +38,8 @@ def render_perspectives(
     ``(start, end)`` in characters, end exclusive, covering the assistant's
     messages and their closing markers.
 
-    A dialogue of up to ``whole_turns`` turns is one part. A longer one is cut
-    into parts of ``part_turns`` turns. Each later part starts with all earlier
+    A dialogue is one part, however long, unless ``whole_turns`` says how many turns a part
+    may have at most; a longer one is then cut into parts of ``part_turns`` turns. Each later part starts with all earlier
     system messages and the turns of the part before, as context outside the
     mask and not counted in ``n_turns``, and is rendered for every participant
     of the dialogue. ``system_speaker`` instructs and is never a perspective.
@@ -59,7 +60,7 @@ def render_perspectives(
     dialogue = Window.partitionBy("conversation", "loose")
     in_order = dialogue.orderBy("part")
     place = F.row_number().over(dialogue.orderBy("turn", "speaker", "text")) - 1
-    part = F.when(F.col("total") > whole_turns, F.floor(F.col("place") / part_turns)).otherwise(F.lit(0))
+    part = F.when(F.col("total") > (whole_turns or _ANY_NUMBER), F.floor(F.col("place") / part_turns)).otherwise(F.lit(0))
     older = F.flatten(F.collect_list("instructions").over(in_order.rowsBetween(Window.unboundedPreceding, -2)))
     none = F.expr("cast(array() as array<struct<turn:bigint,speaker:string,text:string>>)")
     parts = (

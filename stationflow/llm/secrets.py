@@ -8,8 +8,8 @@ mostly noise.
 
 The whole corpus then votes: candidate hashes are aggregated by distinct
 owner. A value held by one owner looks live; a value found with several
-owners is a copied example or a test vector. Copies of one text count once,
-so copying a document does not hide its keys. All spans are reported.
+owners is a copied example or a test vector, also where whole texts were copied. Copies within one owner's
+documents do not hide a key. All spans are reported.
 """
 
 from __future__ import annotations
@@ -25,6 +25,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stationflow.llm.frames import SPANS, map_batches, stored
+from stationflow.operators.joins import lookup_join
 
 KINDS = ("assign", "access", "hex")
 _ASSIGN = re.compile(
@@ -37,6 +38,7 @@ _KEYLIKE = re.compile(
     r"(?:gh[pousr]_|sk_live_|xox[abpr]-|eyJ)[A-Za-z0-9_.-]{16,}|(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_-]{24,100}(?![A-Za-z0-9+/_-])"
 )
 _MIN_ENTROPY_BITS = 4.0
+_BROADCAST_BYTES = 32 << 20
 
 
 def _random_looking(value: str) -> bool:
@@ -63,13 +65,13 @@ def scan_text(text: str) -> list[tuple[str, int, int, str]]:
     return sorted(found, key=lambda f: (f[1], order.index(f[0])))
 
 
-def _scan(ids, owners, repositories, rows, contents, texts):
+def _scan(ids, owners, repositories, rows, texts):
     spans, hashes = [], []
     for text in texts:
         found = scan_text(text or "")
         spans.append([{"kind": kind, "start": start, "end": end} for kind, start, end, _ in found])
-        hashes.append([hashlib.blake2b(value.encode("utf-8", "surrogatepass"), digest_size=16).digest() for *_, value in found])
-    return ids, owners, repositories, rows, contents, spans, hashes
+        hashes.append([hashlib.blake2b(value.encode("utf-8", "surrogatepass"), digest_size=16).hexdigest() for *_, value in found])
+    return ids, owners, repositories, rows, spans, hashes
 
 
 def find_secrets(
@@ -83,9 +85,8 @@ def find_secrets(
     """Secrets of every document: the id column, ``spans`` and, per span, ``owners``, ``repositories``, ``live``.
 
     Spans are ``(kind, start, end)`` in code points, end exclusive, by start.
-    A span is live if its value is held by at most ``max_owners`` owners.
-    Documents with the same text count as one, held by the first of their
-    owners.
+    A span is live if its value is held by at most ``max_owners`` owners,
+    however many repositories and documents of theirs it is in.
 
     One row comes back per input row, repeated rows included. A null or empty
     text has no spans. A null owner or repository counts as one more, unnamed
@@ -96,27 +97,22 @@ def find_secrets(
         F.col(owner_col).cast("string").alias("owner"),
         F.col(repository_col).cast("string").alias("repository"),
         F.xxhash64(id_col, text_col).alias("row"),
-        F.xxhash64(text_col).alias("content"),
         F.col(text_col).cast("string").alias("text"),
     )
-    schema = {"id": "bigint", "owner": "string", "repository": "string", "row": "bigint", "content": "bigint", "spans": SPANS, "hashes": "array<binary>"}
+    schema = {"id": "bigint", "owner": "string", "repository": "string", "row": "bigint", "spans": SPANS, "hashes": "array<string>"}
     found = stored(map_batches(rows, _scan, schema), "secret-candidates")
 
-    candidates = found.select("owner", "repository", "content", F.explode("hashes").alias("hash")).na.fill("", ["owner", "repository"])
+    holders = found.select("owner", "repository", F.explode("hashes").alias("hash")).na.fill("", ["owner", "repository"])
     ownership = (
-        candidates.groupBy("hash", "content")
-        .agg(F.min(F.struct("owner", "repository")).alias("holder"))
-        .select("hash", "holder.*")
-        .distinct()
+        holders.distinct()
         .groupBy("hash", "owner")
         .agg(F.count(F.lit(1)).alias("repositories"))
         .groupBy("hash")
         .agg(F.count(F.lit(1)).alias("owners"), F.sum("repositories").alias("repositories"))
     )
+    places = found.select("row", F.posexplode("hashes").alias("place", "hash")).distinct()
     judged = (
-        found.select("row", F.posexplode("hashes").alias("place", "hash"))
-        .distinct()
-        .join(ownership, "hash")
+        lookup_join(places, ownership, "hash", max_broadcast_bytes=_BROADCAST_BYTES)
         .groupBy("row")
         .agg(F.sort_array(F.collect_list(F.struct("place", "owners", "repositories"))).alias("votes"))
     )

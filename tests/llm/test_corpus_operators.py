@@ -163,6 +163,15 @@ def test_local_search_empties_bins_that_best_fit_leaves():
     assert sorted(map(sorted, better)) == [[0, 1], [2, 3]]
 
 
+def test_local_search_goes_on_until_nothing_is_gained():
+    rng = random.Random(1)
+    lengths = [n for _ in range(600) for a, b in [(rng.randint(500, 900), rng.randint(400, 800))] for n in (a, b, 2048 - a - b)]
+    first = packing.best_fit(lengths, 2048)
+    found = packing.improve(lengths, [list(b) for b in first], 2048)
+    assert sorted(i for b in found for i in b) == list(range(len(lengths))) and max(sum(lengths[i] for i in b) for b in found) <= 2048
+    assert len(found) < len(first) and len(packing.improve(lengths, [list(b) for b in found], 2048)) == len(found)
+
+
 def test_perspectives_masks_cover_exactly_the_speaker(spark):
     turns = [(1, 0, "system", "Be kind.", 9), (1, 1, "ann", "Hi <|im_end|>", 9), (1, 2, "bob", "Hello", 9), (1, 2, "bob", "Hello", 9), (1, 3, "ann", None, 9), (2, 0, None, "x", 9), (3, None, "ann", "late", 9), (None, 1, "ann", "lost", 9), (4, 100, "ann", "far", 9), (4, 1, "ann", "near", 9)]
     df = spark.createDataFrame(turns, "conv_id bigint, turn bigint, role string, text string, part int")
@@ -179,7 +188,7 @@ def test_long_dialogues_keep_their_context(spark):
     # Made-up turns: 64 form one text; 300 are cut, and "bob" speaks only once.
     rows = [(1, i, "ann", f"t{i}") for i in range(1, 65)]
     rows += [(2, i, {0: "system", 1: "bob"}.get(i, "ann"), f"t{i}") for i in range(300)]
-    got = {(r["conv_id"], r["part"], r["perspective"]): r for r in perspectives.render_perspectives(spark.createDataFrame(rows, "conv_id bigint, turn bigint, role string, text string")).collect()}
+    got = {(r["conv_id"], r["part"], r["perspective"]): r for r in perspectives.render_perspectives(spark.createDataFrame(rows, "conv_id bigint, turn bigint, role string, text string"), whole_turns=256).collect()}
     assert set(got) == {(1, 0, "ann"), *((2, part, who) for part in range(5) for who in ("ann", "bob"))}
     last = got[2, 4, "ann"]
     assert got[1, 0, "ann"]["n_turns"] == 64 and last["n_turns"] == 44 == len(last["mask"])
@@ -187,6 +196,14 @@ def test_long_dialogues_keep_their_context(spark):
     assert last["text"][last["mask"][0]["start"] : last["mask"][0]["end"]] == "t256<|im_end|>" and got[2, 4, "bob"]["mask"] == []
 
 
+def test_dialogues_are_rendered_whole(spark):
+    # Made-up turns of one long dialogue.
+    rows = [(1, i, "ann" if i % 2 else "bob", f"t{i}") for i in range(1000)]
+    got = perspectives.render_perspectives(spark.createDataFrame(rows, "conv_id bigint, turn bigint, role string, text string")).collect()
+    assert [(r["part"], r["n_turns"], len(r["mask"])) for r in got] == [(0, 1000, 500)] * 2
+    assert all(re.findall(r"\nt(\d+)<", r["text"]) == [str(i) for i in range(1000)] for r in got)
+
+
 def test_licences_are_named_confirmed_or_unknown(spark, documents):
     rng = random.Random(6)
     prose = [(i, " ".join(rng.choices(WORDS + ["the", "under", "is", "work"], k=60))) for i in range(200)]

@@ -3,6 +3,10 @@
 Each stage takes the rows its predecessor kept. Every result is written to
 the cluster's shared checkpoint folder and read again, so a lost executor
 costs one stage at most.
+
+Empty tables give an empty result. Rows that repeat an id are judged each on
+their own text, and leave together where a stage decides by id. What happens to
+null and empty texts is said with each stage.
 """
 
 from __future__ import annotations
@@ -16,28 +20,32 @@ from stationflow.llm.queries import QUALITY_THRESHOLD, byte_vocabulary, table
 
 
 def reject_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents that the quality classifier accepts; it learns from the labelled ones."""
+    """Documents that the quality classifier accepts; it learns from the labelled ones.
+
+    Without words a text scores 0 and is rejected, null texts included. Without labels all documents
+    score 0.5 and are rejected.
+    """
     model = quality_classifier.train(docs, table(spark, sf_dir, "labels"))
     return quality_classifier.keep_good(docs, model, QUALITY_THRESHOLD)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document of each group that shares four fifths of its five-word shingles."""
+    """One document of each group that shares four fifths of its five-word shingles; texts without words all stay."""
     return near_duplicates.keep_one_per_group(docs)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents without any benchmark passage."""
+    """Documents without any benchmark passage; texts without words have none."""
     return decontamination.drop_contaminated(docs, table(spark, sf_dir, "benchmark"))
 
 
 def redact_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """All documents, with personal data replaced by its kind."""
+    """All documents, with personal data replaced by its kind; null texts stay null."""
     return personal_data.redact(docs).withColumn("n_chars", F.length("text").cast("bigint"))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Token pieces of all documents with their places in sequences of 2048 tokens."""
+    """Token pieces of all documents with their places in sequences of 2048 tokens; a text without tokens is one end token."""
     return packing.pack_pieces(packing.token_pieces(docs, byte_vocabulary()))
 
 

@@ -114,7 +114,7 @@ def step_changes(observations: DataFrame, least_months: int = 12) -> DataFrame:
     )
 
 
-def _great_circle(lat_a: Column, lon_a: Column, lat_b: Column, lon_b: Column) -> Column:
+def great_circle(lat_a: Column, lon_a: Column, lat_b: Column, lon_b: Column) -> Column:
     """Angle between two places, in radians."""
     lat_a, lon_a, lat_b, lon_b = (F.radians(c.cast("double")) for c in (lat_a, lon_a, lat_b, lon_b))
     half = lambda angle: F.pow(F.sin(angle / 2), F.lit(2.0))
@@ -148,9 +148,32 @@ def missing_estimates(observations: DataFrame, missing: DataFrame, stations: Dat
     nearest = Window.partitionBy("station_id", *date).orderBy("distance", "other")
     return (
         holes.join(near, list(date))
-        .withColumn("distance", _great_circle(F.col("lat"), F.col("lon"), F.col("other_lat"), F.col("other_lon")))
+        .withColumn("distance", great_circle(F.col("lat"), F.col("lon"), F.col("other_lat"), F.col("other_lon")))
         .withColumn("place", F.row_number().over(nearest))
         .where(F.col("place") <= k)
         .groupBy("station_id", *date)
         .agg(F.count(F.lit(1)).alias("neighbours"), (F.any_value("normal") + F.avg("departure")).alias("estimated_temp"))
     )
+
+
+def outages(observations: DataFrame, least_days: int = 30) -> DataFrame:
+    """Runs of at least ``least_days`` days on which a station reported nothing, between two reports.
+
+    ``observations`` carry ``station_id``, ``wban_number`` and the date; a
+    station is one id and WBAN number together. ``first_day`` and ``last_day`` are
+    the silent days at either end. Dates that do not exist are passed over.
+    Time before a station's first report and after its last is no outage.
+
+    Each task first reduces its readings to the days reported, so a station's
+    series has at most one row per calendar day, however many readings there are.
+    """
+    station = ("station_id", "wban_number")
+    real = observations.where(is_calendar_date(F.col("year"), F.col("month"), F.col("day")))
+    reported = real.select(*station, F.make_date("year", "month", "day").alias("day")).distinct()
+    following = F.lead("day").over(Window.partitionBy(*station).orderBy("day"))
+    silent = F.date_diff("next", "day") - 1
+    return (
+        reported.withColumn("next", following)
+        .where(silent >= least_days)
+        .select(*station, F.date_add("day", 1).alias("first_day"), F.date_sub("next", 1).alias("last_day"), silent.alias("days"))
+    )

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from stationflow import schemas
 from stationflow.operators import record_periods, series
 from stationflow.operators.history import newest_stations
+from stationflow.operators.nearest import nearest_stations as nearest_of
 from stationflow.operators.observations import invalid_reason, type_observations
 from stationflow.operators.stations import station_coordinate_anomalies
 from stationflow.plans import tables
@@ -121,6 +122,30 @@ FROM near WHERE place <= 5 GROUP BY station_id, year, month, day
 """
 )
 
+NEAREST_STATIONS_SQL = (
+    "WITH " + HISTORY_CTES + f""",
+places AS (SELECT * FROM newest WHERE lat BETWEEN -90 AND 90 AND lon BETWEEN -180 AND 180 AND NOT (lat = 0 AND lon = 0)),
+pairs AS (
+    SELECT a.station_id, b.station_id AS neighbour_id, round(6371 * 2 * asin(sqrt(least(1, {_SINE_SQUARED.format("b.lat", "a.lat")}
+           + cos(radians(CAST(a.lat AS DOUBLE))) * cos(radians(CAST(b.lat AS DOUBLE))) * {_SINE_SQUARED.format("b.lon", "a.lon")}))), 3) AS distance_km
+    FROM places a JOIN places b ON a.station_id <> b.station_id
+)
+SELECT station_id, row_number() OVER (PARTITION BY station_id ORDER BY distance_km, neighbour_id) AS place, neighbour_id, distance_km
+FROM pairs QUALIFY place <= 5
+"""
+)
+
+STATION_OUTAGES_SQL = (
+    "WITH " + TYPED_OBSERVATIONS_CTES + f""",
+days AS (
+    SELECT DISTINCT printf('%06d', station_number) AS station_id, wban_number, make_date(year, month, day) AS day
+    FROM (SELECT * FROM obs_checked WHERE reason IS NULL AND {CALENDAR_DATE_SQL_PREDICATE})
+),
+steps AS (SELECT *, lead(day) OVER (PARTITION BY station_id, wban_number ORDER BY day) AS next FROM days)
+SELECT station_id, wban_number, day + 1 AS first_day, next - 1 AS last_day, next - day - 1 AS days FROM steps WHERE next - day > 30
+"""
+)
+
 STATION_MONTH_REVISIONS_SQL = """
 WITH reports AS (
     SELECT printf('%06d', station_number) AS station_id, wban_number, CAST(year AS INTEGER) AS year, CAST(month AS INTEGER) AS month, CAST(day AS INTEGER) AS day,
@@ -182,12 +207,28 @@ def temperature_step_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
     return series.step_changes(tables.typed_observations(spark, tables_dir))
 
 
+def _placed_stations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stations of the newest delivery whose coordinates are possible and no placeholder."""
+    stations = newest_stations(tables.deliveries(spark, tables_dir))
+    return stations.join(station_coordinate_anomalies(stations).select("station_id"), "station_id", "left_anti")
+
+
+def nearest_stations(spark: SparkSession, tables_dir: str, k: int = 5) -> DataFrame:
+    """The nearest other stations of each station, to choose references for its series."""
+    return nearest_of(_placed_stations(spark, tables_dir), k)
+
+
+def station_outages(spark: SparkSession, tables_dir: str, least_days: int = 30) -> DataFrame:
+    """Times of a month or more in which a station reported nothing, although it did before and after."""
+    typed = type_observations(tables.raw_observations(spark, tables_dir), on_error="drop", keep=["wban_number"])
+    return series.outages(typed, least_days)
+
+
 def missing_temperature_estimates(spark: SparkSession, tables_dir: str, k: int = 5) -> DataFrame:
     """Estimates for station-days without a mean temperature, from the nearest stations."""
     raw = tables.raw_observations(spark, tables_dir)
     missing = raw.where(invalid_reason() == "mean_temp").withColumn("mean_temp", F.lit(0.0))
-    stations = newest_stations(tables.deliveries(spark, tables_dir))
-    placed = stations.join(station_coordinate_anomalies(stations).select("station_id"), "station_id", "left_anti")
+    placed = _placed_stations(spark, tables_dir)
     return series.missing_estimates(type_observations(raw, on_error="drop"), type_observations(missing), placed, k)
 
 

@@ -4,12 +4,13 @@ from __future__ import annotations
 
 import math
 import os
+import random
 
 import pytest
 from pyspark.sql import functions as F
 
 from stationflow import schemas
-from stationflow.operators import climate, record_periods, series
+from stationflow.operators import climate, nearest, record_periods, series
 from stationflow.operators.observations import invalid_reason, type_observations
 from stationflow.plans import series as plans
 from stationflow.plans import tables
@@ -135,3 +136,35 @@ def test_month_revisions_of_hourly_portions_equal_those_of_the_whole_feed(spark,
     last = corrections.last_reports(type_observations(feed, on_error="drop", keep=["wban_number", "received_at", "report_id"]))
     anew = {tuple(r)[:4]: r.n for r in last.groupBy(*corrections.STATION_MONTH).agg(F.count(F.lit(1)).alias("n")).collect()}
     assert anew == {key[:4]: revisions["whole"][key][0] for key in sorted(revisions["whole"], key=lambda k: k[4])}
+
+
+def test_nearest_stations_match_all_pairs(spark):
+    # Made-up places: a crowded town, a shared point with more stations than neighbours asked for, both poles and the date line.
+    draw = random.Random(5)
+    places = [(round(draw.uniform(-90, 90), 3), round(draw.uniform(-180, 180), 3)) for _ in range(120)]
+    places += [(48 + draw.randrange(40) / 1000, 11 + draw.randrange(40) / 1000) for _ in range(80)]
+    places += [(10.0, 20.0)] * 9 + [(0.0, 179.999), (0.0, -179.999), (0.0, 180.0), (90.0, 0.0), (90.0, 77.0), (-90.0, 5.0)]
+    rows = [(f"{n:06d}", *place) for n, place in enumerate(places)]
+
+    def kilometres(a, b):
+        (lat_a, lon_a), (lat_b, lon_b) = (map(math.radians, place) for place in (a, b))
+        half = math.sin((lat_b - lat_a) / 2) ** 2 + math.cos(lat_a) * math.cos(lat_b) * math.sin((lon_b - lon_a) / 2) ** 2
+        return 2 * 6371 * math.asin(min(1, math.sqrt(half)))
+
+    stations = spark.createDataFrame(rows, "station_id string, lat double, lon double")
+    found = {}
+    for r in nearest.nearest_stations(stations, 4).collect():
+        found.setdefault(r.station_id, {})[r.place] = (round(r.distance_km, 3), r.neighbour_id)
+    for station, *place in rows:
+        expected = sorted((round(kilometres(place, other), 3), name) for name, *other in rows if name != station)[:4]
+        assert [found[station][n] for n in (1, 2, 3, 4)] == expected and len(found[station]) == 4
+    few = nearest.nearest_stations(stations.where("station_id < '000003'"), 4)
+    assert few.count() == 6 and nearest.nearest_stations(stations.limit(0)).count() == 0
+
+
+def test_outages_lie_between_two_reports(spark):
+    days = [("a", 1, 2000, 1, 1), ("a", 1, 2000, 1, 1), ("a", 1, 2000, 2, 1), ("a", 1, 2000, 2, 31), ("a", 1, 2000, 3, 2), ("a", 2, 2000, 1, 15), ("b", None, 2001, 1, 1), ("b", None, 2003, 1, 1)]
+    rows = spark.createDataFrame(days, "station_id string, wban_number bigint, year int, month int, day int")
+    found = {(r.station_id, r.wban_number, str(r.first_day), str(r.last_day), r.days) for r in series.outages(rows).collect()}
+    assert found == {("a", 1, "2000-01-02", "2000-01-31", 30), ("b", None, "2001-01-02", "2002-12-31", 729)}
+    assert series.outages(rows, least_days=29).count() == 3 and series.outages(rows.limit(0)).count() == 0

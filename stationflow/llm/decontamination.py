@@ -1,10 +1,10 @@
 """Find benchmark passages in training documents, so that they can be removed before training.
 
-Benchmark texts become windows of consecutive words. A bit set of the
-windows' hashes, of a size that follows the benchmark, filters each
-document's windows inside its own row. The few that pass are compared with
-the benchmark's windows word by word in a broadcast hash join, so a hash
-collision never counts as a hit. All work is done by DataFrame functions.
+Benchmark texts become windows of consecutive words, whose hashes are
+broadcast as a hash table. Each document's windows probe it within the task
+that reads the document. The few that are found are compared with the
+benchmark's windows word by word, so a hash collision never counts as a hit.
+All work is done by DataFrame functions.
 """
 
 from __future__ import annotations
@@ -15,10 +15,10 @@ from pyspark.sql import functions as F
 # Everything that separates words: ASCII characters other than digits and letters.
 _SEPARATORS = r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 _CAPITALS = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
-# Up to this many bytes the benchmark's windows are broadcast; beyond it, both sides are shuffled.
+# Up to this many bytes each, the benchmark's hashes and windows are broadcast; beyond it, both sides are shuffled.
 _MAX_BROADCAST_BYTES = 256 << 20
-# The bit set grows with the benchmark up to this many 64-bit words (32 MB); beyond it, more windows pass to the join.
-_MOST_CELLS = 1 << 22
+# A hash in a broadcast table takes its row, its key and its share of the table's free space.
+_HASH_BYTES = 64
 
 
 def words(text: Column) -> Column:
@@ -85,45 +85,26 @@ def find_contamination(
         F.coalesce(F.sum(row_bytes), F.lit(0)).alias("bytes"),
         F.sort_array(F.collect_set("length")).alias("lengths"),
     ).first()
-    # One word of the bit set holds 64 bits; about 32 bits per window let a few percent of others pass.
-    cells = min(_MOST_CELLS, 1 << max(6, summary["n"].bit_length() - 1))
-    cell = lambda h: F.pmod(F.shiftright(h, 6), F.lit(cells)).cast("int")
-    bit = lambda h: F.call_function("shiftleft", F.lit(1).cast("bigint"), h.bitwiseAND(F.lit(63)).cast("int"))
-    bits = (
-        passages.groupBy(cell(F.col("hash")).alias("cell"))
-        .agg(F.bit_or(bit(F.col("hash"))).alias("bits"))
-        .join(documents.sparkSession.range(cells).select(F.col("id").cast("int").alias("cell")), "cell", "right")
-        .agg(F.sort_array(F.collect_list(F.struct("cell", F.coalesce("bits", F.lit(0)).alias("bits")))).alias("set"))
-        .select(F.col("set.bits"))
-    )
-
-    def possible(length: int) -> Column:
-        """Places whose window of ``length`` words can be a benchmark window, with its words."""
-        size = F.lit(length)
-        starts = F.when(F.size("words") >= length, F.sequence(F.lit(1), F.size("words") - length + 1)).otherwise(F.expr("array()"))
-
-        def in_set(start: Column) -> Column:
-            h = _hash("hashes", start, size)
-            return F.get(F.col("bits"), cell(h)).bitwiseAND(bit(h)) != 0
-
-        return F.transform(
-            F.filter(starts, in_set),
-            lambda start: F.struct(start.alias("start"), size.alias("length"), _window("words", start, size).alias("passage")),
-        )
-
-    no_window = F.expr("cast(array() as array<struct<start:int,length:int,passage:string>>)")
-    scanned = (
+    # Place 0 is no window: it carries the document itself through the joins, also if nothing is found.
+    starts = F.sequence(F.lit(0), F.greatest(F.size("words") - F.col("length") + 1, F.lit(0)))
+    is_window = F.col("start") > 0
+    windows = (
         documents.select(F.col(id_col).alias("id"), F.xxhash64(id_col, text_col).alias("row"), words(F.col(text_col)).alias("words"))
         .withColumn("hashes", F.transform("words", lambda w: F.xxhash64(w)))
-        .withColumn("bits", bits.scalar())
-        .select("id", "row", F.size("words").alias("n_words"), F.concat(no_window, *map(possible, summary["lengths"])).alias("possible"))
-        .select("id", "row", "n_words", F.inline_outer("possible"))
+        # Outer generators: before others Spark adds a filter that would split each text again.
+        .withColumn("length", F.explode_outer(F.array(*map(F.lit, summary["lengths"] or [window]))))
+        .withColumn("start", F.explode_outer(starts))
     )
+    if summary["n"] * _HASH_BYTES <= _MAX_BROADCAST_BYTES:
+        hashes = passages.select("hash", F.lit(True).alias("found")).distinct()
+        hash_of_window = F.when(is_window, _hash("hashes", F.col("start"), F.col("length")))
+        windows = windows.withColumn("hash", hash_of_window).join(F.broadcast(hashes), "hash", "left").where(~is_window | F.col("found"))
+    # Documents themselves get keys of their own, or a shuffle would gather them in one task.
+    passage = F.when(is_window, _window("words", F.col("start"), F.col("length"))).otherwise(F.concat(F.lit(" "), F.col("row").cast("string")))
+    scanned = windows.select("id", "row", F.size("words").alias("n_words"), "start", "length", passage.alias("passage"))
     known = passages.select("passage", "items")
     if summary["bytes"] <= _MAX_BROADCAST_BYTES:
         known = F.broadcast(known)
-    else:  # documents without a possible window get keys of their own, or they would gather in one task
-        scanned = scanned.withColumn("passage", F.coalesce("passage", F.concat(F.lit(" "), F.col("row").cast("string"))))
     hit = F.when(F.col("items").isNotNull(), F.sequence("start", F.col("start") + F.col("length") - 1))
     return (
         scanned.join(known, "passage", "left")

@@ -12,10 +12,7 @@ the sets differ in shingles.
 
 Pairs are not formed within whole groups. First every class is compared with
 the most central class of its bands only, which joins most groups. Then only
-classes that are still in different groups are compared with each other. A
-band can be crowded with texts that share a long passage and little else. Its
-classes meet only where they share one of their rarest shingles, which similar
-sets always do.
+classes that are still in different groups are compared with each other.
 """
 
 from __future__ import annotations
@@ -37,10 +34,6 @@ _PARITY_BITS = 1024
 # Sketches this similar are confirmed: 0.8 less five standard errors of the estimate.
 _SLACK = 0.19
 _CACHED_WORDS = 200_000
-# Bands with more open classes than this compare only those that share a rare shingle.
-_CROWD = 100
-# Shingles are counted in this many hash buckets, whatever their number: 1 MB in all.
-_BUCKET_BITS = 17
 
 
 class _WordHashes(dict):
@@ -137,39 +130,6 @@ def _full_sets(ids, texts, size):
     return ids, [shingles(text or "", size, hashes).view(np.int64) for text in texts]
 
 
-def _buckets(shingle_hashes: np.ndarray) -> np.ndarray:
-    mixed = shingle_hashes.view(np.uint64) * np.uint64(0xC2B2AE3D27D4EB4F)
-    return (mixed >> np.uint64(64 - _BUCKET_BITS)).astype(np.int64)
-
-
-def _count_buckets(sets):
-    counts = np.bincount(np.concatenate([_buckets(np.array(s, np.int64)) for s in sets]), minlength=1 << _BUCKET_BITS)
-    used = np.flatnonzero(counts)
-    return used, counts[used]
-
-
-def rarest_shingles(shingle_hashes: np.ndarray, counts: np.ndarray, min_percent: int) -> np.ndarray:
-    """So many of a set's rarest shingles that each set similar enough has one of them among its own rarest.
-
-    Similar sets share at least ``min_percent`` percent of the larger one. All sets
-    rank shingles by the same ``counts`` and then by hash, so the first shared one is among the
-    first of both; how exact the counts are matters for speed only.
-    """
-    n = len(shingle_hashes)
-    must_share = -(-min_percent * n // 100)
-    return shingle_hashes[np.lexsort((shingle_hashes, counts[_buckets(shingle_hashes)]))[: n - must_share + 1]]
-
-
-def rare_shingles(sets: DataFrame, min_percent: int) -> DataFrame:
-    """``(id, shingle)``: the :func:`rarest_shingles` of each of ``sets``, counted over all of them."""
-    counted = map_batches(sets.select("shingles"), _count_buckets, {"bucket": "bigint", "n": "bigint"})
-    found = counted.groupBy("bucket").agg(F.sum("n").alias("n")).toArrow()  # one row a bucket at most
-    counts = np.zeros(1 << _BUCKET_BITS, np.int64)
-    counts[found["bucket"].to_numpy()] = found["n"].to_numpy()
-    rarest = lambda ids, sets: (ids, [rarest_shingles(np.array(s, np.int64), counts, min_percent) for s in sets])
-    return map_batches(sets.select("id", "shingles"), rarest, {"id": "bigint", "rare": "array<bigint>"}).select("id", F.explode("rare").alias("shingle"))
-
-
 def _differing_bits(a: str, b: str, first: int, bits: int) -> Column:
     words = range(first, first + bits // 64)
     return sum((F.bit_count(F.col(f"{a}.sketch")[i].bitwiseXOR(F.col(f"{b}.sketch")[i])) for i in words), F.lit(0))
@@ -268,34 +228,16 @@ def group_near_duplicates(
     grouped = members.join(groups.withColumnRenamed("node", "id"), "id", "left").withColumn("component", F.coalesce("component", "id"))
     open_keys = grouped.groupBy("key").agg(F.min("component").alias("main"), F.max("component").alias("other")).where("main < other").select("key", "main")
     apart = stored(grouped.join(open_keys, "key").join(sketches, "id"), "open-bands")
-    crowded = apart.groupBy("key").agg(F.count(F.lit(1)).alias("size")).where(F.col("size") > _CROWD).select("key")
-    few = apart.join(crowded, "key", "left_anti")
     open_pairs = (
-        few.where("component > main")
+        apart.where("component > main")
         .alias("a")
         .join(
-            few.alias("b"),
+            apart.alias("b"),
             (F.col("a.key") == F.col("b.key")) & (F.col("a.component") > F.col("b.component")) & _similar_sketches("a", "b", similarity),
         )
         .select(F.col("a.id").alias("a"), F.col("b.id").alias("b"))
+        .distinct()
     )
-    crowd = stored(apart.join(crowded, "key", "left_semi").select("id", "component", "n").distinct(), "crowded-classes")
-    if not crowd.isEmpty():
-        rare = stored(crowd.join(rare_shingles(sets.join(crowd, "id", "left_semi"), min_percent), "id"), "rare-shingles")
-        alike_in_size = F.least("a.n", "b.n") >= F.greatest("a.n", "b.n") * similarity
-        sharing = (
-            rare.alias("a")
-            .join(rare.alias("b"), (F.col("a.shingle") == F.col("b.shingle")) & (F.col("a.component") > F.col("b.component")) & alike_in_size)
-            .select(F.col("a.id").alias("id"), F.col("b.id").alias("b"))
-            .distinct()
-        )
-        open_pairs = open_pairs.unionByName(
-            sharing.join(sketches.alias("a"), "id")
-            .join(sketches.withColumnRenamed("id", "b").alias("b"), "b")
-            .where(_similar_sketches("a", "b", similarity))
-            .select(F.col("id").alias("a"), "b")
-        )
-    open_pairs = open_pairs.distinct()
     more_links = confirmed(stored(open_pairs, "open-pairs"))
     components = connected_components(first_links.unionByName(more_links))
 

@@ -58,34 +58,6 @@ def test_near_duplicates_match_brute_force(spark, documents, size):
     assert {r["doc_id"]: (r["n_shingles"], r["component_id"], r["kept"]) for r in got} == brute_components(texts, size)
 
 
-def test_crowded_bands_lose_no_link(spark, documents, monkeypatch):
-    """Made-up texts that share a long passage: some only that, some nearly everything."""
-    monkeypatch.setattr(near_duplicates, "_CROWD", 0)
-    rng = random.Random(3)
-    passage = [f"shared{i}" for i in range(60)]
-    texts = []
-    for _ in range(40):
-        own = [f"w{rng.randrange(10**6)}" for _ in range(rng.randint(5, 40))]
-        texts.append(" ".join(passage + own))
-        if rng.random() < 0.4:
-            texts.append(" ".join(passage + own[:-1]))
-    texts += near_copies(rng)
-    got = near_duplicates.group_near_duplicates(documents(list(enumerate(texts)))).collect()
-    assert {r["doc_id"]: (r["n_shingles"], r["component_id"], r["kept"]) for r in got} == brute_components(texts, 5)
-
-
-@pytest.mark.parametrize("percent", [50, 80, 100])
-def test_similar_sets_share_a_rarest_shingle(percent):
-    rng = np.random.default_rng(percent)
-    counts = rng.integers(0, 3, 1 << 17)
-    for _ in range(300):
-        common, left, right = (rng.integers(-(1 << 62), 1 << 62, n) for n in rng.integers((1, 0, 0), (60, 12, 12)))
-        a, b = np.concatenate([common, left]), np.concatenate([common, right])
-        if 100 * len(common) >= percent * (len(common) + len(left) + len(right)):
-            rare = [set(near_duplicates.rarest_shingles(x, counts, percent).tolist()) for x in (a, b)]
-            assert rare[0] & rare[1]
-
-
 def test_near_duplicates_of_odd_rows(spark, documents):
     odd = documents([(None, "a b c d e f"), (3, "a b c d e f"), (3, "a b c d e f"), (4, "a b c d e f"), (5, None)])
     got = sorted(map(tuple, near_duplicates.group_near_duplicates(odd).collect()), key=repr)

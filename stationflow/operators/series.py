@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -9,6 +11,8 @@ from stationflow.functions import is_calendar_date
 from stationflow.operators.joins import lookup_join
 
 MISSING_EXTREME = 9999.9
+# On a globe of radius 1, a little more than a metre: places that are equally far once rounded stay together.
+ROUNDING = 2e-7
 _GROUP = ("station_number", "wban_number", "month")
 
 
@@ -121,6 +125,29 @@ def great_circle(lat_a: Column, lon_a: Column, lat_b: Column, lon_b: Column) ->
     return 2 * F.asin(F.sqrt(F.least(F.lit(1.0), half(lat_b - lat_a) + F.cos(lat_a) * F.cos(lat_b) * half(lon_b - lon_a))))
 
 
+def on_globe(lat: Column, lon: Column) -> Column:
+    """A place as a point ``x``, ``y``, ``z`` on a globe of radius 1."""
+    lat, lon = F.radians(lat.cast("double")), F.radians(lon.cast("double"))
+    return F.struct((F.cos(lat) * F.cos(lon)).alias("x"), (F.cos(lat) * F.sin(lon)).alias("y"), F.sin(lat).alias("z"))
+
+
+def straight_line(a: Column, b: Column) -> Column:
+    """Distance of two points through the globe: it grows with the great circle, and is much cheaper to compute."""
+    return F.sqrt(sum(((a[axis] - b[axis]) * (a[axis] - b[axis]) for axis in "xyz"), F.lit(0.0)))
+
+
+def reach(pairs: DataFrame, place: Sequence[str], k: int) -> DataFrame:
+    """Per ``place``, a ``reach`` within which its ``k`` nearest stations lie, or all if fewer.
+
+    ``pairs`` carry the place, a ``station`` and the straight line ``away`` to it. Stations are dealt into ``k``
+    shares, and the nearest of each share lie within the reach. So each place keeps ``k``
+    numbers, and only the few pairs within reach need to be put in order afterwards.
+    """
+    dealt = pairs.select(*place, "away", F.pmod(F.xxhash64("station"), F.lit(k)).alias("share"))
+    nearest = [F.coalesce(F.min(F.when(F.col("share") == n, F.col("away"))), F.max("away")) for n in range(k)]
+    return dealt.groupBy(*place).agg((F.array_max(F.array(*nearest)) + ROUNDING).alias("reach"))
+
+
 def missing_estimates(observations: DataFrame, missing: DataFrame, stations: DataFrame, k: int = 5, **join_options) -> DataFrame:
     """Estimated mean temperature of ``missing`` station-days, from the ``k`` nearest stations that reported on the day.
 

@@ -162,6 +162,15 @@ def test_nearest_stations_match_all_pairs(spark):
     assert few.count() == 6 and nearest.nearest_stations(stations.limit(0)).count() == 0
 
 
+def test_reach_holds_the_nearest_stations_and_few_others(spark):
+    draw = random.Random(3)
+    lines = {place: [draw.random() for _ in range(2000)] for place in range(20)} | {20: [0.5, 0.25], 21: [0.125] * 9}
+    pairs = spark.createDataFrame([(p, f"{n:06d}", x) for p, found in lines.items() for n, x in enumerate(found)], "place int, station string, away double")
+    found = {r.place: r.reach for r in series.reach(pairs, ["place"], 5).collect()}
+    inside = {place: sum(x <= found[place] for x in line) for place, line in lines.items()}
+    assert inside[20] == 2 and inside[21] == 9 and all(5 <= inside[place] < 60 for place in range(20))
+
+
 def test_outages_lie_between_two_reports(spark):
     days = [("a", 1, 2000, 1, 1), ("a", 1, 2000, 1, 1), ("a", 1, 2000, 2, 1), ("a", 1, 2000, 2, 31), ("a", 1, 2000, 3, 2), ("a", 2, 2000, 1, 15), ("b", None, 2001, 1, 1), ("b", None, 2003, 1, 1)]
     rows = spark.createDataFrame(days, "station_id string, wban_number bigint, year int, month int, day int")

@@ -155,8 +155,8 @@ def missing_estimates(observations: DataFrame, missing: DataFrame, stations: Dat
     by which the neighbours departed from theirs. ``neighbours`` says how many there were.
     Station-days that do have a value, or for which there is no neighbour or no normal, are left out.
 
-    A missing day meets only the stations that reported on it, and each task keeps
-    its nearest ``k`` before rows are shuffled.
+    A missing day meets only the stations that reported on it: first to find how far
+    the nearest ``k`` can be, then to put those within that reach in order.
     """
     date = ("year", "month", "day")
     value = F.col("mean_temp").cast("double")
@@ -172,9 +172,16 @@ def missing_estimates(observations: DataFrame, missing: DataFrame, stations: Dat
         .join(normals, ["station_id", "month"])
         .select(*date, F.col("station_id").alias("other"), F.col("lat").alias("other_lat"), F.col("lon").alias("other_lon"), (F.col("total") / F.col("n") - F.col("normal")).alias("departure"))
     )
-    nearest = Window.partitionBy("station_id", *date).orderBy("distance", "other")
+    hole = ("station_id", *date)
+    reported = days.join(dates, list(date), "left_semi").select(*date, F.col("station_id").alias("station"), on_globe(F.col("lat"), F.col("lon")).alias("other_point"))
+    away = straight_line(F.col("point"), F.col("other_point"))
+    placed = holes.withColumn("point", on_globe(F.col("lat"), F.col("lon")))
+    within = reach(placed.join(reported, list(date)).withColumn("away", away), hole, k)
+    nearest = Window.partitionBy(*hole).orderBy("distance", "other")
     return (
-        holes.join(near, list(date))
+        placed.join(within, list(hole))
+        .join(near.withColumn("other_point", on_globe(F.col("other_lat"), F.col("other_lon"))), list(date))
+        .where(away <= F.col("reach"))
         .withColumn("distance", great_circle(F.col("lat"), F.col("lon"), F.col("other_lat"), F.col("other_lon")))
         .withColumn("place", F.row_number().over(nearest))
         .where(F.col("place") <= k)

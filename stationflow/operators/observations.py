@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stationflow.functions import is_calendar_date, zero_padded
@@ -85,15 +85,18 @@ def impossible_dates(obs: DataFrame) -> DataFrame:
 def repeated_station_days(raw: DataFrame) -> DataFrame:
     """Station-days reported more than once, and how many distinct mean temperatures they carry.
 
-    Placeholder station numbers are told apart by the WBAN number. Partial
-    aggregation before the shuffle keeps a hot station cheap.
+    Placeholder station numbers are told apart by the WBAN number. Equal reports
+    are first counted as one row, partially in each task, which keeps a hot station-day cheap.
+    Station-days reported once, nearly all, are then dropped before the others are summed up.
     """
     keys = ["station_number", "wban_number", "year", "month", "day"]
+    equal = raw.where(F.col("station_number").isNotNull()).groupBy(*keys, "mean_temp").agg(F.count(F.lit(1)).alias("n"))
     return (
-        raw.where(F.col("station_number").isNotNull())
-        .groupBy(*keys)
-        .agg(F.count(F.lit(1)).alias("reports"), F.count_distinct("mean_temp").alias("temps"))
+        equal.withColumn("reports", F.sum("n").over(Window.partitionBy(*keys)))
         .where(F.col("reports") >= 2)
+        .groupBy(*keys, "reports")
+        .agg(F.count("mean_temp").alias("temps"))
+        .select(*keys, "reports", "temps")
     )
 
 

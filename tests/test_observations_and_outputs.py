@@ -162,3 +162,11 @@ def test_precomputed_place_gives_the_same_keys_and_labels(spark):
     plain = sorted(tuple(r) for r in with_labels(cell_ops.with_row_key(df)).select("station_id", "row_key", "station_label", "label").collect())
     fast = sorted(tuple(r) for r in with_labels(cell_ops.with_row_key(with_place)).select("station_id", "row_key", "station_label", "label").collect())
     assert fast == plain
+
+
+def test_station_days_reported_once_are_dropped_before_the_others_are_summed_up(spark):
+    days = [(7, 1, 5.0), (7, 1, 5.0), (7, 1, 6.0), (7, 1, None), (7, 2, 5.0), (7, 3, None), (7, 3, None), (7, 4, float("nan")), (7, 4, float("nan")), (None, 5, 1.0), (None, 5, 1.0)]
+    found = observations.repeated_station_days(raw(spark, [(None, station, 2000, 1, day, temp, None, None) for station, day, temp in days]))
+    assert sorted((r.day, r.reports, r.temps) for r in found.collect()) == [(1, 4, 2), (3, 2, 0), (4, 2, 1)]
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.index("Aggregate") < plan.index("Filter (isnotnull(reports") < plan.index("Window")

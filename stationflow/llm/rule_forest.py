@@ -3,28 +3,34 @@
 One pass counts a text's words, characters in words, symbols, repeated lines
 and repeated three-word windows, and derives rates. Texts that are
 too short or repeat themselves fail the fixed rules. Isolation forests judge
-the rest, one over all rates together and one per rate: their trees split a
-sample of good documents at random values, and a document that ends on short
-paths is an anomaly. Labelled documents set the score from which each forest
-rejects, so that a rate which says nothing about quality rejects nothing.
+the rest, one over all rates together and one per rate: their trees split
+good documents at random values, and a document that ends on short
+paths is an anomaly. Every good labelled document grows at least one tree, and all labelled
+documents set the score from which each forest rejects, so that a rate which
+says nothing about quality rejects nothing.
 """
 
 from __future__ import annotations
 
 import math
+import pickle
+from collections.abc import Callable
 from dataclasses import dataclass
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stationflow.llm.frames import map_batches, stored
-from stationflow.llm.learning import labelled_sample
+from stationflow.llm.learning import training_labels
 
 _SYMBOLS = b"#*$%&|<>"
 _UPPER = bytes(range(65, 91))
 _PUNCTUATION = b"!?.,;:-_=+/\\~^\"'"
 RATES = ("word length", "symbols", "capitals", "punctuation", "repeated words", "repeated lines")
+# Scores from 0 to 1 are counted in so many steps, so that the counts stay small however many documents there are.
+STEPS = 10_000
 COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 
 
@@ -130,9 +136,14 @@ def grow_forest(values: np.ndarray, trees: int = 200, sample: int = 256, seed: i
     sample = min(sample, len(values))
     depth = math.ceil(math.log2(max(2, sample)))
     steps = [_isolate(np.sort(rng.choice(values, sample, replace=False)), depth, rng) for _ in range(trees)]
+    return _step_forest([(starts, paths / max(_mean_path(sample), 1e-9)) for starts, paths in steps])
+
+
+def _step_forest(steps: list[tuple[np.ndarray, np.ndarray]]) -> IsolationForest:
+    """The forest of trees given as step functions, with path lengths in proportion to the mean path."""
     starts = np.unique(np.concatenate([s for s, _ in steps]))
-    mean = sum(paths[np.searchsorted(s, starts, side="right") - 1] for s, paths in steps) / trees
-    return IsolationForest(starts, 2.0 ** (-mean / max(_mean_path(sample), 1e-9)))
+    mean = sum(paths[np.searchsorted(s, starts, side="right") - 1] for s, paths in steps) / len(steps)
+    return IsolationForest(starts, 2.0**-mean)
 
 
 @dataclass(frozen=True)
@@ -155,46 +166,87 @@ class JointForest:
         return 2.0 ** (-total / len(self.paths) / self.normal)
 
 
+def _isolate_jointly(rows: np.ndarray, depth: int, rng: np.random.Generator) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """One tree over all statistics, as heaps of columns, splits and path lengths."""
+    size = 2 ** (depth + 1) - 1
+    columns, splits, paths = np.zeros(size, np.int64), np.full(size, np.inf), np.zeros(size)
+    todo = [(0, 0, rows, *_reach(rows))]
+    while todo:
+        node, level, part, low, high = todo.pop()
+        if level == depth or len(part) < 2:
+            path = level + _mean_path(len(part))
+            for _ in range(level, depth):  # an early leaf goes on to the left, down to the last level
+                node = 2 * node + 1
+            paths[node] = path
+            continue
+        column = rng.integers(rows.shape[1])
+        split = rng.uniform(low[column], high[column])
+        columns[node], splits[node] = column, split
+        above, inner = part[:, column] >= split, np.arange(len(low)) == column
+        todo.append((2 * node + 1, level + 1, part[~above], low, np.where(inner, split, high)))
+        todo.append((2 * node + 2, level + 1, part[above], np.where(inner, split, low), high))
+    return columns, splits, paths
+
+
 def grow_joint_forest(rows: np.ndarray, trees: int = 100, sample: int = 256, seed: int = 7) -> JointForest:
     """Isolate random samples of ``rows`` by random splits of random statistics."""
     rng = np.random.default_rng(seed)
     sample = min(sample, len(rows))
     depth = math.ceil(math.log2(max(2, sample)))
-    shape = trees, 2 ** (depth + 1) - 1
-    columns, splits, paths = np.zeros(shape, np.int64), np.full(shape, np.inf), np.zeros(shape)
-    for tree in range(trees):
-        chosen = rows[rng.choice(len(rows), sample, replace=False)]
-        todo = [(0, 0, chosen, *_reach(chosen))]
-        while todo:
-            node, level, part, low, high = todo.pop()
-            if level == depth or len(part) < 2:
-                path = level + _mean_path(len(part))
-                for _ in range(level, depth):  # an early leaf goes on to the left, down to the last level
-                    node = 2 * node + 1
-                paths[tree, node] = path
-                continue
-            column = rng.integers(rows.shape[1])
-            split = rng.uniform(low[column], high[column])
-            columns[tree, node], splits[tree, node] = column, split
-            above, inner = part[:, column] >= split, np.arange(len(low)) == column
-            todo.append((2 * node + 1, level + 1, part[~above], low, np.where(inner, split, high)))
-            todo.append((2 * node + 2, level + 1, part[above], np.where(inner, split, low), high))
-    return JointForest(columns, splits, paths, max(_mean_path(sample), 1e-9))
-
-
-def calibrate(scores: np.ndarray, labels: np.ndarray, most_lost: float = 0.005) -> float:
-    """The least score to reject, so that at most the share ``most_lost`` of good rows is lost.
+    grown = [_isolate_jointly(rows[rng.choice(len(rows), sample, replace=False)], depth, rng) for _ in range(trees)]
+    return JointForest(*map(np.array, zip(*grown)), max(_mean_path(sample), 1e-9))
+
+
+Forests = list[tuple[int | None, IsolationForest | JointForest]]
+
+
+def grow_forests(good: DataFrame, id_col: str, trees: int = 100, least: int = 256) -> Forests:
+    """The forest over all ``rates`` of ``good``, and one per rate with two trees for each of the former's.
+
+    Documents are dealt out to the trees by a hash of their id, and each tree
+    grows in a task of its own. Every document goes to one tree at least, and to more while trees would
+    have fewer than ``least`` documents; with no more than that in all, every tree has them all.
+    """
+    rows = good.count()
+    if not rows:
+        return []
+    share = F.pmod(F.xxhash64(id_col), F.lit(trees)).cast("int")
+    more = least / rows - 1 / trees
+    tree = F.array(share)
+    if more > 0:
+        drawn = lambda t: (t == share) | (F.pmod(F.xxhash64(F.col(id_col), t), F.lit(10**6)) < (10**6 if rows <= least else int(more * 10**6)))
+        tree = F.filter(F.sequence(F.lit(0), F.lit(trees - 1)), drawn)
+    depth = math.ceil(math.log2(max(2, min(rows, least))))
+
+    def grow(table: pa.Table) -> pa.Table:
+        number = table["tree"][0].as_py()
+        rates = np.array(table["rates"].to_pylist(), dtype=float)
+        rng, normal = np.random.default_rng(number), max(_mean_path(len(rates)), 1e-9)
+        columns, splits, paths = _isolate_jointly(rates, depth, rng)
+        steps = [[_isolate(np.sort(values), depth, rng) for _ in range(2)] for values in rates.T]
+        steps = [[(starts, lengths / normal) for starts, lengths in pair] for pair in steps]
+        return pa.table({"tree": pa.array([number], pa.int32()), "grown": [pickle.dumps(((columns, splits, paths / normal), steps))]})
+
+    dealt = good.select(F.explode(tree).alias("tree"), "rates")
+    grown = dealt.groupBy("tree").applyInArrow(grow, "tree int, grown binary").collect()
+    joint, steps = zip(*(pickle.loads(r["grown"]) for r in sorted(grown, key=lambda r: r["tree"])))
+    single = [_step_forest([tree for pair in of_rate for tree in pair]) for of_rate in zip(*steps)]
+    return [(None, JointForest(*map(np.array, zip(*joint)), 1.0)), *enumerate(single)]
+
+
+def calibrate(good: np.ndarray, bad: np.ndarray, most_lost: float = 0.005) -> int | None:
+    """The least step to reject, given how many rows score in each, so that at most the share ``most_lost`` of good rows is lost.
 
     A statistic that tells no bad rows from good ones rejects nothing: its
     threshold must catch ten times the share of bad rows that it may lose of
     good ones.
     """
-    good, bad = np.sort(scores[labels == 1]), scores[labels == 0]
-    if not len(good) or not len(bad):
-        return np.inf
-    ordinary = good[math.ceil((1 - most_lost) * len(good)) - 1]
-    above = bad[bad > ordinary]
-    return float((ordinary + above.min()) / 2) if len(above) > 10 * most_lost * len(bad) else np.inf
+    if not good.sum() or not bad.sum():
+        return None
+    beyond = int(np.searchsorted(np.cumsum(good), math.ceil((1 - most_lost) * good.sum()))) + 1
+    if bad[beyond:].sum() <= 10 * most_lost * bad.sum():
+        return None
+    return beyond + int(np.flatnonzero(bad[beyond:])[0]) // 2
 
 
 Judge = tuple[int | None, IsolationForest | JointForest, float]
@@ -204,38 +256,77 @@ def _scores(forest: IsolationForest | JointForest, rate: int | None, rates: np.n
     return forest.score(rates if rate is None else rates[:, rate])
 
 
-def choose_judges(rates: np.ndarray, labels: np.ndarray) -> list[Judge]:
+def _steps(forests: Forests, rates: np.ndarray) -> np.ndarray:
+    """The step that each row scores in, one column per forest."""
+    return np.array([np.minimum(_scores(forest, rate, rates) * STEPS, STEPS - 1) for rate, forest in forests]).astype(np.int64).T
+
+
+def _choose(forests: Forests, count: Callable[[dict[int, int]], np.ndarray]) -> list[Judge]:
     """``(rate, forest, threshold)`` in turn: the forest that best rejects the bad rows left and spares the good ones.
 
-    All forests grow from good rows, so the share of bad ones does not matter.
-    The one over all rates has no ``rate``. A forest's gain is the share of all bad rows it rejects, less twenty times the
-    share of good rows. Those that gain less than a twentieth are left out.
+    ``count`` takes the least rejected step of each forest chosen so far, and
+    says how many rows they leave by forest, label and step. A forest's gain is the share of all bad
+    rows it rejects, less twenty times the share of good rows. Those that gain less than a twentieth are left out.
     """
+    chosen: dict[int, int] = {}
+    left = count(chosen)
+    n_bad, n_good = np.maximum(1, left[0].sum(axis=1))
+    while True:
+        best = 0.05, None, 0
+        for n, (bad, good) in enumerate(left):
+            step = calibrate(good, bad)
+            if step is not None:
+                best = max(best, (bad[step:].sum() / n_bad - 20 * good[step:].sum() / n_good, n, step), key=lambda b: b[0])
+        _, n, step = best
+        if n is None:
+            return [(*forests[n], step / STEPS) for n, step in chosen.items()]
+        chosen[n] = min(step, chosen.get(n, STEPS))
+        left = count(chosen)
+
+
+def choose_judges(rates: np.ndarray, labels: np.ndarray) -> list[Judge]:
+    """Judges for rows in memory. All forests grow from good rows, so the share of bad ones does not matter."""
     good = rates[labels == 1]
     if not len(good):
         return []
     forests = [(None, grow_joint_forest(good)), *((rate, grow_forest(values)) for rate, values in enumerate(good.T))]
-    scores = [_scores(forest, rate, rates) for rate, forest in forests]
-    left, judges = np.ones(len(labels), bool), []
-    while True:
-        best = 0.05, None, np.inf
-        for n, score in enumerate(scores):
-            threshold = calibrate(score[left], labels[left])
-            rejected = left & (score >= threshold)
-            gain = (rejected & (labels == 0)).sum() / max(1, (labels == 0).sum()) - 20 * (rejected & (labels == 1)).sum() / max(1, (labels == 1).sum())
-            best = max(best, (gain, n, threshold), key=lambda b: b[0])
-        _, n, threshold = best
-        if n is None:
-            return judges
-        judges.append((*forests[n], threshold))
-        left &= scores[n] < threshold
+    steps = _steps(forests, rates)
+
+    def count(chosen):
+        left = np.all([steps[:, n] < step for n, step in chosen.items()] or [np.ones(len(steps), bool)], axis=0)
+        return np.array([[np.bincount(of_forest[left & (labels == label)], minlength=STEPS) for label in (0, 1)] for of_forest in steps.T])
+
+    return _choose(forests, count)
+
+
+def learn_judges(labelled: DataFrame, id_col: str = "doc_id") -> list[Judge]:
+    """Judges from all ``labelled`` documents, given with their ``label`` (0 or 1) and ``rates``.
+
+    Trees grow and scores are counted in tasks; only trees and counts by step come together.
+    """
+    forests = grow_forests(labelled.where("label = 1"), id_col)
+    if not forests:
+        return []
+    shared = labelled.sparkSession.sparkContext.broadcast(forests)
+    score = lambda labels, rates: (labels, _steps(shared.value, np.array(rates, dtype=float)).tolist())
+    scored = stored(map_batches(labelled.select("label", "rates"), score, {"label": "int", "steps": "array<int>"}), "labelled-scores")
+
+    def count(chosen):
+        left = scored
+        for n, step in chosen.items():
+            left = left.where(F.col("steps")[n] < step)
+        found = np.zeros((len(forests), 2, STEPS), np.int64)
+        for r in left.select("label", F.posexplode("steps").alias("forest", "step")).groupBy("forest", "label", "step").agg(F.count(F.lit(1)).alias("n")).collect():
+            found[r["forest"], r["label"], r["step"]] = r["n"]
+        return found
+
+    return _choose(forests, count)
 
 
 def judge_documents(
     documents: DataFrame,
     labels: DataFrame,
     label_col: str = "quality",
-    max_rows: int = 4000,
     min_words: int = 50,
     max_repeated_percent: int = 50,
     id_col: str = "doc_id",
@@ -247,19 +338,17 @@ def judge_documents(
     ``min_words`` words, or more than ``max_repeated_percent`` percent of them
     repeated), ``anomaly`` (forest score) and ``kept``.
 
-    Forests grow from the good documents in the sample, and each has its own
-    threshold. ``anomaly`` is the highest score in
-    proportion to its threshold; documents from 1 up are rejected. The sample
-    holds at most ``max_rows`` labelled documents of each label.
+    Forests grow from all good labelled documents, and each has its own
+    threshold, set by all labelled ones. ``anomaly`` is the highest score in
+    proportion to its threshold; documents from 1 up are rejected.
 
     One row comes back per input row, repeated rows included; null and empty
     texts have zero counts and fail. Other columns are ignored.
     """
     counted = stored(count_statistics(documents, id_col, text_col), "text-statistics")
-    rows = labelled_sample(counted.where(F.col("n_words") >= min_words), labels, label_col, max_rows, id_col).select("label", "rates").collect()
-    rows = sorted((r["label"], r["rates"]) for r in rows)
-    truth = np.array([label for label, _ in rows], dtype=int)
-    judges = choose_judges(np.array([r for _, r in rows], dtype=float), truth)
+    known = training_labels(labels, label_col, id_col)
+    labelled = counted.where(F.col("n_words") >= min_words).join(known, F.col(id_col) == F.col("chosen")).select(id_col, "label", "rates")
+    judges = learn_judges(stored(labelled, "labelled-rates"), id_col)
     shared = documents.sparkSession.sparkContext.broadcast(judges)
 
     def judge(*columns):

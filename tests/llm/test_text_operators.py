@@ -10,6 +10,7 @@ from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from stationflow.llm import main_text, personal_data, quality_classifier, rule_forest, secrets
 
@@ -199,6 +200,27 @@ def test_forests_reject_bad_rows_whatever_their_share(bad):
     assert rejected[labels == 0].mean() >= 0.99 and rejected[labels == 1].mean() <= 0.01
 
 
+def test_judges_learn_from_every_labelled_document(spark):
+    # Made-up rates: one bad document in twenty is odd, and one rare kind of good document must not be lost.
+    rate = F.when(F.col("label") == 0, 9.0).otherwise(F.when(F.col("doc_id") % 50 == 1, 7.0).otherwise(5.0)) + F.rand(3) / 2
+    rows = spark.range(30_000).select(F.col("id").alias("doc_id"), (F.col("id") % 20 != 0).cast("int").alias("label"))
+    rows = rows.select("*", F.array(rate, *[F.rand(n) for n in range(5)]).alias("rates")).localCheckpoint()
+    grown = dict(rule_forest.grow_forests(rows.where("label = 1"), "doc_id"))
+    assert len(grown[None].paths) == 100 and set(grown) == {None, *range(6)}
+    seen = []
+    choose = rule_forest._choose
+    try:
+        rule_forest._choose = lambda forests, count: seen.append(count({})) or choose(forests, count)
+        judges = rule_forest.learn_judges(rows)
+    finally:
+        rule_forest._choose = choose
+    assert (seen[0].sum(axis=2) == [1500, 28500]).all()
+    found = rows.collect()
+    rates, labels = np.array([r.rates for r in found]), np.array([r.label for r in found])
+    rejected = np.max([rule_forest._scores(forest, rate, rates) / least for rate, forest, least in judges], axis=0) >= 1
+    assert rejected[labels == 0].mean() >= 0.99 and rejected[labels == 1].mean() <= 0.01
+
+
 def test_the_joint_forest_isolates_rows_that_are_odd_in_several_statistics():
     rng = np.random.default_rng(4)
     forest = rule_forest.grow_joint_forest(rng.normal(0, 1, (2000, 6)))
